@@ -151,7 +151,7 @@ mm as (select device_id, floor(epoch(ts) / 60)::bigint as m, sum(carbs_grams) as
        from (select distinct * from meals) group by 1, 2),
 dm as (select device_id, floor(epoch(ts) / 60)::bigint as m, coalesce(sum(bolus_units), 0) as units
        from (select distinct * from doses) group by 1, 2),
-g as (select mm.device_id, mm.m, arg_max(r.glucose_mgdl, epoch_us(r.ts)::varchar || r.message_id) as glucose
+g as (select mm.device_id, mm.m, arg_max_null(r.glucose_mgdl, epoch_us(r.ts)::varchar || r.message_id) as glucose
       from mm join r on r.device_id = mm.device_id
         and epoch(r.ts) < mm.m * 60 and epoch(r.ts) >= mm.m * 60 - 300
       group by 1, 2),

@@ -234,7 +234,12 @@ SCORE_INPUTS = ["message_id", "device_id", "ts", "glucose_mgdl", "activity_inten
 
 def score_deduplicated(r: DataFrame, profiles: DataFrame) -> DataFrame:
     """All models over readings that are already one per message (a batch
-    table or a deduplicated stream), joined once to the static profiles."""
+    table or a deduplicated stream), joined once to the static profiles.
+    Inputs the source does not carry (bus messages have no intensity) are
+    null, and so are the values that need them."""
+    missing = {c: F.lit(None).cast(t) for c, t in [("activity_intensity", "double")]
+               if c not in r.columns}
+    r = r.withColumns(missing) if missing else r
     p = profiles.select("patient_id", *[
         "age", "gender", "height_cm", "weight_kg", "resting_hr_baseline",
         "insulin_sensitivity_factor", "cgm_noise_factor"]).withColumn("_known", F.lit(True))
