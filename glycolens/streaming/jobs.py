@@ -248,3 +248,15 @@ def stream_latest_state_job(spark: SparkSession, base: str) -> DataFrame:
     start_latest_state(load_stream(spark, base, "states"), f"{out}/snapshot",
                        f"{out}/checkpoint", available_now=True)
     return read_snapshot(spark, f"{out}/snapshot")
+
+
+# --- Carried features --------------------------------------------------------------------
+
+def stream_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the feature stream over what is available now and return its sink."""
+    from glycolens.streaming.features import start_features
+    out = fresh_dir(spark, "stream-features")
+    start_features(load_stream(spark, base, "readings"), load_stream(spark, base, "meals"),
+                   load_stream(spark, base, "doses"), load(spark, base, "profiles"),
+                   f"{out}/features", f"{out}/checkpoint", available_now=True)
+    return spark.read.parquet(f"{out}/features")
