@@ -101,23 +101,40 @@ def stream_scores_job(spark: SparkSession, base: str) -> DataFrame:
 # --- Readings stream -----------------------------------------------------------------
 
 def readings_once(reading_stream: DataFrame) -> DataFrame:
-    """Readings with a 15-minute watermark on ts, each message_id once."""
+    """Readings with a 15-minute watermark on ts, each message_id once (the
+    first copy the stream meets)."""
     return (reading_stream.withWatermark("ts", WATERMARK)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
+def first_arrivals_per_window(reading_stream: DataFrame, size: str,
+                              columns: tuple = ("glucose_mgdl", "heart_rate_bpm")) -> DataFrame:
+    """Each message once per tumbling event-time window: the copy with the
+    earliest arrival_ts, so redeliveries never change a window's values.
+    The state holds the messages of the windows the watermark has not yet
+    passed."""
+    return (reading_stream.withWatermark("ts", WATERMARK)
+            .groupBy("device_id", F.window("ts", size).alias("w"), "message_id")
+            .agg(F.min_by(F.struct(*columns), F.col("arrival_ts")).alias("r")))
+
+
 def vitals_windows(reading_stream: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Per device and event-time window: readings, mean glucose and heart
     rate, minimum and maximum glucose. Windows are emitted once, after the
-    watermark passes their end."""
-    win = F.window("ts", size, slide) if slide else F.window("ts", size)
-    g = F.col("glucose_mgdl")
-    return (readings_once(reading_stream)
-            .groupBy("device_id", win.alias("w"))
+    watermark passes their end.
+
+    Messages are first reduced per tumbling window of ``slide`` (or ``size``);
+    a sliding window is then the union of the tumbling windows it covers, so
+    the second aggregation groups by the sliding windows that contain each
+    tumbling window's event time."""
+    once = first_arrivals_per_window(reading_stream, slide or size)
+    win = (F.window(F.window_time("w"), size, slide) if slide else F.col("w"))
+    g = F.col("r.glucose_mgdl")
+    return (once.groupBy("device_id", win.alias("win"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg(g).alias("glucose_mean"),
-                 F.avg("heart_rate_bpm").alias("hr_mean"), F.min(g).alias("glucose_min"),
+                 F.avg("r.heart_rate_bpm").alias("hr_mean"), F.min(g).alias("glucose_min"),
                  F.max(g).alias("glucose_max"))
-            .select("device_id", F.col("w.start").alias("window_start"), "readings",
+            .select("device_id", F.col("win.start").alias("window_start"), "readings",
                     "glucose_mean", "hr_mean", "glucose_min", "glucose_max"))
 
 
@@ -159,8 +176,9 @@ def stream_coherence_alerts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def throughput(reading_stream: DataFrame) -> DataFrame:
     """Messages, distinct devices, worst delay and late messages per arrival
-    minute. Distinct devices come from a first aggregation per (minute,
-    device), chained into the per-minute one."""
+    minute, emitted once per minute after the watermark passes it (the
+    newest minute waits for later data). Distinct devices come from a first
+    aggregation per (minute, device), chained into the per-minute one."""
     d = (F.unix_micros("arrival_ts") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
     per_device = (reading_stream.withWatermark("arrival_ts", "1 minute")
                   .groupBy(F.window("arrival_ts", "1 minute").alias("w"), "device_id")
@@ -173,19 +191,52 @@ def throughput(reading_stream: DataFrame) -> DataFrame:
                     "delayed"))
 
 
+def throughput_partials(target: str):
+    """foreachBatch function writing one micro-batch's partial counts per
+    (arrival minute, device) to its own folder ``epoch=<id>`` below
+    ``target``. A replayed batch overwrites its own folder, so every message
+    counts once; no streaming state is kept."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        d = (F.unix_micros("arrival_ts") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
+        (batch.groupBy(clock.minute_ts("arrival_ts").alias("minute"), "device_id")
+         .agg(F.count(F.lit(1)).alias("n"), F.max(d).alias("mx"), F.count_if(d > 60).alias("late"))
+         .write.mode("overwrite").parquet(f"{target.rstrip('/')}/epoch={epoch_id:012d}"))
+    return write
+
+
+def throughput_from_partials(spark: SparkSession, target: str) -> DataFrame:
+    """The throughput report over every partial written so far: messages,
+    distinct devices, worst delay and messages delayed over 60 s per minute."""
+    return (spark.read.parquet(target).groupBy("minute")
+            .agg(F.sum("n").alias("messages"), F.countDistinct("device_id").alias("devices"),
+                 F.max("mx").alias("max_delay_s"), F.sum("late").alias("delayed")))
+
+
+def start_throughput(reading_stream: DataFrame, target: str, checkpoint: str,
+                     available_now: bool = False):
+    writer = (reading_stream.select("device_id", "ts", "arrival_ts").writeStream
+              .foreachBatch(throughput_partials(target))
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
 def stream_throughput_job(spark: SparkSession, base: str) -> DataFrame:
-    path = _to_parquet(throughput(load_stream(spark, base, "readings")), spark, "stream-throughput")
-    return spark.read.parquet(path)
+    out = fresh_dir(spark, "stream-throughput")
+    start_throughput(load_stream(spark, base, "readings"), f"{out}/partials",
+                     f"{out}/checkpoint", available_now=True)
+    return throughput_from_partials(spark, f"{out}/partials")
 
 
 def low_glucose_alerts(reading_stream: DataFrame) -> DataFrame:
     """Low-glucose episodes found continuously: each device-minute keeps its
-    latest reading (a one-minute window), low minutes are merged into sessions
+    latest reading (a one-minute window; among copies of one message the
+    first arrival), low minutes are merged into sessions
     whose gap is just over a minute, and an episode is emitted once the
     watermark passes its end."""
-    minute = (readings_once(reading_stream)
+    latest_first = F.struct("ts", "message_id", (-F.unix_micros("arrival_ts")).alias("a"))
+    minute = (reading_stream.withWatermark("ts", WATERMARK)
               .groupBy("device_id", F.window("ts", "1 minute").alias("w"))
-              .agg(F.max_by("glucose_mgdl", F.struct("ts", "message_id")).alias("g")))
+              .agg(F.max_by("glucose_mgdl", latest_first).alias("g")))
     low = (minute.where(F.col("g") < ph.LOW_GLUCOSE)
            .select("device_id", F.window_time("w").alias("et"),
                    F.col("w.start").alias("minute"), "g"))

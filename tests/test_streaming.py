@@ -102,3 +102,121 @@ def test_features_resume_after_restart(spark, sorted_tables, tmp_path):
     common = whole.join(resumed.select("device_id", "minute"), ["device_id", "minute"])
     assert common.count() == resumed.count()
     assert_same(resumed.select(*cols).toPandas(), common.select(*cols).toPandas(), rel=1e-9)
+
+
+def _rows(df, cols):
+    return df.select(*cols).toPandas()
+
+
+def test_throughput_stream_equals_batch(spark, data_root):
+    from glycolens.plans import jobs
+    base = os.path.join(data_root, "odd")
+    cols = ["minute", "messages", "devices", "max_delay_s", "delayed"]
+    assert_same(_rows(streams.stream_throughput_job(spark, base), cols),
+                _rows(jobs.throughput_report_job(spark, base), cols))
+
+
+def test_latest_state_stream_equals_batch(spark, sorted_tables, data_root, tmp_path):
+    """Snapshots merged batch by batch, in an order where older snapshots
+    arrive after newer ones, end equal to the batch snapshot."""
+    from glycolens.sources.states import latest_state
+    src = os.path.join(data_root, "odd")
+    data = pq.read_table(os.path.join(src, "states.parquet")).sort_by([("ts", "descending")])
+    folder = tmp_path / "states.parquet"
+    folder.mkdir()
+    size = -(-data.num_rows // 4)
+    for i in range(4):
+        pq.write_table(data.slice(i * size, size), str(folder / f"part-{i:03d}.parquet"))
+    streams.start_latest_state(load_stream(spark, str(tmp_path), "states", 1),
+                               str(tmp_path / "snap"), str(tmp_path / "cp"), available_now=True)
+    got = streams.read_snapshot(spark, str(tmp_path / "snap"))
+    want = latest_state(load(spark, src, "states"))
+    cols = want.columns
+    assert_same(_rows(got, cols), _rows(want, cols))
+
+
+def test_vitals_windows_match_batch(spark, data_root):
+    """With the table read in one micro-batch nothing is late: every emitted
+    window equals the batch aggregate, and only the last open windows are
+    held back."""
+    from pyspark.sql import functions as F
+    from glycolens.operators.series import first_copies
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_vitals_job(spark, base)
+    r = first_copies(load(spark, base, "readings"))
+    g = F.col("glucose_mgdl")
+    want = (r.groupBy("device_id", F.window("ts", "5 minutes").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg(g).alias("glucose_mean"),
+                 F.avg("heart_rate_bpm").alias("hr_mean"), F.min(g).alias("glucose_min"),
+                 F.max(g).alias("glucose_max")))
+    cols = want.columns
+    emitted = want.join(got.select("device_id", "window_start"), ["device_id", "window_start"])
+    assert_same(_rows(got, cols), _rows(emitted, cols))
+    last = r.agg(F.max("ts")).first()[0]
+    held = want.where(F.col("window_start") > F.lit(last) - F.expr("interval 25 minutes"))
+    assert got.count() >= want.count() - held.count()
+
+
+def test_episode_stream_matches_batch(spark, data_root):
+    from glycolens.operators import timeseries as tsr
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_episodes_job(spark, base)
+    want = tsr.low_glucose_episodes(load(spark, base, "readings"))
+    cols = ["device_id", "start_minute", "end_minute", "minutes", "nadir"]
+    emitted = want.join(got.select("device_id", "start_minute"), ["device_id", "start_minute"])
+    assert got.count() == emitted.count()
+    assert_same(_rows(got, cols), _rows(emitted, cols))
+    assert got.count() >= want.count() - 25
+
+
+def test_coherence_stream_matches_batch(spark, data_root):
+    from glycolens.operators.scoring import audit_coherence
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_coherence_alerts_job(spark, base).dropDuplicates(["message_id"])
+    want = audit_coherence(load(spark, base, "readings"))
+    cols = ["message_id", "device_id", "ts", "failed_rules"]
+    assert_same(_rows(got, cols), _rows(want, cols))
+
+
+def test_ingest_stream_keeps_every_message(spark, data_root):
+    from glycolens.plans import jobs
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_ingest_payloads_job(spark, base)
+    want = jobs.ingest_payloads_job(spark, base)
+    assert got.select("message_id").distinct().count() == want.count()
+    decoded = jobs.decode_payloads_job(spark, base)
+    cols = ["msg_offset", "message_id", "device_id", "ts", "glucose_mgdl", "heart_rate_bpm"]
+    same = decoded.join(got.select("msg_offset"), "msg_offset")
+    assert_same(_rows(got, cols), _rows(same, cols))
+
+
+def test_scores_stream_matches_ingest(spark, data_root):
+    from glycolens.operators.scoring import score_deduplicated
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_scores_job(spark, base)
+    ingested = streams.stream_ingest_payloads_job(spark, base)
+    assert got.count() == ingested.count()
+    full = load(spark, base, "payloads")
+    from glycolens.sources.payloads import valid_readings
+    want = score_deduplicated(valid_readings(full), load(spark, base, "profiles")).join(
+        got.select("msg_offset"), "msg_offset")
+    cols = ["msg_offset", "message_id", "known_device", "sev", "hr_residual", "failed_rules"]
+    assert_same(_rows(got, cols), _rows(want, cols))
+
+
+def test_sliding_vitals_match_batch(spark, data_root):
+    from pyspark.sql import functions as F
+    from glycolens.operators.series import first_copies
+    base = os.path.join(data_root, "odd")
+    got = streams.stream_vitals_sliding_job(spark, base)
+    r = first_copies(load(spark, base, "readings"))
+    want = (r.groupBy("device_id", F.window("ts", "15 minutes", "5 minutes").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("glucose_mgdl").alias("glucose_mean"),
+                 F.avg("heart_rate_bpm").alias("hr_mean")))
+    cols = want.columns
+    emitted = want.join(got.select("device_id", "window_start"), ["device_id", "window_start"])
+    assert got.count() == emitted.count()
+    assert_same(_rows(got, cols), _rows(emitted, cols))
+    last = r.agg(F.max("ts")).first()[0]
+    held = want.where(F.col("window_start") > F.lit(last) - F.expr("interval 35 minutes"))
+    assert got.count() >= want.count() - held.count()
