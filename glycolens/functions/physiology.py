@@ -279,16 +279,18 @@ def clean_text(s) -> Column:
 
 # --- Bolus ------------------------------------------------------------------
 
-def formula_bolus(carbs, glucose, carb_ratio: float = 1.0 / 15.0,
+def formula_bolus(carbs, glucose, grams_per_unit: float = 15.0,
                   correction_factor: float = 50.0, target: float = 100.0) -> Column:
-    """Standard meal plus correction dose rounded half-to-even to 0.5 U.
+    """Standard meal plus correction dose rounded half-to-even to 0.5 U:
+    carbs / grams_per_unit + max(0, glucose - target) / correction_factor.
 
-    A missing glucose contributes no correction.
+    A missing glucose contributes no correction. Carbs are divided, not
+    multiplied by a reciprocal, so exact halves stay exact before rounding.
     """
     correction = F.coalesce(
         F.greatest(F.lit(0.0), _c(glucose).cast("double") - F.lit(target)) / F.lit(correction_factor),
         F.lit(0.0))
-    raw = _c(carbs) * F.lit(carb_ratio) + correction
+    raw = _c(carbs) / F.lit(grams_per_unit) + correction
     return F.greatest(F.lit(0.0), F.bround(F.lit(2.0) * raw, 0) / F.lit(2.0))
 
 

@@ -163,3 +163,39 @@ select device_id, to_timestamp(m * 60) as minute, carbs, glucose, formula_units,
        coalesce(units, 0) - formula_units as error
 from x
 """
+
+
+FIRST_MEALS_SQL = """
+with m as (select distinct * from meals),
+w as (select *, date '1970-01-01' + (epoch_us(ts) // 86400000000)::integer as meal_date,
+             case when h >= 7 and h < 9 then 'breakfast' when h >= 12 and h < 14 then 'lunch'
+                  when h >= 18 and h < 20 then 'dinner' end as "window"
+      from (select *, (epoch_us(ts) % 86400000000) / 3600000000.0 as h from m))
+select device_id, meal_date, "window", ts, carbs_grams from w
+where "window" is not null
+qualify row_number() over (partition by device_id, meal_date, "window"
+                           order by ts, carbs_grams desc nulls last) = 1
+"""
+
+ALIGN_MINUTES_SQL = """
+with r as (select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1),
+ms as (select device_id, ts, glucose_mgdl, floor(epoch_us(ts) / 60000000)::bigint as m from r
+       qualify row_number() over (partition by device_id, floor(epoch_us(ts) / 60000000)
+                                  order by ts desc, message_id desc) = 1),
+days as (select distinct device_id, m // 1440 as d from ms),
+grid as (select device_id, unnest(range(d * 1440, d * 1440 + 1440)) as m from days),
+cm as (select device_id, floor(epoch_us(ts) / 60000000)::bigint as m, sum(carbs_grams) as carbs
+       from (select distinct * from meals) group by 1, 2),
+um as (select device_id, floor(epoch_us(ts) / 60000000)::bigint as m, sum(bolus_units) as units
+       from (select distinct * from doses) group by 1, 2)
+select g.device_id, to_timestamp(g.m * 60) as minute, ms.ts as reading_ts, ms.glucose_mgdl,
+       ms.ts is null as is_gap, coalesce(cm.carbs, 0) as carbs, coalesce(um.units, 0) as units
+from grid g left join ms using (device_id, m) left join cm using (device_id, m)
+     left join um using (device_id, m)
+"""
+
+BOLUS_AUDIT_SUMMARY_SQL = "with a as (" + AUDIT_BOLUSES_SQL + """)
+select device_id, count(*) as meal_minutes, count(*) filter (where missed) as missed,
+       avg(error) as mean_error, avg(abs(error)) as mean_abs_error
+from a group by device_id
+"""

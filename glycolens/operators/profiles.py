@@ -156,3 +156,36 @@ select device_id, count(*) as readings, min(ts) as first_ts, max(ts) as last_ts
 from r where device_id not in (select patient_id from profiles)
 group by device_id
 """
+
+ATTACH_PROFILES_SQL = """
+with r as (select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1)
+select r.message_id, r.device_id, r.ts, r.glucose_mgdl, p.age, p.gender, p.height_cm, p.weight_kg,
+       p.resting_hr_baseline, p.insulin_sensitivity_factor, p.cgm_noise_factor,
+       p.patient_id is not null as known_device
+from r left join profiles p on p.patient_id = r.device_id
+"""
+
+AUDIT_PROFILE_RANGES_SQL = """
+with b as (select patient_id, weight_kg / ((height_cm / 100.0) * (height_cm / 100.0)) as bmi, * exclude (patient_id)
+           from profiles),
+u as (select patient_id, 'age' as field, age::double as value, 18.0 as low, 85.0 as high from b
+      union all select patient_id, 'height_cm', height_cm, 140.0, 210.0 from b
+      union all select patient_id, 'bmi', bmi, 16.0, 50.0 from b
+      union all select patient_id, 'weight_kg', weight_kg, 35.0, 250.0 from b
+      union all select patient_id, 'resting_hr_baseline', resting_hr_baseline, 40.0, 100.0 from b
+      union all select patient_id, 'cgm_noise_factor', cgm_noise_factor, 0.5, 2.0 from b)
+select * from u where value is not null and (value < low or value > high)
+"""
+
+AUDIT_READING_RANGES_SQL = """
+with r as (select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1),
+x as (select r.*, 208 - 0.7::double * p.age as max_hr from r left join profiles p on p.patient_id = r.device_id),
+u as (select message_id, device_id, 'glucose_mgdl' as field, glucose_mgdl::double as value, 40.0 as low, 600.0 as high from x
+      union all select message_id, device_id, 'heart_rate_bpm', heart_rate_bpm, 40.0, max_hr from x
+      union all select message_id, device_id, 'spo2_pct', spo2_pct, 94.0, 100.0 from x
+      union all select message_id, device_id, 'qt_interval_ms', qt_interval_ms, 250.0, 600.0 from x
+      union all select message_id, device_id, 'accel_y_g', accel_y_g, 0.0, 2.0 from x
+      union all select message_id, device_id, 'skin_temp_c', skin_temp_c, 28.0, 37.0 from x
+      union all select message_id, device_id, 'eda_microsiemens', eda_microsiemens, 0.5, 20.0 from x)
+select * from u where value is not null and (value < low or (high is not null and value > high))
+"""

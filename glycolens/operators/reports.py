@@ -319,3 +319,68 @@ def daily_meal_flags(meals: DataFrame) -> DataFrame:
                       *[n for n, *_ in ph.MEAL_WINDOWS],
                       *[f"{n}_carbs" for n, *_ in ph.MEAL_WINDOWS],
                       *[f"{n}_diff" for n, *_ in ph.MEAL_WINDOWS])
+
+
+
+COHORT_BY_BMI_CLASS_SQL = DEDUP_SQL + """,
+p as (select patient_id, weight_kg / ((height_cm / 100.0) * (height_cm / 100.0)) as bmi from profiles),
+pc as (select patient_id,
+              case when bmi is null then null
+                   when bmi >= 40 then 'Obese Class III' when bmi >= 35 then 'Obese Class II'
+                   when bmi >= 30 then 'Obese Class I' when bmi >= 25 then 'Overweight'
+                   when bmi >= 18.5 then 'Normal' else 'Underweight' end as bmi_class from p),
+per_class as (select bmi_class, count(*) as patients from pc group by 1),
+j as (select pc.bmi_class, count(*) as readings, avg(r.glucose_mgdl) as mean_glucose,
+             count(*) filter (where r.glucose_mgdl < 70) / nullif(count(r.glucose_mgdl), 0) as low_share
+      from r join pc on pc.patient_id = r.device_id group by 1)
+select per_class.bmi_class, per_class.patients, coalesce(j.readings, 0) as readings, j.mean_glucose, j.low_share
+from per_class left join j on j.bmi_class is not distinct from per_class.bmi_class
+"""
+
+# The label of each minute-series reading, as defined by label_activity.
+ACTIVITY_MIX_SQL = MINUTE_SERIES_SQL + """,
+c as (select ms.*, ms.activity_intensity as i,
+             floor((epoch_us(ts) % 86400000000) / 1000000) / 3600.0
+             + case when (floor(epoch_us(ts) / 86400000000)::bigint + 3) % 7 >= 5 then 2 else 0 end as a,
+             case when steps_per_minute is null then null
+                  when steps_per_minute <= 5 then 0.0
+                  when steps_per_minute >= 150 then least(1.0, 0.8 + (steps_per_minute - 150) / 150.0)
+                  when steps_per_minute >= 110 then least(1.0, 0.65 + (steps_per_minute - 110) / 267.0)
+                  when steps_per_minute >= 90 then least(1.0, 0.5 + (steps_per_minute - 90) / 133.0)
+                  when steps_per_minute >= 60 then least(1.0, 0.35 + (steps_per_minute - 60) / 200.0)
+                  else least(1.0, 0.15 + steps_per_minute / 300.0) end as est
+      from ms),
+l as (select device_id, coalesce(i, est) as intensity, a from c),
+lab as (select device_id, case when intensity is null then null
+                               when intensity < 0.15 and (a < 6 or a >= 22.5) then 'SLEEP'
+                               when intensity < 0.35 then 'SEDENTARY' when intensity < 0.55 then 'WALKING'
+                               when intensity < 0.80 then 'RUNNING' else 'STRESS_EVENT' end as activity_mode
+        from l),
+per_device as (select device_id, activity_mode, count(*) as minutes from lab group by 1, 2),
+overall as (select null::varchar as device_id, activity_mode, sum(minutes)::bigint as minutes from per_device group by 2),
+both_ as (select * from per_device union all select * from overall)
+select device_id, activity_mode, minutes,
+       minutes / sum(minutes) over (partition by device_id) as share
+from both_
+"""
+
+DAILY_MEAL_FLAGS_SQL = """
+with m as (select distinct * from meals),
+w as (select device_id, date '1970-01-01' + (epoch_us(ts) // 86400000000)::integer as meal_date,
+             carbs_grams,
+             case when h >= 7 and h < 9 then 'breakfast' when h >= 12 and h < 14 then 'lunch'
+                  when h >= 18 and h < 20 then 'dinner' end as win
+      from (select *, (epoch_us(ts) % 86400000000) / 3600000000.0 as h from m)),
+g as (select device_id, meal_date,
+             coalesce(bool_or(win = 'breakfast'), false) as breakfast,
+             coalesce(bool_or(win = 'lunch'), false) as lunch,
+             coalesce(bool_or(win = 'dinner'), false) as dinner,
+             coalesce(sum(carbs_grams) filter (where win = 'breakfast'), 0) as breakfast_carbs,
+             coalesce(sum(carbs_grams) filter (where win = 'lunch'), 0) as lunch_carbs,
+             coalesce(sum(carbs_grams) filter (where win = 'dinner'), 0) as dinner_carbs
+      from w group by 1, 2)
+select *, case when breakfast then breakfast_carbs - 45 end as breakfast_diff,
+       case when lunch then lunch_carbs - 60 end as lunch_diff,
+       case when dinner then dinner_carbs - 65 end as dinner_diff
+from g
+"""

@@ -265,3 +265,160 @@ def score_readings(readings: DataFrame, profiles: DataFrame, scorers=()) -> Data
     for scorer in scorers:
         df = df.transform(scorer)
     return df
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) -------------------
+# Clock values are computed from epoch microseconds, so they are UTC whatever
+# the session time zone is. Every formula guards nulls explicitly, because
+# DuckDB's least and greatest skip null arguments.
+
+_DEDUP = ("with r as (select * from readings qualify row_number() over "
+          "(partition by message_id order by arrival_ts) = 1)")
+
+_CLOCK = """
+c as (select r.*, r.activity_intensity as i,
+             floor((epoch_us(ts) % 86400000000) / 1000000) / 3600.0 as h,
+             floor((epoch_us(ts) % 86400000000) / 60000000) / 60.0 as hm,
+             (floor(epoch_us(ts) / 86400000000)::bigint + 3) % 7 >= 5 as is_weekend
+      from r),
+c2 as (select *, h + case when is_weekend then 2 else 0 end as a from c)"""
+
+_PROFILED = """
+x as (select c2.*, p.age, p.resting_hr_baseline as rest, p.patient_id is not null as known_device,
+             208 - 0.7::double * p.age as max_hr,
+             case when c2.glucose_mgdl is null then null
+                  else least(greatest((70 - c2.glucose_mgdl) / 30.0, 0.0), 1.0) end as sev
+      from c2 left join profiles p on p.patient_id = c2.device_id),
+y as (select *, case when rest is null or i is null or sev is null or max_hr is null then null
+                     else least(greatest(rest + 110 * i + 30 * sev, 40.0), max_hr) end as expected_hr
+      from x)"""
+
+ADD_TIME_FEATURES_SQL = _DEDUP + "," + _CLOCK + """
+select message_id, h, is_weekend, a as activity_hour,
+       least(greatest((0.5 * exp(-power(a - 8, 2) / 8.0) + 0.6 * exp(-power(a - 18, 2) / 12.5))
+             * (0.5 + case when a < 6 or a >= 23 then 0.05
+                           when a < 7 then 0.05 + 0.45 * (a - 6)
+                           when a >= 22 then 0.5 - 0.45 * (a - 22) else 0.5 end), 0.0), 1.0) as drive,
+       0.125 * greatest(0.0, 1 - abs(h - 6) / 2.0) as dawn_rise,
+       1 + 0.3 * greatest(0.0, 1 - abs(h - 6) / 2.0) as dawn_resistance,
+       case when h >= 7 and h < 9 then 'breakfast' when h >= 12 and h < 14 then 'lunch'
+            when h >= 18 and h < 20 then 'dinner' end as meal_window
+from c2
+"""
+
+_LABELLED = """
+e as (select *, case when steps_per_minute is null then null
+                     when steps_per_minute <= 5 then 0.0
+                     when steps_per_minute >= 150 then least(1.0, 0.8 + (steps_per_minute - 150) / 150.0)
+                     when steps_per_minute >= 110 then least(1.0, 0.65 + (steps_per_minute - 110) / 267.0)
+                     when steps_per_minute >= 90 then least(1.0, 0.5 + (steps_per_minute - 90) / 133.0)
+                     when steps_per_minute >= 60 then least(1.0, 0.35 + (steps_per_minute - 60) / 200.0)
+                     else least(1.0, 0.15 + steps_per_minute / 300.0) end as est
+      from c2),
+l as (select *, coalesce(i, est) as intensity,
+             case when i is not null then false when est is not null then true end as estimated
+      from e),
+lab as (select *, case when intensity is null then null
+                       when intensity < 0.15 and (a < 6 or a >= 22.5) then 'SLEEP'
+                       when intensity < 0.35 then 'SEDENTARY' when intensity < 0.55 then 'WALKING'
+                       when intensity < 0.80 then 'RUNNING' else 'STRESS_EVENT' end as activity_mode
+        from l)"""
+
+LABEL_ACTIVITY_SQL = _DEDUP + "," + _CLOCK + "," + _LABELLED + """
+select message_id, device_id, ts, intensity, estimated, activity_mode from lab
+"""
+
+SCORE_CARDIO_SQL = _DEDUP + "," + _CLOCK + "," + _PROFILED + """,
+z as (select *,
+             case when i is null then null else greatest(5.0, 60 - 45 * i) * (1 - 0.6 * sev) end as expected_hrv,
+             14 + 22 * i as expected_resp,
+             case when i is null then null else least(greatest(97 - 0.8 * i, 94.0), 100.0) end as expected_spo2
+      from y)
+select message_id, sev, expected_hr, heart_rate_bpm - expected_hr as hr_residual,
+       expected_hrv, hrv_sdnn - expected_hrv as hrv_residual,
+       expected_resp, resp_rate_rpm - expected_resp as resp_residual,
+       expected_spo2, spo2_pct - expected_spo2 as spo2_residual
+from z
+"""
+
+SCORE_CARDIO_LEGACY_SQL = _DEDUP + "," + _CLOCK + "," + _PROFILED + """,
+z as (select *, rest + 110 * i + 30 * sev as legacy_hr,
+             case when i is null then null else greatest(5.0, 55 - 40 * i) * (1 - 0.6 * sev) end as legacy_hrv
+      from y)
+select message_id, legacy_hr as expected_hr, heart_rate_bpm - legacy_hr as hr_residual,
+       legacy_hrv as expected_hrv, hrv_sdnn - legacy_hrv as hrv_residual, sev as eda_peak_flag
+from z
+"""
+
+SCORE_QT_SQL = _DEDUP + "," + _CLOCK + "," + _PROFILED + """,
+z as (select *, case when heart_rate_bpm > 0 then qt_interval_ms / sqrt(60.0 / heart_rate_bpm) end as observed_qtc,
+             case when expected_hr > 0 and sev is not null
+                  then least(greatest((420 + 50 * sev) * sqrt(60.0 / expected_hr), 250.0), 600.0) end as expected_qt
+      from y)
+select message_id, observed_qtc, expected_qt, qt_interval_ms - expected_qt as qt_residual from z
+"""
+
+SCORE_MOVEMENT_SQL = _DEDUP + "," + _CLOCK + """,
+z as (select *,
+             (case when i is null then null when i < 0.15 then 0
+                   when i < 0.35 then 0 + floor((i - 0.15::double) * 300.0)
+                   when i < 0.50 then 60 + floor((i - 0.35::double) * 200.0)
+                   when i < 0.65 then 90 + floor((i - 0.50::double) * 133.0)
+                   when i < 0.80 then 110 + floor((i - 0.65::double) * 267.0)
+                   else 150 + floor((i - 0.80::double) * 150.0) end)::integer as expected_steps,
+             case when i is null then null when i < 0.15 then 0.05
+                  when i < 0.5 then 0.2 + 1.4 * (i - 0.15::double) else 0.7 + 1.6 * (i - 0.5) end as expected_accel
+      from c2)
+select message_id, expected_steps, steps_per_minute - expected_steps as steps_residual,
+       expected_accel, accel_y_g - expected_accel as accel_residual
+from z
+"""
+
+SCORE_THERMAL_SQL = _DEDUP + "," + _CLOCK + """,
+t as (select *, 36.6 + 0.5 * cos(2 * pi() * (hm - 17) / 24.0) + 0.8 * i as core from c2),
+z as (select *, core - 3.5 + 0.6 * i as skin from t)
+select message_id,
+       case when core is null then null else least(greatest(core, 35.5), 39.5) end as expected_core,
+       case when skin is null then null else least(greatest(skin, 28.0), 37.0) end as expected_skin,
+       skin_temp_c - case when skin is null then null else least(greatest(skin, 28.0), 37.0) end as skin_residual
+from z
+"""
+
+SCORE_EDA_SQL = _DEDUP + "," + _CLOCK + """,
+z as (select *,
+             case when i is null or glucose_mgdl is null then null
+                  else least(greatest(3 + 4 * i + 5 * least(greatest((70 - glucose_mgdl) / 30.0, 0.0), 1.0)
+                                      + case when i >= 0.8 then 3 else 0 end, 0.5), 20.0) end as expected_eda
+      from c2)
+select message_id, expected_eda, eda_microsiemens - expected_eda as eda_residual from z
+"""
+
+_RULES = """
+f as (select *, list_filter([
+          case when coalesce(i < 0.15 and heart_rate_bpm > 80, false) then 'rest_hr' end,
+          case when coalesce(i < 0.15 and steps_per_minute > 5, false) then 'rest_steps' end,
+          case when coalesce(i < 0.15 and accel_y_g > 0.3, false) then 'rest_accel' end,
+          case when coalesce(i >= 0.5 and heart_rate_bpm < 90, false) then 'active_hr' end,
+          case when coalesce(i >= 0.5 and steps_per_minute < 70, false) then 'active_steps' end,
+          case when coalesce(i >= 0.5 and accel_y_g < 0.5, false) then 'active_accel' end,
+          case when heart_rate_bpm > 0 and coalesce(qt_interval_ms / sqrt(60.0 / heart_rate_bpm) < 300
+                    or qt_interval_ms / sqrt(60.0 / heart_rate_bpm) > 500, false) then 'qtc' end],
+          lambda x: x is not null) as failed_rules
+      from c2)"""
+
+AUDIT_COHERENCE_SQL = _DEDUP + "," + _CLOCK + "," + _RULES + """
+select message_id, device_id, ts, failed_rules from f where len(failed_rules) > 0
+"""
+
+SCORE_READINGS_SQL = (
+    "with cardio as (" + SCORE_CARDIO_SQL + "),\nqt as (" + SCORE_QT_SQL
+    + "),\nmove as (" + SCORE_MOVEMENT_SQL + "),\nthermal as (" + SCORE_THERMAL_SQL
+    + "),\neda as (" + SCORE_EDA_SQL + "),\nrules as (" + _DEDUP + "," + _CLOCK + "," + _RULES
+    + "\nselect message_id, failed_rules from f),\nknown as (" + _DEDUP
+    + "\nselect r.message_id, p.patient_id is not null as known_device from r "
+      "left join profiles p on p.patient_id = r.device_id)\n"
+    + """select known.message_id, known.known_device, cardio.sev, cardio.hr_residual, qt.qt_residual,
+       move.steps_residual, thermal.skin_residual, eda.eda_residual, rules.failed_rules
+from known join cardio using (message_id) join qt using (message_id) join move using (message_id)
+     join thermal using (message_id) join eda using (message_id) join rules using (message_id)
+""")

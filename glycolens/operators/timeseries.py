@@ -250,3 +250,93 @@ def top_low_glucose_devices(readings: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.col("low_minutes").desc(), F.col("device_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("low_minutes").desc(), F.col("device_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "device_id", "low_minutes")
+
+
+_MINUTE_SERIES_SQL = """
+with r as (select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1),
+ms as (select *, floor(epoch_us(ts) / 60000000)::bigint as m from r
+       qualify row_number() over (partition by device_id, floor(epoch_us(ts) / 60000000)
+                                  order by ts desc, message_id desc) = 1)"""
+
+TREND_ARROW_AUDIT_SQL = "with t as (" + TREND_ARROWS_SQL + """),
+r as (select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1),
+j as (select t.device_id, upper(trim(r.trend_arrow)) as sent, t.trend from t join r using (message_id))
+select device_id, count(*) as compared, count(*) filter (where sent <> trend) as mismatches,
+       count(*) filter (where sent <> trend) / count(*) as mismatch_share
+from j where sent is not null and trend is not null group by device_id
+"""
+
+ROLLING_VITALS_SQL = _MINUTE_SERIES_SQL + """
+select device_id, to_timestamp(m * 60) as minute,
+       count(*) over w as n,
+       avg(glucose_mgdl) over w as glucose_mean, min(glucose_mgdl) over w as glucose_min,
+       max(glucose_mgdl) over w as glucose_max,
+       avg(heart_rate_bpm) over w as hr_mean, min(heart_rate_bpm) over w as hr_min,
+       max(heart_rate_bpm) over w as hr_max
+from ms
+window w as (partition by device_id order by m range between 14 preceding and current row)
+"""
+
+FILL_DROPOUTS_SQL = _MINUTE_SERIES_SQL + """,
+f as (select device_id, m, glucose_mgdl as g, heart_rate_bpm as hr, hrv_sdnn as hrv, qt_interval_ms as qt,
+             last(glucose_mgdl ignore nulls) over w as pg, last(heart_rate_bpm ignore nulls) over w as phr,
+             last(hrv_sdnn ignore nulls) over w as phrv, last(qt_interval_ms ignore nulls) over w as pqt
+      from ms
+      window w as (partition by device_id order by m range between 5 preceding and 1 preceding))
+select device_id, to_timestamp(m * 60) as minute,
+       coalesce(g, pg) as glucose_mgdl, coalesce(hr, phr) as heart_rate_bpm,
+       coalesce(hrv, phrv) as hrv_sdnn, coalesce(qt, pqt) as qt_interval_ms,
+       list_filter([case when g is null and pg is not null then 'glucose_mgdl' end,
+                    case when hr is null and phr is not null then 'heart_rate_bpm' end,
+                    case when hrv is null and phrv is not null then 'hrv_sdnn' end,
+                    case when qt is null and pqt is not null then 'qt_interval_ms' end],
+                   lambda x: x is not null) as filled
+from f
+"""
+
+DAWN_GLUCOSE_REPORT_SQL = _MINUTE_SERIES_SQL + """,
+c as (select a.device_id, (a.glucose_mgdl - b.glucose_mgdl)::double as change,
+             (epoch_us(a.ts) % 86400000000) / 3600000000.0 as h
+      from ms a join ms b on b.device_id = a.device_id and b.m = a.m - 1
+      where a.glucose_mgdl is not null and b.glucose_mgdl is not null)
+select device_id,
+       count(*) filter (where h >= 4 and h < 8) as dawn_changes,
+       avg(change) filter (where h >= 4 and h < 8) as dawn_mean,
+       count(*) filter (where not (h >= 4 and h < 8)) as other_changes,
+       avg(change) filter (where not (h >= 4 and h < 8)) as other_mean
+from c group by device_id
+"""
+
+_RUNS_SQL = """,
+f as (select *, lag(flag) over (partition by device_id order by m) as pflag,
+             lag(m) over (partition by device_id order by m) as pm from fl),
+s as (select *, sum(case when flag and not (coalesce(pflag, false) and pm = m - 1) then 1 else 0 end)
+                 over (partition by device_id order by m rows between unbounded preceding and current row) as run
+      from f)"""
+
+STRESS_EPISODES_SQL = _MINUTE_SERIES_SQL + """,
+fl as (select device_id, m, activity_intensity, coalesce(activity_intensity >= 0.8, false) as flag from ms)"""\
+    + _RUNS_SQL + """
+select device_id, to_timestamp(min(m) * 60) as start_minute, to_timestamp(max(m) * 60) as end_minute,
+       count(*) as minutes, max(activity_intensity) as peak_intensity
+from s where flag group by device_id, run
+"""
+
+LOW_GLUCOSE_REPORT_SQL = "with e as (" + LOW_GLUCOSE_EPISODES_SQL + """),
+p as (select patient_id, weight_kg / ((height_cm / 100.0) * (height_cm / 100.0)) as bmi,
+             208 - 0.7::double * age as max_hr from profiles)
+select e.device_id, count(*) as episodes, sum(minutes) as low_minutes, max(minutes) as longest,
+       min(nadir) as nadir,
+       any_value(case when p.bmi is null then null
+            when p.bmi >= 40 then 'Obese Class III' when p.bmi >= 35 then 'Obese Class II'
+            when p.bmi >= 30 then 'Obese Class I' when p.bmi >= 25 then 'Overweight'
+            when p.bmi >= 18.5 then 'Normal' else 'Underweight' end) as bmi_class,
+       any_value(p.max_hr) as max_hr
+from e left join p on p.patient_id = e.device_id group by e.device_id
+"""
+
+TOP_LOW_GLUCOSE_DEVICES_SQL = _MINUTE_SERIES_SQL + """,
+c as (select device_id, count(*) as low_minutes from ms where glucose_mgdl < 70 group by 1)
+select row_number() over (order by low_minutes desc, device_id)::integer as rank, device_id, low_minutes
+from c order by low_minutes desc, device_id limit 10
+"""

@@ -59,3 +59,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     latest_per_key(merged).write.mode("overwrite").partitionBy("event_date").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
+
+
+DEDUPE_READINGS_SQL = """
+select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1
+"""
+
+UPSERT_READINGS_SQL = """
+select * from readings
+qualify row_number() over (partition by device_id, ts order by arrival_ts desc, message_id desc) = 1
+"""

@@ -62,13 +62,38 @@ def upgrade_states(states: DataFrame) -> DataFrame:
                  .otherwise(F.coalesce(rapid, F.lit(DEFAULT_RAPID))))
     new_basal = (F.when(legacy, F.lit(LEGACY_BASAL_SHARE) * iob)
                  .otherwise(F.coalesce(basal, F.lit(DEFAULT_BASAL))))
+    # All new values are computed from the input row in one step, so that no
+    # expression sees a column another one has already replaced.
     return (states.distinct()
-            .withColumn("legacy", legacy)
-            .withColumn("glucose_true_mgdl", F.coalesce("glucose_true_mgdl", F.lit(DEFAULT_GLUCOSE)))
-            .withColumn("carbs_in_stomach_grams",
-                        F.coalesce("carbs_in_stomach_grams", F.lit(DEFAULT_CARBS)))
-            .withColumn("insulin_rapid_acting_units", new_rapid)
-            .withColumn("insulin_basal_units", new_basal)
-            .withColumn("insulin_on_board_units",
-                        F.col("insulin_rapid_acting_units") + F.col("insulin_basal_units"))
+            .withColumns({
+                "legacy": legacy,
+                "glucose_true_mgdl": F.coalesce("glucose_true_mgdl", F.lit(DEFAULT_GLUCOSE)),
+                "carbs_in_stomach_grams": F.coalesce("carbs_in_stomach_grams", F.lit(DEFAULT_CARBS)),
+                "insulin_rapid_acting_units": new_rapid,
+                "insulin_basal_units": new_basal,
+                "insulin_on_board_units": new_rapid + new_basal,
+            })
             .select(*STATE_COLUMNS, "legacy"))
+
+
+LATEST_STATE_SQL = """
+select * from states qualify row_number() over (partition by device_id order by ts desc) = 1
+"""
+
+UPGRADE_STATES_SQL = """
+with s as (select distinct * from states),
+x as (select *, insulin_rapid_acting_units is null and insulin_basal_units is null as legacy,
+             coalesce(insulin_on_board_units, 0.5) as iob from s),
+y as (select * exclude (insulin_rapid_acting_units, insulin_basal_units, glucose_true_mgdl, carbs_in_stomach_grams,
+                        insulin_on_board_units),
+             coalesce(glucose_true_mgdl, 110.0) as glucose_true_mgdl,
+             coalesce(carbs_in_stomach_grams, 0.0) as carbs_in_stomach_grams,
+             case when legacy then 0.9 * iob else coalesce(insulin_rapid_acting_units, 0.1) end as insulin_rapid_acting_units,
+             case when legacy then 0.1 * iob else coalesce(insulin_basal_units, 0.4) end as insulin_basal_units
+      from x)
+select device_id, ts, tick, activity_mode, activity_intensity, cumulative_fatigue, glucose_true_mgdl,
+       insulin_rapid_acting_units + insulin_basal_units as insulin_on_board_units, carbs_in_stomach_grams,
+       insulin_rapid_acting_units, insulin_basal_units, meal_flags_date, breakfast_eaten, lunch_eaten,
+       dinner_eaten, last_meal_ts, legacy
+from y
+"""
