@@ -2,14 +2,18 @@
 publishing and routing.
 
 A message body is a JSON object with four groups (``meta``, ``vitals``,
-``metabolics``, ``wearable``) and optional ``waveform_snapshots``. Bodies are
-parsed with ``from_json`` against one fixed schema, so parsing is vectorised
-on the JVM and unknown fields are ignored.
+``metabolics``, ``wearable``) and optional ``waveform_snapshots``. Each body
+is parsed once into a VARIANT (``try_parse_json``, on the JVM); every field is
+then read by path and kept only when its JSON type fits the column: a number
+for numeric columns (a whole number for integer columns), a string for text,
+an array of numbers for waveforms. A missing group or field, a JSON null or a
+value of another type gives null for that field alone; unknown fields are
+ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,50 +23,70 @@ from glycolens.sources.tables import READING_MEASURES
 VITALS = ["heart_rate_bpm", "hrv_sdnn", "qt_interval_ms", "spo2_pct", "resp_rate_rpm"]
 METABOLICS = ["glucose_mgdl", "trend_arrow"]
 WEARABLE = ["steps_per_minute", "accel_y_g", "skin_temp_c", "eda_microsiemens"]
+GROUPS = {"vitals": VITALS, "metabolics": METABOLICS, "wearable": WEARABLE}
 _TYPES = dict(READING_MEASURES)
+WAVEFORMS = ["ecg_short_window", "eda_short_window"]
 
-CORRUPT = "_corrupt"
+_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
-BODY_SCHEMA = T.StructType([
-    T.StructField("meta", T.StructType([
-        T.StructField("message_id", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("device_id", T.StringType()),
-    ])),
-    T.StructField("vitals", T.StructType([T.StructField(n, _TYPES[n]) for n in VITALS])),
-    T.StructField("metabolics", T.StructType([T.StructField(n, _TYPES[n]) for n in METABOLICS])),
-    T.StructField("wearable", T.StructType([T.StructField(n, _TYPES[n]) for n in WEARABLE])),
-    T.StructField("waveform_snapshots", T.StructType([
-        T.StructField("ecg_short_window", T.ArrayType(T.DoubleType())),
-        T.StructField("eda_short_window", T.ArrayType(T.DoubleType())),
-    ])),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# The parsed body; null when the body is not valid JSON.
+BODY = "_v"
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+def _json_type(path: str) -> Column:
+    """Type name of the JSON value at ``path`` (null when absent)."""
+    return F.schema_of_variant(F.variant_get(F.col(BODY), path, "variant"))
+
+
+def json_string(path: str) -> Column:
+    return F.when(_json_type(path) == "STRING", F.variant_get(F.col(BODY), path, "string"))
+
+
+def json_double(path: str) -> Column:
+    return F.when(_json_type(path).rlike(_NUMBER), F.try_variant_get(F.col(BODY), path, "double"))
+
+
+def json_int(path: str) -> Column:
+    """A whole JSON number within the integer range; null otherwise."""
+    d = json_double(path)
+    return F.when(d == F.floor(d), F.try_variant_get(F.col(BODY), path, "int"))
+
+
+def json_number_array(path: str) -> Column:
+    return F.try_variant_get(F.col(BODY), path, "array<double>")
+
+
+def json_is_object(path: str) -> Column:
+    return F.try_variant_get(F.col(BODY), path, "map<string,variant>").isNotNull()
+
+
+def json_field(group: str, name: str) -> Column:
+    path = f"$.{group}.{name}"
+    t = _TYPES[name]
+    if isinstance(t, T.StringType):
+        return json_string(path)
+    if isinstance(t, T.IntegerType):
+        return json_int(path)
+    return json_double(path)
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``_p`` (the parsed body) and ``is_object`` (the body is one JSON
-    object: not null, empty, truncated, an array or a bare value)."""
+    """Add the parsed body and ``is_object`` (the body is one JSON object:
+    not null, empty, truncated, an array or a bare value)."""
     body = F.col("body")
-    parsed = F.from_json(body, BODY_SCHEMA, PARSE_OPTIONS)
-    is_object = (body.isNotNull() & F.ltrim(body).startswith("{")
-                 & parsed.isNotNull() & parsed[CORRUPT].isNull())
-    return payloads.withColumn("_p", parsed).withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    parsed = F.try_parse_json(body)
+    is_object = body.isNotNull() & F.ltrim(body).startswith("{") & parsed.isNotNull()
+    return payloads.withColumn(BODY, parsed).withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
 
 def _flat_columns() -> list:
-    cols = [F.col(f"_p.vitals.{n}").alias(n) for n in VITALS]
-    cols += [F.col(f"_p.metabolics.{n}").alias(n) for n in METABOLICS]
-    cols += [F.col(f"_p.wearable.{n}").alias(n) for n in WEARABLE]
-    return cols
+    return [json_field(g, n).alias(n) for g, names in GROUPS.items() for n in names]
 
 
 def _meta_columns() -> list:
-    return [F.col("_p.meta.message_id").alias("message_id"),
-            F.col("_p.meta.device_id").alias("device_id"),
-            clock.parse_iso_with_offset(F.col("_p.meta.timestamp")).alias("ts")]
+    return [json_string("$.meta.message_id").alias("message_id"),
+            json_string("$.meta.device_id").alias("device_id"),
+            clock.parse_iso_with_offset(json_string("$.meta.timestamp")).alias("ts")]
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -70,8 +94,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     keeping the waveform arrays; no deduplication and no key check."""
     return (parse_bodies(payloads).where("is_object")
             .select("msg_offset", *_meta_columns(), *_flat_columns(),
-                    F.col("_p.waveform_snapshots.ecg_short_window").alias("ecg_short_window"),
-                    F.col("_p.waveform_snapshots.eda_short_window").alias("eda_short_window")))
+                    *[json_number_array(f"$.waveform_snapshots.{w}").alias(w) for w in WAVEFORMS]))
 
 
 def with_validity(payloads: DataFrame) -> DataFrame:
@@ -79,8 +102,8 @@ def with_validity(payloads: DataFrame) -> DataFrame:
     not one JSON object, 'missing_key' when message_id, device_id or an ISO
     timestamp with offset is absent, null, empty or unparseable."""
     p = parse_bodies(payloads)
-    mid, dev = F.col("_p.meta.message_id"), F.col("_p.meta.device_id")
-    ts = clock.parse_iso_with_offset(F.col("_p.meta.timestamp"))
+    mid, dev = json_string("$.meta.message_id"), json_string("$.meta.device_id")
+    ts = clock.parse_iso_with_offset(json_string("$.meta.timestamp"))
     keyed = (mid.isNotNull() & (F.length(mid) > 0) & dev.isNotNull() & (F.length(dev) > 0)
              & ts.isNotNull())
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
@@ -104,7 +127,7 @@ def valid_readings(payloads: DataFrame) -> DataFrame:
     and whether they carry waveforms."""
     return (with_validity(payloads).where(F.col("reason").isNull())
             .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
-                    F.col("_p.waveform_snapshots").isNotNull().alias("has_waveforms")))
+                    json_is_object("$.waveform_snapshots").alias("has_waveforms")))
 
 
 def ingest_payloads(payloads: DataFrame) -> DataFrame:
@@ -123,7 +146,7 @@ def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) ->
     w = Window.partitionBy("message_id").orderBy("publish_ts", "msg_offset")
     curated = (valid.where(F.col("reason").isNull())
                .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
-                       F.col("_p.waveform_snapshots").isNotNull().alias("has_waveforms"))
+                       json_is_object("$.waveform_snapshots").alias("has_waveforms"))
                .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
                .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
     (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -137,19 +160,20 @@ def waveform_summary(payloads: DataFrame) -> DataFrame:
     """Sample count, mean, minimum and maximum of the ECG and EDA waveform
     snapshots of each parseable message that carries them."""
     d = (parse_bodies(payloads).where("is_object")
-         .where(F.col("_p.waveform_snapshots").isNotNull()))
+         .where(json_is_object("$.waveform_snapshots"))
+         .select("msg_offset", json_string("$.meta.message_id").alias("message_id"),
+                 *[json_number_array(f"$.waveform_snapshots.{w}").alias(w) for w in WAVEFORMS]))
 
     def stats(name: str, prefix: str) -> list:
-        arr = F.col(f"_p.waveform_snapshots.{name}")
-        n = F.size(arr)
+        arr = F.col(name)
         total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
         count = F.size(F.filter(arr, lambda x: x.isNotNull()))
-        return [F.when(arr.isNotNull(), n).alias(f"{prefix}_n"),
+        return [F.when(arr.isNotNull(), F.size(arr)).alias(f"{prefix}_n"),
                 F.when(arr.isNotNull() & (count > 0), total / count).alias(f"{prefix}_mean"),
                 F.array_min(arr).alias(f"{prefix}_min"),
                 F.array_max(arr).alias(f"{prefix}_max")]
 
-    return d.select("msg_offset", F.col("_p.meta.message_id").alias("message_id"),
+    return d.select("msg_offset", "message_id",
                     *stats("ecg_short_window", "ecg"), *stats("eda_short_window", "eda"))
 
 

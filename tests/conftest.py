@@ -50,6 +50,8 @@ def _text(v):
         return str([_text(x) for x in v])
     if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, float) and v == 0:
+        v = 0.0  # -0.0 and 0.0 are the same number
     return str(v)
 
 
@@ -76,7 +78,13 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6)
     a = _normalise(actual[cols])
     b = _normalise(expected[cols])
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    key = [c for c in cols if not pd.api.types.is_float_dtype(b[c])] or cols
+    # Rows are ordered by every column; floats by a rounded copy, so that
+    # values within the tolerance sort alike.
+    floats = [c for c in cols if pd.api.types.is_float_dtype(b[c])]
+    key = [c for c in cols if c not in floats] + [f"_sort_{c}" for c in floats]
+    for df in (a, b):
+        for c in floats:
+            df[f"_sort_{c}"] = df[c].astype("float64").round(6)
     a = a.sort_values(key, na_position="first").reset_index(drop=True)
     b = b.sort_values(key, na_position="first").reset_index(drop=True)
     for c in cols:
