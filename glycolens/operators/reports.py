@@ -384,3 +384,86 @@ select *, case when breakfast then breakfast_carbs - 45 end as breakfast_diff,
        case when dinner then dinner_carbs - 65 end as dinner_diff
 from g
 """
+
+
+# Consensus glucose bands (mg/dL), lower bound inclusive: below 54, 54-69,
+# 70-180, 181-250, above 250.
+GLUCOSE_BANDS = [
+    ("very_low", None, 54),
+    ("low", 54, 70),
+    ("in_range", 70, 181),
+    ("high", 181, 251),
+    ("very_high", 251, None),
+]
+VALID_GLUCOSE = (40, 600)  # sensor values outside are fault codes, not glucose
+
+
+def _valid_glucose() -> F.Column:
+    g = F.col("glucose_mgdl")
+    return F.when((g >= VALID_GLUCOSE[0]) & (g <= VALID_GLUCOSE[1]), g)
+
+
+def time_in_range(readings: DataFrame) -> DataFrame:
+    """Per device and UTC day of the minute series: minutes with a valid
+    glucose (40-600 mg/dL) and the minutes and percent of them in each
+    consensus band (very low, low, in range, high, very high)."""
+    g = F.col("g")
+    aggs = [F.count(g).alias("valid_minutes")]
+    for name, lo, hi in GLUCOSE_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (g >= lo)
+        if hi is not None:
+            cond = cond & (g < hi)
+        aggs.append(F.count_if(g.isNotNull() & cond).alias(f"{name}_minutes"))
+    out = (minute_series(readings, ["glucose_mgdl"])
+           .select("device_id", F.date_from_unix_date("day_no").alias("day"), _valid_glucose().alias("g"))
+           .groupBy("device_id", "day").agg(*aggs)
+           .where(F.col("valid_minutes") > 0))
+    return out.withColumns({
+        f"{name}_pct": F.lit(100.0) * F.col(f"{name}_minutes") / F.col("valid_minutes")
+        for name, _, _ in GLUCOSE_BANDS})
+
+
+TIME_IN_RANGE_SQL = MINUTE_SERIES_SQL + """,
+v as (select device_id, date '1970-01-01' + (epoch_us(ts) // 86400000000)::integer as day,
+             case when glucose_mgdl between 40 and 600 then glucose_mgdl end as g from ms),
+a as (select device_id, day, count(g) as valid_minutes,
+             count(*) filter (where g < 54) as very_low_minutes,
+             count(*) filter (where g >= 54 and g < 70) as low_minutes,
+             count(*) filter (where g >= 70 and g < 181) as in_range_minutes,
+             count(*) filter (where g >= 181 and g < 251) as high_minutes,
+             count(*) filter (where g >= 251) as very_high_minutes
+      from v group by 1, 2)
+select *, 100.0 * very_low_minutes / valid_minutes as very_low_pct, 100.0 * low_minutes / valid_minutes as low_pct,
+       100.0 * in_range_minutes / valid_minutes as in_range_pct, 100.0 * high_minutes / valid_minutes as high_pct,
+       100.0 * very_high_minutes / valid_minutes as very_high_pct
+from a where valid_minutes > 0
+"""
+
+# Glucose management indicator: estimated A1c (%) from mean glucose (mg/dL).
+GMI_INTERCEPT = 3.31
+GMI_SLOPE = 0.02392
+
+
+def glucose_variability(readings: DataFrame) -> DataFrame:
+    """Per device over the minute series' valid glucose: minutes, mean,
+    sample standard deviation, coefficient of variation (%) and the glucose
+    management indicator (estimated A1c, %)."""
+    return (minute_series(readings, ["glucose_mgdl"])
+            .select("device_id", _valid_glucose().alias("g"))
+            .groupBy("device_id")
+            .agg(F.count("g").alias("minutes"), F.avg("g").alias("mean_glucose"),
+                 F.stddev_samp("g").alias("sd_glucose"))
+            .where(F.col("minutes") > 0)
+            .withColumn("cv_pct", F.lit(100.0) * F.try_divide(F.col("sd_glucose"), F.col("mean_glucose")))
+            .withColumn("gmi_pct", F.lit(GMI_INTERCEPT) + F.lit(GMI_SLOPE) * F.col("mean_glucose")))
+
+
+GLUCOSE_VARIABILITY_SQL = MINUTE_SERIES_SQL + """,
+v as (select device_id, case when glucose_mgdl between 40 and 600 then glucose_mgdl end as g from ms),
+a as (select device_id, count(g) as minutes, avg(g) as mean_glucose, stddev_samp(g) as sd_glucose
+      from v group by 1)
+select *, 100.0 * sd_glucose / mean_glucose as cv_pct, 3.31 + 0.02392 * mean_glucose as gmi_pct
+from a where minutes > 0
+"""

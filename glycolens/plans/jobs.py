@@ -113,6 +113,16 @@ def distinct_devices_approx_job(spark, base):
     return rp.distinct_devices_approx(readings)
 
 
+def time_in_range_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return rp.time_in_range(readings)
+
+
+def glucose_variability_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return rp.glucose_variability(readings)
+
+
 def daily_meal_flags_job(spark, base):
     (meals,) = _t(spark, base, "meals")
     return rp.daily_meal_flags(meals)
