@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glycolens.functions import clock
 from glycolens.functions import physiology as ph
-from glycolens.operators.series import (device_window, first_copies, minute_series,
+from glycolens.operators.series import (carry_last, first_copies, minute_series,
                                         per_device_minute, with_minute)
 
 
@@ -37,7 +37,7 @@ def attach_last_meal(readings: DataFrame, meals: DataFrame) -> DataFrame:
 
     Meals in the reading's own minute are found by ordering readings and meals
     together within each (device_id, minute); meals of earlier minutes come
-    from a running maximum over the device's per-minute summary.
+    from the device's per-minute summary through a day-bounded carry.
     """
     r = with_minute(first_copies(readings, ["message_id", "device_id", "ts"]))
     m = with_minute(meals.select("device_id", "ts"))
@@ -57,11 +57,11 @@ def attach_last_meal(readings: DataFrame, meals: DataFrame) -> DataFrame:
                                     F.lit(None).cast("timestamp").alias("_meal"))
              .unionByName(meal_minutes.select("device_id", "minute_no", F.lit(1).alias("_k"),
                                               "_meal")))
-    w_dev = (Window.partitionBy("device_id").orderBy("minute_no", "_k")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    before = (steps.withColumn("_before", F.max("_meal").over(w_dev))
-                   .where(F.col("_k") == 0)
-                   .select("device_id", "minute_no", "_before"))
+    # Meal times grow with the minute, so the last meal minute before a
+    # reading minute holds the latest earlier meal.
+    before = (carry_last(steps, F.col("_meal"), "_before", order=("minute_no", "_k"))
+              .where(F.col("_k") == 0)
+              .select("device_id", "minute_no", "_before"))
     out = same.join(before, ["device_id", "minute_no"], "left")
     last = F.coalesce(F.col("_same"), F.col("_before"))
     return out.select(

@@ -10,9 +10,10 @@ Two reductions are the base of most jobs:
   is on the pair, again never on the device alone.
 
 After ``minute_series`` a device holds at most 1,440 rows per day, however
-much it sends. Jobs that order a device's history (windows partitioned by
-``device_id``) run only on the minute series, so the size of one window
-partition is bounded by the time span, not by traffic.
+much it sends. Jobs that order a device's history run on the minute series
+with windows partitioned by (device_id, day), and carry what crosses midnight
+through one summary row per device-day, so no window partition holds more
+than a day of one device.
 """
 
 from __future__ import annotations
@@ -68,11 +69,6 @@ def minute_series(readings: DataFrame, columns: list[str] | None = None,
             .withColumn("day_no", epoch_day("ts")))
 
 
-def device_window(order: str = "minute_no") -> Window:
-    """Ordered window over one device's minute series."""
-    return Window.partitionBy("device_id").orderBy(order)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies once (a hash aggregate on all columns)."""
     return df.distinct()
@@ -86,3 +82,79 @@ def per_device_minute(log: DataFrame, value: str, out: str) -> DataFrame:
             .groupBy("device_id", "minute_no")
             .agg(F.coalesce(F.sum(value), F.lit(0.0)).alias(out),
                  F.count(F.lit(1)).alias("rows")))
+
+
+# --- Ordered windows bounded to one device-day ---------------------------------
+#
+# A window partitioned by device_id alone puts a device's whole history in
+# one task. The helpers below order rows inside (device_id, day) partitions,
+# at most 1,440 minute-series rows each, and carry what crosses midnight
+# through per-day summaries: one row per device-day, ordered per device by a
+# second window that holds one row per day of history.
+
+MINUTES_PER_DAY = 1440
+
+
+def _day(order: str = "minute_no") -> F.Column:
+    return F.floor(F.col(order) / MINUTES_PER_DAY).cast("long")
+
+
+def carry_last(df: DataFrame, value: F.Column, out: str, order: tuple = ("minute_no",),
+               key: str = "device_id") -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the same ``key`` at or
+    before each row, in ``order`` (the first order column is an epoch
+    minute). Rows tied on ``order`` are taken in no set order, so ``order``
+    should make rows unique where that matters."""
+    ordered = [F.col(c) for c in order]
+    d = df.withColumn("_day", _day(order[0])).withColumn("_val", value)
+    w_in_day = (Window.partitionBy(key, "_day").orderBy(*ordered)
+                .rowsBetween(Window.unboundedPreceding, 0))
+    within = d.withColumn("_within", F.last("_val", ignorenulls=True).over(w_in_day))
+    # One row per device-day: its last non-null value (null when it has
+    # none; max_by skips rows whose ordering is null).
+    per_day = (d.groupBy(key, "_day")
+               .agg(F.max_by("_val", F.when(F.col("_val").isNotNull(), F.struct(*ordered)))
+                    .alias("_day_last")))
+    w_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry_days = per_day.select(key, "_day", F.last("_day_last", ignorenulls=True).over(w_days)
+                                .alias("_carry"))
+    return (within.join(carry_days, [key, "_day"], "left")
+            .withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
+            .drop("_day", "_val", "_within", "_carry"))
+
+
+def previous_row(df: DataFrame, values: dict, order: tuple = ("minute_no",),
+                 key: str = "device_id") -> DataFrame:
+    """Add, for each ``{out: column}`` of ``values``, the column's value on
+    the same key's previous row in ``order`` (null for the first row). The
+    first row of a day takes the last row of the key's latest earlier day."""
+    ordered = [F.col(c) for c in order]
+    d = df.withColumn("_day", _day(order[0]))
+    w_in_day = Window.partitionBy(key, "_day").orderBy(*ordered)
+    inner = d.withColumn("_first", F.row_number().over(w_in_day) == 1)
+    for out, col in values.items():
+        inner = inner.withColumn(out, F.lag(col).over(w_in_day))
+    last_of_day = (d.groupBy(key, "_day")
+                   .agg(F.max_by(F.struct(*[F.col(c).alias(o) for o, c in values.items()]),
+                                 F.struct(*ordered)).alias("_last")))
+    carried = last_of_day.select(key, "_day", F.lag("_last").over(
+        Window.partitionBy(key).orderBy("_day")).alias("_prev_day"))
+    out = inner.join(carried, [key, "_day"], "left")
+    for name in values:
+        out = out.withColumn(name, F.when(F.col("_first"), F.col(f"_prev_day.{name}"))
+                             .otherwise(F.col(name)))
+    return out.drop("_day", "_first", "_prev_day")
+
+
+def with_day_buckets(df: DataFrame, reach: int, order: str = "minute_no") -> DataFrame:
+    """Rows tagged with the day bucket ``_bucket`` they belong to (``_own``
+    true) plus copies of each day's last ``reach`` minutes in the next day's
+    bucket (``_own`` false), so a trailing frame of ``reach`` minutes can be
+    evaluated inside (key, bucket) partitions."""
+    day = _day(order)
+    minute_of_day = F.col(order) - day * MINUTES_PER_DAY
+    own = df.withColumn("_bucket", day).withColumn("_own", F.lit(True))
+    tail = (df.where(F.lit(reach) > 0)
+            .where(minute_of_day >= MINUTES_PER_DAY - reach)
+            .withColumn("_bucket", day + 1).withColumn("_own", F.lit(False)))
+    return own.unionByName(tail)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from glycolens.functions import clock
 from glycolens.functions import physiology as ph
-from glycolens.operators.series import device_window, first_copies, minute_series, with_minute
+from glycolens.operators.series import (carry_last, first_copies, minute_series, previous_row,
+                                        with_day_buckets, with_minute)
 
 
 def previous_reading(df: DataFrame, value: str, order: tuple = ("ts", "message_id")) -> DataFrame:
@@ -33,8 +34,7 @@ def previous_reading(df: DataFrame, value: str, order: tuple = ("ts", "message_i
     last = (df.groupBy("device_id", "minute_no")
               .agg(F.max_by(F.struct(F.col("ts").alias("t"), F.col(value).alias("v")),
                             F.struct(*[F.col(c) for c in order])).alias("_last")))
-    carried = (last.withColumn("_prev", F.lag("_last").over(device_window()))
-                   .select("device_id", "minute_no", "_prev"))
+    carried = previous_row(last, {"_prev": "_last"}).select("device_id", "minute_no", "_prev")
     out = inner.join(carried, ["device_id", "minute_no"], "left")
     first_in_minute = F.col("prev_ts").isNull()
     return (out.withColumn(f"prev_{value}", F.when(first_in_minute, F.col("_prev.v"))
@@ -88,18 +88,19 @@ def trend_arrow_audit(readings: DataFrame) -> DataFrame:
 def rolling_vitals(readings: DataFrame, minutes: int = 15) -> DataFrame:
     """Trailing ``minutes``-minute mean, minimum and maximum of glucose and
     heart rate, and the frame's reading count, for each minute-series row."""
-    ms = minute_series(readings, ["glucose_mgdl", "heart_rate_bpm"])
-    w = device_window().rangeBetween(-(minutes - 1), 0)
+    ms = with_day_buckets(minute_series(readings, ["glucose_mgdl", "heart_rate_bpm"]), minutes - 1)
+    w = (Window.partitionBy("device_id", "_bucket").orderBy("minute_no")
+         .rangeBetween(-(minutes - 1), 0))
     g, hr = F.col("glucose_mgdl"), F.col("heart_rate_bpm")
     return ms.select(
-        "device_id", "minute",
+        "device_id", "minute", "_own",
         F.count(F.lit(1)).over(w).alias("n"),
         F.avg(g).over(w).alias("glucose_mean"),
         F.min(g).over(w).alias("glucose_min"),
         F.max(g).over(w).alias("glucose_max"),
         F.avg(hr).over(w).alias("hr_mean"),
         F.min(hr).over(w).alias("hr_min"),
-        F.max(hr).over(w).alias("hr_max"))
+        F.max(hr).over(w).alias("hr_max")).where("_own").drop("_own")
 
 
 FILL_COLUMNS = ["glucose_mgdl", "heart_rate_bpm", "hrv_sdnn", "qt_interval_ms"]
@@ -109,15 +110,16 @@ def fill_dropouts(readings: DataFrame, max_gap: int = 5,
                   columns: list[str] = FILL_COLUMNS) -> DataFrame:
     """Fill null values from the device's latest non-null value of the
     previous ``max_gap`` minutes; ``filled`` names what was filled."""
-    ms = minute_series(readings, columns)
-    w = device_window().rangeBetween(-max_gap, -1)
+    ms = with_day_buckets(minute_series(readings, columns), max_gap)
+    w = Window.partitionBy("device_id", "_bucket").orderBy("minute_no").rangeBetween(-max_gap, -1)
     out = ms
     flags = []
     for c in columns:
         recent = F.last(F.col(c), ignorenulls=True).over(w)
         out = out.withColumn(f"_{c}", recent)
         flags.append(F.when(F.col(c).isNull() & F.col(f"_{c}").isNotNull(), F.lit(c)))
-    out = out.withColumn("filled", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    out = (out.withColumn("filled", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+           .where("_own"))
     return out.select("device_id", "minute",
                       *[F.coalesce(F.col(c), F.col(f"_{c}")).alias(c) for c in columns],
                       "filled")
@@ -126,9 +128,8 @@ def fill_dropouts(readings: DataFrame, max_gap: int = 5,
 def gap_report(readings: DataFrame) -> DataFrame:
     """Every gap in each device's minute series: consecutive readings more
     than one minute apart, with the minutes missing between them."""
-    ms = minute_series(readings)
-    prev = F.lag("minute_no").over(device_window())
-    return (ms.withColumn("_prev", prev)
+    ms = previous_row(minute_series(readings), {"_prev": "minute_no"})
+    return (ms
               .where(F.col("minute_no") - F.col("_prev") > 1)
               .select("device_id",
                       clock.minute_to_ts(F.col("_prev")).alias("gap_start"),
@@ -174,17 +175,17 @@ def episodes(ms: DataFrame, flag: F.Column, measures: list) -> DataFrame:
     """Maximal runs of flagged minute-series rows at consecutive minutes, per
     device: a missing minute or an unflagged row ends a run.
 
-    The run id is a running count of run starts over the device's minute
-    series; ``measures`` are aggregate columns computed per run.
+    A run starts at a flagged row whose previous row is not a flagged row of
+    the minute before; every flagged row belongs to the run of the latest
+    start at or before it. Both steps are day-bounded ordered windows (see
+    ``previous_row`` and ``carry_last``), so a run may cross midnight.
+    ``measures`` are aggregate columns computed per run.
     """
-    w = device_window()
-    df = (ms.withColumn("_f", F.coalesce(flag, F.lit(False)))
-            .withColumn("_pf", F.lag("_f").over(w))
-            .withColumn("_pm", F.lag("minute_no").over(w)))
+    df = previous_row(ms.withColumn("_f", F.coalesce(flag, F.lit(False))),
+                      {"_pf": "_f", "_pm": "minute_no"})
     start = F.col("_f") & ~(F.coalesce(F.col("_pf"), F.lit(False))
                             & (F.col("_pm") == F.col("minute_no") - 1))
-    df = (df.withColumn("_start", start.cast("int"))
-            .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    df = carry_last(df, F.when(start, F.col("minute_no")), "_run")
     return (df.where(F.col("_f"))
               .groupBy("device_id", "_run")
               .agg(F.min("minute").alias("start_minute"), F.max("minute").alias("end_minute"),

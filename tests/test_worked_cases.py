@@ -317,3 +317,42 @@ def test_qtc_guard_for_zero_heart_rate(spark):
     got = [r[0] for r in df.select(ph.qtc("qt", "hr")).collect()]
     assert got[0] is None and got[1] == pytest.approx(400.0) and got[2] is None
     assert math.isclose(ph.action_weight(0), math.exp(-(15 ** 2) / 450))
+
+
+def test_episode_across_two_midnights(spark):
+    """A low run from 23:58 on day one to 00:01 on day three is one episode."""
+    start = 1440 - 2
+    minutes = list(range(start, 2 * 1440 + 2))
+    r = readings(spark, [{"minute": m, "glucose_mgdl": 60} for m in minutes]
+                 + [{"minute": 2 * 1440 + 2, "glucose_mgdl": 80}, {"minute": 2 * 1440 + 3, "glucose_mgdl": 50}])
+    got = sorted((x["start_minute"], x["minutes"]) for x in tsr.low_glucose_episodes(r).collect())
+    assert got == [(T0 + dt.timedelta(minutes=start), len(minutes)),
+                   (T0 + dt.timedelta(minutes=2 * 1440 + 3), 1)]
+
+
+def test_rolling_frame_and_gaps_across_midnight(spark):
+    r = readings(spark, [{"minute": 1430, "glucose_mgdl": 100, "heart_rate_bpm": 60},
+                         {"minute": 1439, "glucose_mgdl": 110},
+                         {"minute": 1441, "glucose_mgdl": None, "heart_rate_bpm": 70},
+                         {"minute": 1460, "glucose_mgdl": 130}])
+    rolling = {x["minute"]: x for x in tsr.rolling_vitals(r).collect()}
+    at = rolling[T0 + dt.timedelta(minutes=1441)]
+    assert at["n"] == 3 and at["glucose_mean"] == pytest.approx(105.0) and at["hr_max"] == 70
+    assert rolling[T0 + dt.timedelta(minutes=1460)]["n"] == 1
+    filled = {x["minute"]: x for x in tsr.fill_dropouts(r).collect()}
+    assert filled[T0 + dt.timedelta(minutes=1441)]["glucose_mgdl"] == 110
+    gaps = sorted((x["gap_start"], x["missing"]) for x in tsr.gap_report(r).collect())
+    assert gaps == [(T0 + dt.timedelta(minutes=1430), 8), (T0 + dt.timedelta(minutes=1439), 1),
+                    (T0 + dt.timedelta(minutes=1441), 18)]
+
+
+def test_carry_over_empty_days(spark):
+    """A meal three days before a reading is still its last meal."""
+    r = readings(spark, [{"minute": 10}, {"minute": 3 * 1440 + 5}])
+    meals = spark.createDataFrame([("cgm-test", T0 + dt.timedelta(minutes=20), 30.0, None)], MEALS)
+    got = {x["ts"]: x for x in ml.attach_last_meal(r, meals).collect()}
+    later = got[T0 + dt.timedelta(minutes=3 * 1440 + 5)]
+    assert later["last_meal_ts"] == T0 + dt.timedelta(minutes=20)
+    assert got[T0 + dt.timedelta(minutes=10)]["last_meal_ts"] is None
+    cob = sorted(mb.carbs_on_board(r, meals).collect(), key=lambda x: x["minute"])
+    assert cob[1]["carbs_on_board"] == 0.0
