@@ -106,7 +106,9 @@ def carry_last(df: DataFrame, value: F.Column, out: str, order: tuple = ("minute
     minute). Rows tied on ``order`` are taken in no set order, so ``order``
     should make rows unique where that matters."""
     ordered = [F.col(c) for c in order]
-    d = df.withColumn("_day", _day(order[0])).withColumn("_val", value)
+    # One shuffle by (key, day) serves both the in-day window and the per-day
+    # summary, so the input is computed and moved once.
+    d = df.withColumns({"_day": _day(order[0]), "_val": value}).repartition(key, "_day")
     w_in_day = (Window.partitionBy(key, "_day").orderBy(*ordered)
                 .rowsBetween(Window.unboundedPreceding, 0))
     within = d.withColumn("_within", F.last("_val", ignorenulls=True).over(w_in_day))
@@ -129,7 +131,7 @@ def previous_row(df: DataFrame, values: dict, order: tuple = ("minute_no",),
     the same key's previous row in ``order`` (null for the first row). The
     first row of a day takes the last row of the key's latest earlier day."""
     ordered = [F.col(c) for c in order]
-    d = df.withColumn("_day", _day(order[0]))
+    d = df.withColumn("_day", _day(order[0])).repartition(key, "_day")
     w_in_day = Window.partitionBy(key, "_day").orderBy(*ordered)
     inner = d.withColumn("_first", F.row_number().over(w_in_day) == 1)
     for out, col in values.items():
