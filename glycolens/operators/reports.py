@@ -15,7 +15,7 @@ from glycolens.functions import clock
 from glycolens.functions import physiology as ph
 from glycolens.operators.profiles import enrich_profiles
 from glycolens.operators.scoring import label_activity
-from glycolens.operators.series import first_copies, minute_series
+from glycolens.operators.series import first_copies, minute_series, per_device_minute
 
 DEDUP_SQL = ("with r as (select * from readings qualify row_number() over "
              "(partition by message_id order by arrival_ts) = 1)\n")
@@ -467,3 +467,68 @@ a as (select device_id, count(g) as minutes, avg(g) as mean_glucose, stddev_samp
 select *, 100.0 * sd_glucose / mean_glucose as cv_pct, 3.31 + 0.02392 * mean_glucose as gmi_pct
 from a where minutes > 0
 """
+
+
+MEAL_RESPONSE_HORIZON = 120  # minutes after a meal searched for the glucose peak
+MEAL_BASELINE_LOOKBACK = 5  # minutes before a meal searched for the baseline glucose
+
+
+def meal_response(readings: DataFrame, meals: DataFrame, horizon: int = MEAL_RESPONSE_HORIZON,
+                  lookback: int = MEAL_BASELINE_LOOKBACK) -> DataFrame:
+    """Glucose response to each meal, per device and meal minute: the carbs
+    eaten in that minute (positive values, exact copies once), the baseline
+    (the latest valid minute-series glucose of the ``lookback`` minutes
+    before), and over the meal minute and the ``horizon`` minutes after it
+    the valid readings, the peak glucose, the minutes from the meal to the
+    first reading at the peak, the rise over the baseline and that rise per
+    10 g of carbs.
+
+    Each meal minute is expanded into its ``lookback + horizon + 1`` lookup
+    minutes and equi-joined to the minute series on (device_id, minute), so
+    the work per meal is bounded and no range join pairs a device's meals
+    with all its readings. Meals with no valid reading nearby keep nulls."""
+    meal_min = (per_device_minute(meals.where(F.col("carbs_grams") > 0), "carbs_grams", "carbs")
+                .drop("rows"))
+    ms = (minute_series(readings, ["glucose_mgdl"])
+          .select("device_id", "minute_no", _valid_glucose().alias("g"))
+          .where(F.col("g").isNotNull()))
+    lookups = meal_min.select(
+        "device_id", F.col("minute_no").alias("meal_no"), "carbs",
+        F.explode(F.sequence(F.col("minute_no") - lookback, F.col("minute_no") + horizon))
+         .alias("minute_no"))
+    offset = F.col("minute_no") - F.col("meal_no")
+    before = offset < 0
+    after = F.col("g").isNotNull() & (offset >= 0)
+    # The highest glucose after the meal, the earliest minute first on ties.
+    top = F.max(F.when(after, F.struct(F.col("g").alias("g"), (-offset).alias("early"))))
+    out = (lookups.join(ms, ["device_id", "minute_no"], "left")
+           .groupBy("device_id", "meal_no", "carbs")
+           .agg(F.max_by(F.col("g"), F.when(before & F.col("g").isNotNull(), F.col("minute_no")))
+                .alias("baseline"),
+                F.count_if(after).alias("readings_after"),
+                top.alias("_top")))
+    rise = F.col("_top.g") - F.col("baseline")
+    return out.select(
+        "device_id", clock.minute_to_ts(F.col("meal_no")).alias("meal_minute"), "carbs",
+        "baseline", "readings_after", F.col("_top.g").alias("peak"),
+        (-F.col("_top.early")).alias("minutes_to_peak"), rise.alias("rise"),
+        (F.lit(10.0) * rise / F.col("carbs")).alias("rise_per_10g"))
+
+
+MEAL_RESPONSE_SQL = MINUTE_SERIES_SQL + """,
+v as (select device_id, floor(epoch(ts) / 60)::bigint as m, glucose_mgdl as g from ms
+      where glucose_mgdl between 40 and 600),
+mm as (select device_id, floor(epoch(ts) / 60)::bigint as m, sum(carbs_grams) as carbs
+       from (select distinct * from meals) where carbs_grams > 0 group by 1, 2),
+b as (select mm.device_id, mm.m, arg_max(v.g, v.m) as baseline
+      from mm join v on v.device_id = mm.device_id and v.m between mm.m - 5 and mm.m - 1 group by 1, 2),
+a as (select mm.device_id, mm.m, count(*) as readings_after, max(v.g) as peak
+      from mm join v on v.device_id = mm.device_id and v.m between mm.m and mm.m + 120 group by 1, 2),
+p as (select a.device_id, a.m, min(v.m - a.m) as minutes_to_peak
+      from a join v on v.device_id = a.device_id and v.m between a.m and a.m + 120 and v.g = a.peak
+      group by 1, 2)
+select mm.device_id, to_timestamp(mm.m * 60) as meal_minute, mm.carbs, b.baseline,
+       coalesce(a.readings_after, 0) as readings_after, a.peak, p.minutes_to_peak,
+       a.peak - b.baseline as rise, 10.0 * (a.peak - b.baseline) / mm.carbs as rise_per_10g
+from mm left join b using (device_id, m) left join a using (device_id, m) left join p using (device_id, m)
+"""

@@ -123,6 +123,11 @@ def glucose_variability_job(spark, base):
     return rp.glucose_variability(readings)
 
 
+def meal_response_job(spark, base):
+    readings, meals = _t(spark, base, "readings", "meals")
+    return rp.meal_response(readings, meals)
+
+
 def daily_meal_flags_job(spark, base):
     (meals,) = _t(spark, base, "meals")
     return rp.daily_meal_flags(meals)
