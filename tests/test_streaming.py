@@ -23,7 +23,11 @@ def _split_sorted(src: str, dst: str, table: str, order: str, parts: int) -> Non
     os.makedirs(folder)
     size = -(-data.num_rows // parts)
     for i in range(parts):
-        pq.write_table(data.slice(i * size, size), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(data.slice(i * size, size), path)
+        # A file stream takes new files in modification-time order; files
+        # written within one clock tick would otherwise be read in any order.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 @pytest.fixture(scope="module")
