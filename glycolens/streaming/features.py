@@ -12,10 +12,12 @@ Event-time rules:
   behind the newest ``ts`` seen) passes the end of their minute; then the
   buffered minutes are applied in time order. A row for a minute that has
   already been applied is too late and is counted, not applied.
-* The buffer holds at most one reading per device-minute (the greatest
-  ``ts``, ties by the greatest ``message_id``) plus per-minute meal and dose
-  sums, so the state of a device is bounded by the watermark delay, however
-  many messages it sends.
+* Before the shuffle to the stateful step, each input batch is reduced
+  (``combine_events``, a stateless map-side combine) to at most one reading
+  per device-minute (the greatest ``ts``, ties by the greatest
+  ``message_id``, then the first arrival) plus per-minute meal and dose sums;
+  the buffer in the state holds the same per minute, so the state of a
+  device is bounded by the watermark delay, however many messages it sends.
 * An event-time timeout flushes a device whose stream goes quiet.
 
 Minutes without a row advance every model in closed form (fatigue and the
@@ -215,6 +217,10 @@ def _step(key, pdfs, state):
         yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
 
+EVENT_COLUMNS = ["device_id", "ts", "kind", "message_id", "glucose_mgdl", "activity_intensity",
+                 "amount", "arrival_us", "us"]
+
+
 def event_stream(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> DataFrame:
     """One stream of device events: readings, meals (exact copies once) and
     doses (exact copies once), with a watermark on ``ts``."""
@@ -240,12 +246,47 @@ def event_stream(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> Dat
             .withColumn("us", F.unix_micros("ts")))
 
 
+def _combine(pdf: pd.DataFrame) -> list:
+    """Reduce one batch of events to what the stateful step keeps of it: per
+    (device_id, minute) the reading with the greatest ts, then the greatest
+    message_id, then the earliest arrival; one meal row with the summed
+    positive carbs; one dose row with the summed units. Returns the reading
+    rows and the log rows as two frames; the step merges the reduced rows
+    exactly as it would merge the raw ones."""
+    pdf = pdf.assign(_m=pdf["us"] // US_PER_MINUTE)
+    reads = pdf[pdf["kind"] == READING]
+    reads = (reads.assign(_mid=reads["message_id"].fillna(""),
+                          _first=-reads["arrival_us"].fillna(0))
+             .sort_values(["device_id", "_m", "us", "_mid", "_first"])
+             .drop_duplicates(["device_id", "_m"], keep="last"))
+    logs = pdf[((pdf["kind"] == MEAL) & (pdf["amount"] > 0))
+               | ((pdf["kind"] == DOSE) & pdf["amount"].notna())]
+    sums = (logs.groupby(["device_id", "kind", "_m"], as_index=False, dropna=False)
+            .agg(amount=("amount", "sum"), us=("us", "max"), ts=("ts", "max")))
+    sums["message_id"] = None
+    for c in ("glucose_mgdl", "activity_intensity", "arrival_us"):
+        sums[c] = float("nan")
+    return [reads[EVENT_COLUMNS], sums[EVENT_COLUMNS]]
+
+
+def combine_events(batches):
+    """``mapInPandas`` function: a map-side combine of the event stream, so a
+    device sending a large share of all traffic sends at most one reading
+    and two log sums per minute and input batch to its stateful task."""
+    for pdf in batches:
+        for part in _combine(pdf):
+            if len(part):
+                yield part
+
+
 def stream_features(readings: DataFrame, meals: DataFrame, doses: DataFrame,
                     profiles: DataFrame) -> DataFrame:
     """Per device and applied reading minute: glucose, trend rate and arrow,
     fatigue, rapid, basal and total insulin, insulin action and carbs on
     board with the grams absorbed that minute."""
-    events = event_stream(readings, meals, doses)
+    raw = event_stream(readings, meals, doses)
+    # The combine is stateless and keeps ``ts``, so the watermark carries over.
+    events = raw.mapInPandas(combine_events, raw.schema)
     stepped = (events.groupBy("device_id")
                .applyInPandasWithState(_step, OUTPUT, STATE, "append", "EventTimeTimeout"))
     p = profiles.select("patient_id", "insulin_sensitivity_factor")

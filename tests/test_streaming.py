@@ -224,3 +224,44 @@ def test_sliding_vitals_match_batch(spark, data_root):
     last = r.agg(F.max("ts")).first()[0]
     held = want.where(F.col("window_start") > F.lit(last) - F.expr("interval 35 minutes"))
     assert got.count() >= want.count() - held.count()
+
+
+def test_combine_keeps_what_the_step_keeps():
+    """The map-side combine before the stateful step changes nothing the
+    step keeps: per device-minute the same reading and the same log sums.
+    Events are made up: several readings a minute, tied times, copies with
+    later arrivals, and null or non-positive log amounts."""
+    import random
+
+    import pandas as pd
+
+    from glycolens.streaming import features as ft
+
+    rng = random.Random(5)
+    rows = []
+    for n in range(3000):
+        dev = rng.choice(["a", "b", "c"])
+        us = (1_000 + rng.randint(0, 40)) * ft.US_PER_MINUTE + rng.choice([0, 5, 5, 59_999_999])
+        kind = rng.choice([ft.READING] * 4 + [ft.MEAL, ft.DOSE])
+        if kind == ft.READING:
+            rows.append((dev, kind, f"m{rng.randint(0, 400)}", rng.choice([None, 80, 120]),
+                         rng.choice([None, 0.2]), None, us + rng.randint(0, 3) * 1000, us))
+        else:
+            rows.append((dev, kind, None, None, None, rng.choice([None, -2.0, 0.0, 1.5, 30.0]),
+                         None, us))
+    pdf = pd.DataFrame(rows, columns=["device_id", "kind", "message_id", "glucose_mgdl",
+                                      "activity_intensity", "amount", "arrival_us", "us"])
+    pdf["ts"] = pd.to_datetime(pdf["us"], unit="us")
+
+    def kept(frames):
+        bufs = {}
+        for frame in frames:
+            for dev, part in frame.groupby("device_id"):
+                ft._merge_rows(bufs.setdefault(dev, {}), part.reset_index(drop=True))
+        return {dev: {k: v for k, v in buf.items()
+                      if v["r"] is not None or v["c"] or v["u"] or v["d"]}
+                for dev, buf in bufs.items()}
+
+    combined = [f for i in range(0, len(pdf), 700) for f in ft._combine(pdf.iloc[i:i + 700])]
+    assert sum(len(f) for f in combined) < len(pdf) / 2
+    assert kept(combined) == kept([pdf])
