@@ -15,6 +15,7 @@ from glycolens.functions import clock
 from glycolens.functions import physiology as ph
 from glycolens.operators.series import (carry_last, first_copies, minute_series,
                                         per_device_minute, with_minute)
+from glycolens.session import materialize
 
 
 def first_meals(meals: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ group by r.message_id, r.device_id, r.ts
 def align_minutes(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> DataFrame:
     """One row per minute of every day on which a device has a reading
     (1,440 per day), with that minute's reading, summed carbs and units, and
-    a gap mark where the minute has no reading."""
-    ms = minute_series(readings, ["glucose_mgdl"])
+    a gap mark where the minute has no reading. The minute series gives both
+    the active days and the readings, so it is computed once and stored."""
+    ms = materialize(minute_series(readings, ["glucose_mgdl"]), "minute-series")
     days = ms.select("device_id", "day_no").distinct()
     grid = days.select("device_id", F.explode(F.sequence(
         F.col("day_no").cast("long") * 1440, F.col("day_no").cast("long") * 1440 + 1439))

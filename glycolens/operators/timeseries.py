@@ -17,6 +17,7 @@ from glycolens.functions import clock
 from glycolens.functions import physiology as ph
 from glycolens.operators.series import (carry_last, first_copies, minute_series, previous_row,
                                         with_day_buckets, with_minute)
+from glycolens.session import materialize
 
 
 def previous_reading(df: DataFrame, value: str, order: tuple = ("ts", "message_id")) -> DataFrame:
@@ -44,11 +45,14 @@ def previous_reading(df: DataFrame, value: str, order: tuple = ("ts", "message_i
                .drop("_prev"))
 
 
-def trend_arrows(readings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def trend_arrows(readings: DataFrame, extra: list[str] | None = None,
+                 deduplicated: bool = False) -> DataFrame:
     """Glucose change per minute since the device's previous reading with a
-    glucose value, and its trend arrow."""
+    glucose value, and its trend arrow. ``deduplicated`` says the readings
+    are already one row per message_id."""
     cols = ["message_id", "device_id", "ts", "glucose_mgdl"] + list(extra or [])
-    r = first_copies(readings, cols).where(F.col("glucose_mgdl").isNotNull())
+    r = (readings.select(*cols) if deduplicated else first_copies(readings, cols)).where(
+        F.col("glucose_mgdl").isNotNull())
     p = previous_reading(r, "glucose_mgdl")
     elapsed_min = (F.unix_micros("ts") - F.unix_micros("prev_ts")).cast("double") / F.lit(6e7)
     rate = F.when(elapsed_min != 0,
@@ -77,7 +81,12 @@ from x
 def trend_arrow_audit(readings: DataFrame) -> DataFrame:
     """Per device: readings where both the sent and the recomputed arrow
     exist, how many disagree, and the share."""
-    t = trend_arrows(readings, ["trend_arrow"]).withColumn("sent", ph.clean_text("trend_arrow"))
+    # The sent arrow is not needed for the per-minute links, so the branches
+    # would differ and each deduplicate the readings; store them once.
+    cols = ["message_id", "device_id", "ts", "glucose_mgdl", "trend_arrow"]
+    once = materialize(first_copies(readings, cols), "readings-once")
+    t = (trend_arrows(once, ["trend_arrow"], deduplicated=True)
+         .withColumn("sent", ph.clean_text("trend_arrow")))
     both = t.where(F.col("sent").isNotNull() & F.col("trend").isNotNull())
     return (both.groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("compared"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC session clock (all derived times are
 # computed from epoch values anyway), adaptive execution with skew handling,
@@ -63,3 +63,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
     import uuid
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder below the work root and
+    return the table read back.
+
+    A plan that reads one intermediate result in several branches computes it
+    once per branch whenever column pruning makes the branches differ (Spark
+    reuses a shuffle only between identical subplans). Reading the written
+    table instead computes it once and cuts the lineage; the folder is the
+    cluster's shared checkpoint folder, so the table outlives lost executors.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
