@@ -150,13 +150,17 @@ def previous_row(df: DataFrame, values: dict, order: tuple = ("minute_no",),
 
 def with_day_buckets(df: DataFrame, reach: int, order: str = "minute_no") -> DataFrame:
     """Rows tagged with the day bucket ``_bucket`` they belong to (``_own``
-    true) plus copies of each day's last ``reach`` minutes in the next day's
-    bucket (``_own`` false), so a trailing frame of ``reach`` minutes can be
-    evaluated inside (key, bucket) partitions."""
+    true) plus copies (``_own`` false) in every later day's bucket whose
+    first minute lies within ``reach`` minutes after the row, so a trailing
+    frame of ``reach`` minutes can be evaluated inside (key, bucket)
+    partitions. A frame of up to a day copies only each day's last ``reach``
+    minutes, into the next day."""
     day = _day(order)
-    minute_of_day = F.col(order) - day * MINUTES_PER_DAY
     own = df.withColumn("_bucket", day).withColumn("_own", F.lit(True))
-    tail = (df.where(F.lit(reach) > 0)
-            .where(minute_of_day >= MINUTES_PER_DAY - reach)
-            .withColumn("_bucket", day + 1).withColumn("_own", F.lit(False)))
+    if reach <= 0:
+        return own
+    later_days = -(-reach // MINUTES_PER_DAY)
+    tail = (df.withColumn("_bucket", F.explode(F.sequence(day + 1, day + later_days)))
+            .where(F.col("_bucket") * MINUTES_PER_DAY - F.col(order) <= reach)
+            .withColumn("_own", F.lit(False)))
     return own.unionByName(tail)

@@ -356,3 +356,16 @@ def test_carry_over_empty_days(spark):
     assert got[T0 + dt.timedelta(minutes=10)]["last_meal_ts"] is None
     cob = sorted(mb.carbs_on_board(r, meals).collect(), key=lambda x: x["minute"])
     assert cob[1]["carbs_on_board"] == 0.0
+
+
+def test_rolling_frame_longer_than_a_day(spark):
+    """A trailing frame of 2,000 minutes reaches back across two midnights."""
+    r = readings(spark, [{"minute": 0, "glucose_mgdl": 100},
+                         {"minute": 1439, "glucose_mgdl": 110},
+                         {"minute": 1999, "glucose_mgdl": 120},
+                         {"minute": 2880 + 500, "glucose_mgdl": 130}])
+    got = {x["minute"]: x for x in tsr.rolling_vitals(r, minutes=2000).collect()}
+    last = got[T0 + dt.timedelta(minutes=2880 + 500)]
+    # The frame is minutes 1381..3380: the readings at 1439, 1999 and 3380.
+    assert last["n"] == 3 and last["glucose_min"] == 110 and last["glucose_max"] == 130
+    assert got[T0 + dt.timedelta(minutes=1999)]["n"] == 3
