@@ -13,6 +13,7 @@ ignored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,19 +142,29 @@ def ingest_payloads(payloads: DataFrame) -> DataFrame:
 def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) -> None:
     """Write the curated readings (partitioned by UTC date of ts) and the
     quarantine table. Dates present in this run are replaced, so a rerun over
-    the same input adds no rows."""
-    valid = with_validity(payloads)
-    w = Window.partitionBy("message_id").orderBy("publish_ts", "msg_offset")
-    curated = (valid.where(F.col("reason").isNull())
-               .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
-                       json_is_object("$.waveform_snapshots").alias("has_waveforms"))
-               .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-               .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
-    (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(curated_path))
-    (valid.where(F.col("reason").isNotNull())
-     .select("msg_offset", "publish_ts", "reason", "body")
-     .write.mode("overwrite").parquet(quarantine_path))
+    the same input adds no rows.
+
+    Each body is parsed once: the decoded columns, with the raw body kept only
+    for invalid messages, are persisted (memory, spilling to disk) for the two
+    writes and released when both are done; a lost block is recomputed from
+    the input."""
+    prepared = (with_validity(payloads)
+                .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
+                        json_is_object("$.waveform_snapshots").alias("has_waveforms"), "reason",
+                        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        w = Window.partitionBy("message_id").orderBy("publish_ts", "msg_offset")
+        curated = (prepared.where(F.col("reason").isNull())
+                   .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+                   .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
+        (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(curated_path))
+        (prepared.where(F.col("reason").isNotNull())
+         .select("msg_offset", "publish_ts", "reason", "body")
+         .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        prepared.unpersist()
 
 
 def waveform_summary(payloads: DataFrame) -> DataFrame:
