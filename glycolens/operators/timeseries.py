@@ -19,6 +19,8 @@ from glycolens.operators.series import (carry_last, first_copies, minute_series,
                                         with_day_buckets, with_minute)
 from glycolens.session import materialize
 
+MINUTES_PER_DAY = 1440
+
 
 def previous_reading(df: DataFrame, value: str, order: tuple = ("ts", "message_id")) -> DataFrame:
     """Add ``prev_ts`` and ``prev_<value>``: the device's previous row in
@@ -186,16 +188,41 @@ def episodes(ms: DataFrame, flag: F.Column, measures: list) -> DataFrame:
 
     A run starts at a flagged row whose previous row is not a flagged row of
     the minute before; every flagged row belongs to the run of the latest
-    start at or before it. Both steps are day-bounded ordered windows (see
-    ``previous_row`` and ``carry_last``), so a run may cross midnight.
-    ``measures`` are aggregate columns computed per run.
+    start at or before it. One pass over (device, day) partitions finds the
+    starts after each day's first row and the latest of them up to each row;
+    one summary row per device-day (its first and last rows and its last
+    such start), ordered per device, then decides whether each day's first
+    row starts a run and carries the latest start of earlier days, so a run
+    may cross any number of midnights. ``measures`` are aggregate columns
+    computed per run.
     """
-    df = previous_row(ms.withColumn("_f", F.coalesce(flag, F.lit(False))),
-                      {"_pf": "_f", "_pm": "minute_no"})
-    start = F.col("_f") & ~(F.coalesce(F.col("_pf"), F.lit(False))
-                            & (F.col("_pm") == F.col("minute_no") - 1))
-    df = carry_last(df, F.when(start, F.col("minute_no")), "_run")
-    return (df.where(F.col("_f"))
+    day = F.floor(F.col("minute_no") / MINUTES_PER_DAY).cast("long")
+    d = (ms.withColumns({"_f": F.coalesce(flag, F.lit(False)), "_day": day})
+         .repartition("device_id", "_day"))
+    w = Window.partitionBy("device_id", "_day").orderBy("minute_no")
+    follows = (F.lag("_f").over(w) & (F.lag("minute_no").over(w) == F.col("minute_no") - 1))
+    d = d.withColumn("_s", F.when(F.col("_f") & (F.row_number().over(w) > 1)
+                                  & ~F.coalesce(follows, F.lit(False)), F.col("minute_no")))
+    d = d.withColumn("_s_upto", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    row = F.struct(F.col("minute_no").alias("m"), F.col("_f").alias("f"))
+    w_dev = Window.partitionBy("device_id").orderBy("_day")
+    prev = F.lag("_last").over(w_dev)
+    days = (d.groupBy("device_id", "_day")
+            .agg(F.min_by(row, F.col("minute_no")).alias("_first"),
+                 F.max_by(row, F.col("minute_no")).alias("_last"),
+                 F.max("_s").alias("_last_s"))
+            .withColumn("_first_starts", F.col("_first.f") & ~F.coalesce(
+                prev["f"] & (prev["m"] == F.col("_first.m") - 1), F.lit(False)))
+            .withColumn("_day_start", F.coalesce(
+                F.col("_last_s"), F.when(F.col("_first_starts"), F.col("_first.m"))))
+            .select("device_id", "_day", "_first_starts", F.col("_first.m").alias("_first_m"),
+                    F.last("_day_start", ignorenulls=True)
+                    .over(w_dev.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    run = F.coalesce(F.col("_s_upto"), F.when(F.col("_first_starts"), F.col("_first_m")),
+                     F.col("_carry"))
+    return (d.where(F.col("_f"))
+              .join(days, ["device_id", "_day"])
+              .withColumn("_run", run)
               .groupBy("device_id", "_run")
               .agg(F.min("minute").alias("start_minute"), F.max("minute").alias("end_minute"),
                    F.count(F.lit(1)).alias("minutes"), *measures)

@@ -369,3 +369,39 @@ def test_rolling_frame_longer_than_a_day(spark):
     # The frame is minutes 1381..3380: the readings at 1439, 1999 and 3380.
     assert last["n"] == 3 and last["glucose_min"] == 110 and last["glucose_max"] == 130
     assert got[T0 + dt.timedelta(minutes=1999)]["n"] == 3
+
+
+def test_episodes_match_brute_force(spark):
+    """Low-glucose runs over made-up minute series: long runs across several
+    midnights, days that open inside a run, gaps exactly at midnight and
+    unflagged rows, against a plain loop over each device's minutes."""
+    import random
+    rng = random.Random(3)
+    rows, want = [], []
+    for dev in ("d1", "d2", "d3"):
+        minutes, m = [], rng.randint(0, 50)
+        while m < 5 * 1440:
+            minutes.append(m)
+            m += 1 if rng.random() < (0.9997 if dev == "d1" else 0.9) else rng.choice(
+                [2, 3, 600, 1441])
+        low = dev == "d1" or rng.random() < 0.5
+        run, prev = None, None
+        for m in minutes:
+            if rng.random() < (0.0002 if dev == "d1" else 0.05):
+                low = not low
+            rows.append({"device_id": dev, "minute": m, "glucose_mgdl": 60 if low else 120,
+                         "message_id": f"{dev}-{m}"})
+            if low and run is not None and prev == m - 1:
+                run[2], run[3] = m, run[3] + 1
+            else:
+                if run is not None:
+                    want.append(tuple(run))
+                run = [dev, m, m, 1] if low else None
+            prev = m
+        if run is not None:
+            want.append(tuple(run))
+    assert len(want) > 10 and any(b - a > 2 * 1440 for _, a, b, _ in want)
+    got = sorted((x["device_id"], x["start_minute"], x["end_minute"], x["minutes"])
+                 for x in tsr.low_glucose_episodes(readings(spark, rows)).collect())
+    assert got == sorted((d, T0 + dt.timedelta(minutes=a), T0 + dt.timedelta(minutes=b), n)
+                         for d, a, b, n in want)
