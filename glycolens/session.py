@@ -77,4 +77,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With its own schema, an empty result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
