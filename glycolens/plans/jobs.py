@@ -352,7 +352,7 @@ def ingest_payloads_job(spark, base):
     (payloads,) = _t(spark, base, "payloads")
     out = fresh_dir(spark, "ingest")
     pl.run_ingest(payloads, f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings").select(*pl.CURATED_COLUMNS)
+    return pl.read_curated(spark, f"{out}/readings").select(*pl.CURATED_COLUMNS)
 
 
 def waveform_summary_job(spark, base):

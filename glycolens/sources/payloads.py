@@ -122,6 +122,19 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
 CURATED_COLUMNS = (["message_id", "device_id", "ts", "publish_ts", "msg_offset"]
                    + VITALS + METABOLICS + WEARABLE + ["has_waveforms"])
 
+# The curated readings table as written, with its date partition column.
+CURATED = T.StructType(
+    [T.StructField("message_id", T.StringType()), T.StructField("device_id", T.StringType()),
+     T.StructField("ts", T.TimestampType()), T.StructField("publish_ts", T.TimestampType()),
+     T.StructField("msg_offset", T.LongType())]
+    + [T.StructField(n, _TYPES[n]) for n in VITALS + METABOLICS + WEARABLE]
+    + [T.StructField("has_waveforms", T.BooleanType()), T.StructField("event_date", T.DateType())])
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """Read a curated readings table (an empty one too) with its schema."""
+    return spark.read.schema(CURATED).parquet(path)
+
 
 def valid_readings(payloads: DataFrame) -> DataFrame:
     """Decoded valid messages (all copies), with their offset, publish time
@@ -240,6 +253,8 @@ def write_payloads(readings: DataFrame, path: str | None = None, fmt: str = "tex
 def read_payload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines payload folder back: message_id, event_date, body."""
     raw = spark.read.text(path).withColumnRenamed("value", "body")
+    if "event_date" not in raw.columns:  # an empty folder has no date partitions
+        raw = raw.withColumn("event_date", F.lit(None).cast("date"))
     return raw.select(
         F.get_json_object("body", "$.meta.message_id").alias("message_id"),
         F.col("event_date").cast("date").alias("event_date"), "body")

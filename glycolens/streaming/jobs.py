@@ -73,7 +73,7 @@ def stream_ingest_payloads_job(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "stream-ingest")
     start_ingest(load_stream(spark, base, "payloads"), f"{out}/readings",
                  f"{out}/quarantine", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/readings").select(
+    return pl.read_curated(spark, f"{out}/readings").select(
         "message_id", "device_id", "ts", "publish_ts", "msg_offset", "glucose_mgdl",
         "heart_rate_bpm")
 
@@ -139,24 +139,24 @@ def vitals_windows(reading_stream: DataFrame, size: str, slide: str | None = Non
 
 
 def _to_parquet(df: DataFrame, spark: SparkSession, name: str, available_now: bool = True,
-                mode: str = "append") -> str:
+                mode: str = "append") -> DataFrame:
+    """Run the stream into a fresh Parquet sink and read the sink back with
+    the stream's schema (an empty sink too)."""
     out = fresh_dir(spark, name)
     writer = (df.writeStream.format("parquet").option("path", f"{out}/data")
               .option("checkpointLocation", f"{out}/checkpoint").outputMode(mode))
     _run(writer, available_now)
-    return f"{out}/data"
+    return spark.read.schema(df.schema).parquet(f"{out}/data")
 
 
 def stream_vitals_job(spark: SparkSession, base: str) -> DataFrame:
-    path = _to_parquet(vitals_windows(load_stream(spark, base, "readings"), "5 minutes"),
+    return _to_parquet(vitals_windows(load_stream(spark, base, "readings"), "5 minutes"),
                        spark, "stream-vitals")
-    return spark.read.parquet(path)
 
 
 def stream_vitals_sliding_job(spark: SparkSession, base: str) -> DataFrame:
     df = vitals_windows(load_stream(spark, base, "readings"), "15 minutes", "5 minutes")
-    path = _to_parquet(df.drop("glucose_min", "glucose_max"), spark, "stream-vitals-sliding")
-    return spark.read.parquet(path)
+    return _to_parquet(df.drop("glucose_min", "glucose_max"), spark, "stream-vitals-sliding")
 
 
 def coherence_alerts(reading_stream: DataFrame) -> DataFrame:
@@ -169,9 +169,8 @@ def coherence_alerts(reading_stream: DataFrame) -> DataFrame:
 
 
 def stream_coherence_alerts_job(spark: SparkSession, base: str) -> DataFrame:
-    path = _to_parquet(coherence_alerts(load_stream(spark, base, "readings")), spark,
+    return _to_parquet(coherence_alerts(load_stream(spark, base, "readings")), spark,
                        "stream-coherence")
-    return spark.read.parquet(path)
 
 
 def throughput(reading_stream: DataFrame) -> DataFrame:
@@ -247,9 +246,8 @@ def low_glucose_alerts(reading_stream: DataFrame) -> DataFrame:
 
 
 def stream_episodes_job(spark: SparkSession, base: str) -> DataFrame:
-    path = _to_parquet(low_glucose_alerts(load_stream(spark, base, "readings")), spark,
+    return _to_parquet(low_glucose_alerts(load_stream(spark, base, "readings")), spark,
                        "stream-episodes")
-    return spark.read.parquet(path)
 
 
 # --- State snapshots ---------------------------------------------------------------------
