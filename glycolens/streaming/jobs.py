@@ -66,7 +66,13 @@ def start_ingest(payload_stream: DataFrame, curated_path: str, quarantine_path:
                   .writeStream.format("parquet").option("path", quarantine_path)
                   .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
                   .outputMode("append"))
-    return _run(curated, available_now), _run(quarantine, available_now)
+    # Both queries start before either is awaited, so they run side by side.
+    queries = (_trigger(curated, available_now).start(),
+               _trigger(quarantine, available_now).start())
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def stream_ingest_payloads_job(spark: SparkSession, base: str) -> DataFrame:
