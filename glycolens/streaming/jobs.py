@@ -84,23 +84,27 @@ def stream_ingest_payloads_job(spark: SparkSession, base: str) -> DataFrame:
         "heart_rate_bpm")
 
 
+def scores(payload_stream: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Decoded, deduplicated messages joined to the static profiles and
+    scored."""
+    return (score_deduplicated(deduplicated_valid(payload_stream), profiles)
+            .select("msg_offset", "message_id", "known_device", "sev", "hr_residual",
+                    "qt_residual", "eda_residual", "failed_rules"))
+
+
 def start_scores(payload_stream: DataFrame, profiles: DataFrame, path: str, checkpoint: str,
                  available_now: bool = False):
     """Decode, deduplicate, join to the static profiles and score each
     message; publish the scored rows every trigger."""
-    scored = score_deduplicated(deduplicated_valid(payload_stream), profiles)
-    writer = (scored.select("msg_offset", "message_id", "known_device", "sev", "hr_residual",
-                            "qt_residual", "eda_residual", "failed_rules")
+    writer = (scores(payload_stream, profiles)
               .writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
 
 
 def stream_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    out = fresh_dir(spark, "stream-scores")
-    start_scores(load_stream(spark, base, "payloads"), load(spark, base, "profiles"),
-                 f"{out}/scores", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/scores").select(
+    return _to_parquet(scores(load_stream(spark, base, "payloads"), load(spark, base, "profiles")),
+                       spark, "stream-scores").select(
         "msg_offset", "message_id", "known_device", "sev", "hr_residual", "failed_rules")
 
 
@@ -309,9 +313,9 @@ def stream_latest_state_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the feature stream over what is available now and return its sink."""
-    from glycolens.streaming.features import start_features
-    out = fresh_dir(spark, "stream-features")
-    start_features(load_stream(spark, base, "readings"), load_stream(spark, base, "meals"),
-                   load_stream(spark, base, "doses"), load(spark, base, "profiles"),
-                   f"{out}/features", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/features")
+    from glycolens.streaming.features import stream_features
+    return _to_parquet(stream_features(load_stream(spark, base, "readings"),
+                                       load_stream(spark, base, "meals"),
+                                       load_stream(spark, base, "doses"),
+                                       load(spark, base, "profiles")),
+                       spark, "stream-features")
