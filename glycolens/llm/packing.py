@@ -16,11 +16,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
 
 from glycolens.llm.arrow import byte_slices
 from glycolens.session import materialize
@@ -29,7 +27,6 @@ from glycolens.session import materialize
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 2
-RANK_SPAN = 1 << 48
 _encoders: dict[str, object] = {}
 
 
@@ -150,24 +147,21 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, with_
     pieces = materialize(token_pieces(docs, ranks_path, capacity, with_ids, id_col, text_col),
                          "token-pieces")
     counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
-    runs = sorted(plan_sequences({r["length"]: r["n"] for r in
-                                  counts.groupBy("length").agg(F.sum("n").alias("n")).collect()},
-                                 capacity))
-    run = np.array(runs or [(0, 0, 0, 0)], dtype=np.int64)
-    keys = run[:, 0] * RANK_SPAN + run[:, 1]
-
-    @pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(keys, length.to_numpy() * RANK_SPAN + rank.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": run[at, 2] + rank.to_numpy() - run[at, 1],
-                             "offset": run[at, 3]})
-
+    totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()
+    runs = defaultdict(list)
+    for length, *run in plan_sequences({row["length"]: row["n"] for row in totals}, capacity):
+        runs[length].append(tuple(run))
+    plan = docs.sparkSession.createDataFrame(
+        sorted(runs.items()), "length long, runs array<struct<first: long, sequence: long, offset: long>>")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return (pieces.join(base, ["part", "length"])
-            .withColumn("_at", place("length", F.col("base") + F.col("nth")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "_at.sequence_id", "_at.offset",
-                    *(["ids"] if with_ids else [])))
+    rank = F.col("base") + F.col("nth")
+    run = F.element_at(F.filter("runs", lambda r: r["first"] <= rank), -1)
+    return (pieces.join(base, ["part", "length"]).join(F.broadcast(plan), "length")
+            .withColumn("rank", rank).withColumn("run", run)
+            .select("doc_id", "piece", "start", "length", "ids_crc32",
+                    (F.col("run.sequence") + F.col("rank") - F.col("run.first")).alias("sequence_id"),
+                    "run.offset", *(["ids"] if with_ids else [])))
 
 
 def pack_documents_job(spark: SparkSession, base: str) -> DataFrame:
