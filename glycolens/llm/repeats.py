@@ -5,8 +5,10 @@ strings around one anchor. The anchor of a string is its 20-byte piece with the
 smallest hash, so equal strings have equal anchors and every string belongs to
 exactly one snippet. Snippets with the same anchor meet in one bucket. There, equal
 snippets are one string with several places, and the different ones are sorted by a
-suffix array, in which equal strings are neighbours. All places of a string but the
-earliest are then cut from their documents.
+suffix array, in which equal strings are neighbours. As equal strings lie alike
+around their anchor, the array is built over blocks of four bytes counted from there;
+the few bytes left over at a string's ends are compared afterwards. All places of a
+string but the earliest are then cut from their documents.
 """
 
 from __future__ import annotations
@@ -26,15 +28,17 @@ from glycolens.llm.suffixes import suffix_array
 from glycolens.session import materialize
 
 ANCHOR = 20
+BLOCK = 4
 SORTED_BYTES = 128 << 10
 MOST_SNIPPETS = 2000
 _codes = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first start and number of starts of every snippet of a text."""
+def anchors(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Of every snippet of a text: anchor hash, first start, number of starts, and the
+    bytes between the first start and the first block."""
     if len(raw) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     grams, width = _codes[np.frombuffer(raw, np.uint8)], 1
     with np.errstate(over="ignore"):
         done, done_width = None, 0
@@ -60,7 +64,8 @@ def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         least = np.minimum(least[:len(least) - (window - span)], least[window - span:])
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return grams[at[first]].view(np.int64), first, np.diff(np.append(first, len(at)))
+    return (grams[at[first]].view(np.int64), first, np.diff(np.append(first, len(at))),
+            (at[first] - first) % BLOCK)
 
 
 def snippets(docs: DataFrame, length: int) -> DataFrame:
@@ -76,15 +81,15 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
             found = []
             for row in pc.sort_indices(part.column("doc_id")).to_pylist():
                 raw = part.column("text")[row].as_py().encode()
-                key, start, many = anchors(raw, length)
+                key, start, many, shift = anchors(raw, length)
                 if len(key):
                     ends, view = (start + many + length - 1).tolist(), memoryview(raw)
                     own = np.fromiter((digest(view[a:b]) for a, b in zip(start.tolist(), ends)),
                                       np.uint64, len(key))
-                    found.append((key, own.view(np.int64), np.full(len(key), row), start, many))
+                    found.append((key, own.view(np.int64), np.full(len(key), row), start, many, shift))
             if not found:
                 continue
-            key, own, row, start, many = (np.concatenate(x) for x in zip(*found))
+            key, own, row, start, many, shift = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((np.arange(len(key)), own, key))
             again = np.zeros(len(key), dtype=bool)
             again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (own[order[1:]] == own[order[:-1]])
@@ -95,36 +100,50 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
             key = np.where(again, own ^ (row * 1_000_003 + start), key)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), pa.array(own), ids, pa.array(start.astype(np.int32)),
-                 pa.array(many.astype(np.int32)), pa.array(again)],
-                ["key", "own", "doc_id", "start", "many", "repeated"])
+                 pa.array(many.astype(np.int32)), pa.array(shift.astype(np.int32)), pa.array(again)],
+                ["key", "own", "doc_id", "start", "many", "shift", "repeated"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"key long, own long, doc_id {id_type}, start int, many int, repeated boolean")
+    return docs.mapInArrow(find, f"key long, own long, doc_id {id_type}, start int, many int, shift int, "
+                                "repeated boolean")
 
 
-def repeated_starts(texts: list[bytes], places: np.ndarray, many: np.ndarray, length: int) -> np.ndarray:
+def repeated_starts(texts: list[bytes], places: np.ndarray, many: np.ndarray, shift: np.ndarray,
+                    length: int) -> np.ndarray:
     """For all starts of all snippets in turn, whether the string there has an earlier place.
 
     ``places`` orders the snippets' first starts; the next start's place is one more.
     """
-    joined = b"".join(texts)
-    offsets = np.cumsum([0, *map(len, texts[:-1])])
-    total = int(many.sum())
-    inside = np.arange(total) - np.repeat(np.cumsum(many) - many, many)
-    starts, place = np.repeat(offsets, many) + inside, np.repeat(places, many) + inside
-    index = np.full(len(joined), -1, dtype=np.int64)
-    index[starts] = np.arange(total)
-    ranked = index[suffix_array(joined)]
-    ranked = ranked[ranked >= 0]
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), length)
-    new = np.ones(total, dtype=bool)
-    for at in range(1, total, 1 << 15):
-        now = starts[ranked[at - 1:at + (1 << 15)]]
-        new[at:at + len(now) - 1] = (strings[now[1:]] != strings[now[:-1]]).any(1)
-    run = np.cumsum(new) - 1
-    earliest = np.minimum.reduceat(place[ranked], np.flatnonzero(new))
-    out = np.zeros(total, dtype=bool)
-    out[ranked] = place[ranked] > earliest[run]
+    inner = length // BLOCK - 1  # whole blocks in every string, wherever it starts
+    whole = [(len(text) - skip) // BLOCK for text, skip in zip(texts, shift.tolist())]
+    blocks = np.frombuffer(b"".join(text[skip:skip + n * BLOCK] for text, skip, n in
+                                    zip(texts, shift.tolist(), whole)), "<u4")
+    each = lambda values: np.repeat(values, many)
+    inside = np.arange(many.sum()) - each(np.cumsum(many) - many)
+    before = (each(shift) - inside) % BLOCK  # bytes of the string before its first whole block
+    at = each(np.cumsum([0, *whole[:-1]])) + (inside + before - each(shift)) // BLOCK
+
+    used = np.zeros(len(blocks), dtype=bool)
+    used[at] = True
+    ranked = suffix_array(blocks)
+    ranked = ranked[used[ranked]]
+    strings = np.lib.stride_tricks.sliding_window_view(blocks, inner)
+    new = np.ones(len(ranked), dtype=bool)
+    new[1:] = (strings[ranked[1:]] != strings[ranked[:-1]]).any(1)
+    same = np.zeros(len(blocks), dtype=np.int64)
+    same[ranked] = np.cumsum(new)
+
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    start = each(np.cumsum([0, *map(len, texts[:-1])])) + inside
+    ends = np.zeros(len(start), dtype=np.int64)
+    for i in range(length - inner * BLOCK):  # the bytes before and after the whole blocks
+        ends = ends << 8 | data[start + i + np.where(i < before, 0, inner * BLOCK)]
+    place, string = each(places) + inside, same[at] * BLOCK + before
+    order = np.lexsort((place, ends, string))
+    again = (string[order[1:]] == string[order[:-1]]) & (ends[order[1:]] == ends[order[:-1]])
+    first = place[order][np.maximum.accumulate(np.where(np.append(True, ~again), np.arange(len(order)), 0))]
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = place[order] > first
     return out
 
 
@@ -136,10 +155,10 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sort_buckets(length: int):
     """Arrow function over snippets in order of bucket and place: repeated spans."""
-    def spans(ids: list, start: np.ndarray, many: np.ndarray, texts: list[bytes]):
+    def spans(ids: list, start: np.ndarray, many: np.ndarray, shift: np.ndarray, texts: list[bytes]):
         place = {i: n for n, i in enumerate(sorted(set(ids)))}
         places = np.fromiter((place[i] for i in ids), np.int64, len(ids)) * (1 << 32) + start
-        flags, at = repeated_starts(texts, places, many, length), 0
+        flags, at = repeated_starts(texts, places, many, shift, length), 0
         for i, first, n in zip(ids, start.tolist(), many.tolist()):
             for a, b in zip(*runs(flags[at:at + n])):
                 yield i, first + int(a), first + int(b) + length - 1
@@ -151,8 +170,8 @@ def _sort_buckets(length: int):
         for batch in batches:
             out = []
             for row in zip(*(batch.column(n).to_pylist() for n in
-                             ("key", "doc_id", "start", "many", "text", "single"))):
-                key, doc_id, start, many, text, single = row
+                             ("key", "doc_id", "start", "many", "shift", "text", "single"))):
+                key, doc_id, start, many, shift, text, single = row
                 if single:  # buckets of one string, of any size: all but the first place repeat it
                     if alone == (key, text):
                         out.append((doc_id, start, start + length))
@@ -162,7 +181,7 @@ def _sort_buckets(length: int):
                 if key != last and size >= SORTED_BYTES:
                     out += spans(*_columns(held))
                     held, size = [], 0
-                held.append((doc_id, start, many, text))
+                held.append((doc_id, start, many, shift, text))
                 size, last = size + len(text), key
             if out:
                 yield _spans_batch(out, batch.schema.field("doc_id").type)
@@ -173,8 +192,8 @@ def _sort_buckets(length: int):
 
 
 def _columns(rows: list[tuple]):
-    ids, start, many, texts = zip(*rows)
-    return list(ids), np.array(start, np.int64), np.array(many, np.int64), list(texts)
+    ids, start, many, shift, texts = zip(*rows)
+    return list(ids), *(np.array(x, np.int64) for x in (start, many, shift)), list(texts)
 
 
 def _spans_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
@@ -193,17 +212,18 @@ def _cut_snippets(length: int):
                 for ask in asked:
                     key, start, many = ask["key"], ask["start"], ask["many"]
                     if ask["variants"] <= MOST_SNIPPETS:
-                        out.append((key, doc_id, start, many, raw[start:start + many + length - 1], False))
+                        out.append((key, doc_id, start, many, ask["shift"],
+                                    raw[start:start + many + length - 1], False))
                         continue
                     for at in range(start, start + many):  # too many for a bucket: one per string
                         own = raw[at:at + length]
-                        out.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), doc_id, at, 1, own, True))
+                        out.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), doc_id, at, 1, 0, own, True))
             if out:
-                key, ids, start, many, text, single = zip(*out)
+                key, ids, start, many, shift, text, single = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key, pa.int64()), pa.array(ids, part.schema.field("doc_id").type),
-                     pa.array(start, pa.int32()), pa.array(many, pa.int32()), pa.array(text, pa.binary()),
-                     pa.array(single)], ["key", "doc_id", "start", "many", "text", "single"])
+                     *(pa.array(x, pa.int32()) for x in (start, many, shift)), pa.array(text, pa.binary()),
+                     pa.array(single)], ["key", "doc_id", "start", "many", "shift", "text", "single"])
 
     return apply
 
@@ -261,14 +281,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         .withColumn("variants", F.sum(F.col("new").cast("int")).over(by_key))
         .withColumn("repeated", F.col("repeated") | (earlier < F.struct("doc_id", "start")))
         .where("repeated or variants > 1")
-        .select("key", "doc_id", "start", "many", "repeated", "new", "variants"), "shared-snippets")
+        .select("key", "doc_id", "start", "many", "shift", "repeated", "new", "variants"), "shared-snippets")
 
     by_id = source.repartition("doc_id")
     asked = (shared.where("not repeated and new and variants > 1").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("key", "start", "many", "variants")).alias("asked")))
+             .agg(F.collect_list(F.struct("key", "start", "many", "shift", "variants")).alias("asked")))
     id_type = source.schema["doc_id"].dataType.simpleString()
     sorted_spans = (by_id.join(asked, "doc_id").mapInArrow(
-        _cut_snippets(length), f"key long, doc_id {id_type}, start int, many int, text binary, single boolean")
+        _cut_snippets(length), f"key long, doc_id {id_type}, start int, many int, shift int, "
+                               "text binary, single boolean")
         .repartition("key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(_sort_buckets(length), f"doc_id {id_type}, start int, end int"))
     known = shared.where("repeated").select("doc_id", "start", (F.col("start") + F.col("many") + (length - 1)).alias("end"))

@@ -13,16 +13,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(text: bytes) -> np.ndarray:
-    """Starts of all suffixes of ``text`` in ascending order."""
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of a string of whole numbers, in ascending order."""
     n = len(text) + 1
     if n == 1:
         return np.zeros(0, dtype=np.int64)
-    # An end mark below all bytes; groups are spans of `order`, named by their start.
-    codes = np.append(np.frombuffer(text, np.uint8).astype(np.int16) + 1, 0)
+    # An end mark below all symbols; groups are spans of `order`, named by their start.
+    codes = np.append(np.unique(text, return_inverse=True)[1] + 1, 0)
     first = np.argsort(codes, kind="stable")
     order = first.tolist()
-    counts = np.bincount(codes, minlength=257)
+    counts = np.bincount(codes)
     group = (np.cumsum(counts) - counts)[codes].tolist()
     place = np.argsort(first).tolist()
     size = [0] * (n + 1)
