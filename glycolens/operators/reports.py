@@ -267,7 +267,7 @@ def glucose_percentiles_approx(readings: DataFrame, accuracy: int = 1000) -> Dat
                     F.col("_p")[2].alias("p90")))
 
 
-def distinct_devices_approx(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_devices_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: approximate distinct devices (HyperLogLog++, relative
     standard deviation ``rsd``) and the exact row count, copies included."""
     return (readings.select("device_id", "ts")

@@ -23,7 +23,7 @@ def time_feature_columns(ts: str = "ts") -> dict:
     drive, dawn effect and meal window."""
     h = clock.hour_fraction(ts)
     weekend = clock.is_weekend(ts)
-    a = h + F.when(weekend, F.lit(WEEKEND_SHIFT_HOURS)).otherwise(F.lit(0.0))
+    a = (h + F.when(weekend, F.lit(WEEKEND_SHIFT_HOURS)).otherwise(F.lit(0.0))) % F.lit(24.0)
     return {
         "h": h,
         "is_weekend": weekend,
@@ -281,7 +281,7 @@ c as (select r.*, r.activity_intensity as i,
              floor((epoch_us(ts) % 86400000000) / 60000000) / 60.0 as hm,
              (floor(epoch_us(ts) / 86400000000)::bigint + 3) % 7 >= 5 as is_weekend
       from r),
-c2 as (select *, h + case when is_weekend then 2 else 0 end as a from c)"""
+c2 as (select *, (h + case when is_weekend then 2 else 0 end) % 24 as a from c)"""
 
 _PROFILED = """
 x as (select c2.*, p.age, p.resting_hr_baseline as rest, p.patient_id is not null as known_device,

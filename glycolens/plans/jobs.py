@@ -372,7 +372,7 @@ def write_payloads_job(spark, base):
 
 def route_payloads_job(spark, base):
     readings, routes = _t(spark, base, "readings", "routes")
-    return pl.route_payloads(readings, routes)
+    return pl.write_routes(readings, routes, fresh_dir(spark, "routes"))
 
 
 def latest_state_job(spark, base):
@@ -392,4 +392,4 @@ def dedupe_readings_job(spark, base):
 
 def upsert_readings_job(spark, base):
     (readings,) = _t(spark, base, "readings")
-    return curated.upsert_readings(readings)
+    return curated.merge_in_arrival_order(readings, fresh_dir(spark, "readings"))

@@ -3,13 +3,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glycolens.functions import clock
 from glycolens.operators.series import first_copies
-from glycolens.sources.tables import READINGS
+from glycolens.session import materialize
+from glycolens.sources.tables import READINGS, path_exists
+
+# The curated readings table as written, with its date partition column.
+CURATED_READINGS = T.StructType(READINGS.fields + [T.StructField("event_date", T.DateType())])
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -32,35 +38,44 @@ def upsert_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of readings into the curated table at ``table_path``.
+def merge_dates(batch: DataFrame, table_path: str, schema: T.StructType,
+                reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into a table partitioned by ``event_date``.
 
-    The table is partitioned by the UTC date of ts; only the dates the batch
-    touches are read, merged and rewritten (dynamic partition overwrite).
-    Merging the same batch again leaves the table unchanged. The merged dates
-    are staged in a fresh folder first, because a Spark job cannot overwrite
-    the files it is reading.
+    Only the dates the batch touches (their list is bounded by the calendar) are
+    read, united with the batch, passed through ``reduce`` and rewritten. They are
+    staged in a fresh folder first, because a Spark job cannot overwrite the files
+    it is reading.
     """
-    import uuid
-    batch = batch.select(*READINGS.fieldNames()).withColumn("event_date", clock.utc_date("ts"))
+    spark = batch.sparkSession
     dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    merged = batch
-    schema = T.StructType(READINGS.fields + [T.StructField("event_date", T.DateType())])
-    try:
-        current = (spark.read.schema(schema).parquet(table_path)
-                   .where(F.col("event_date").isin(dates)))
-        merged = current.unionByName(batch)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    staged = f"{table_path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    latest_per_key(merged).write.mode("overwrite").partitionBy("event_date").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(schema).parquet(table_path)
+        batch = stored.where(F.col("event_date").isin(dates)).unionByName(batch)
+    merged = materialize(reduce(batch).hint("rebalance", "event_date"), "merged-dates")
+    (merged.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
 
 
+def merge_batch(batch: DataFrame, table_path: str) -> None:
+    """Merge one batch of readings into the curated table at ``table_path``.
+    Merging the same batch again leaves the table unchanged."""
+    batch = batch.select(*READINGS.fieldNames()).withColumn("event_date", clock.utc_date("ts"))
+    merge_dates(batch, table_path, CURATED_READINGS, latest_per_key)
+
+
+def merge_in_arrival_order(readings: DataFrame, table_path: str, days: int = 14) -> DataFrame:
+    """Merge readings into the curated table, one batch per ``days`` days of arrival,
+    and return the table."""
+    period = F.floor(clock.epoch_day("arrival_ts") / days)
+    for (number,) in readings.select(period.alias("p")).distinct().orderBy("p").collect():
+        merge_batch(readings.where(period.eqNullSafe(F.lit(number))), table_path)
+    if not path_exists(readings.sparkSession, table_path):
+        return readings
+    return (readings.sparkSession.read.schema(CURATED_READINGS).parquet(table_path)
+            .select(*READINGS.fieldNames()))
+
+
 DEDUPE_READINGS_SQL = """
 select * from readings qualify row_number() over (partition by message_id order by arrival_ts) = 1
 """

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glycolens.functions import clock
-from glycolens.sources.tables import READING_MEASURES
+from glycolens.sources.curated import merge_dates
+from glycolens.sources.tables import READING_MEASURES, path_exists
 
 VITALS = ["heart_rate_bpm", "hrv_sdnn", "qt_interval_ms", "spo2_pct", "resp_rate_rpm"]
 METABOLICS = ["glucose_mgdl", "trend_arrow"]
@@ -54,7 +55,9 @@ def json_int(path: str) -> Column:
 
 
 def json_number_array(path: str) -> Column:
-    return F.try_variant_get(F.col(BODY), path, "array<double>")
+    """An array of numbers (nulls allowed); null when it holds anything else."""
+    numbers = _json_type(path).rlike(r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL|VOID)[^A-Z]*>$")
+    return F.when(numbers, F.try_variant_get(F.col(BODY), path, "array<double>"))
 
 
 def json_is_object(path: str) -> Column:
@@ -73,11 +76,19 @@ def json_field(group: str, name: str) -> Column:
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add the parsed body and ``is_object`` (the body is one JSON object:
-    not null, empty, truncated, an array or a bare value)."""
-    body = F.col("body")
-    parsed = F.try_parse_json(body)
-    is_object = body.isNotNull() & F.ltrim(body).startswith("{") & parsed.isNotNull()
-    return payloads.withColumn(BODY, parsed).withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    not null, empty, truncated, an array, a bare value or followed by more).
+
+    The parser stops after the first value, so the body is parsed as the only
+    element of an array: anything after the object then breaks the array or
+    adds an element. Of repeated field names the last one counts."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    closed = F.rtrim(F.col("body"), F.lit(" \t\r\n")).endswith("}")
+    single = F.when(closed, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    rest = F.variant_get(F.col("_single"), "$[1]", "variant")
+    is_object = F.schema_of_variant(F.col(BODY)).startswith("OBJECT") & rest.isNull()
+    return (payloads.withColumn("_single", single)
+            .withColumn(BODY, F.variant_get(F.col("_single"), "$[0]", "variant"))
+            .withColumn("is_object", F.coalesce(is_object, F.lit(False))).drop("_single"))
 
 
 def _flat_columns() -> list:
@@ -147,15 +158,24 @@ def valid_readings(payloads: DataFrame) -> DataFrame:
 def ingest_payloads(payloads: DataFrame) -> DataFrame:
     """Curated readings from raw messages: valid messages only, one row per
     message_id (earliest publish_ts, then smallest msg_offset)."""
+    return first_copy_of_message(valid_readings(payloads)).select(*CURATED_COLUMNS)
+
+
+def first_copy_of_message(readings: DataFrame) -> DataFrame:
+    """One row per message_id: earliest publish_ts, then smallest msg_offset."""
     w = Window.partitionBy("message_id").orderBy("publish_ts", "msg_offset")
-    return (valid_readings(payloads).withColumn("_n", F.row_number().over(w))
-            .where(F.col("_n") == 1).select(*CURATED_COLUMNS))
+    return readings.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) -> None:
-    """Write the curated readings (partitioned by UTC date of ts) and the
-    quarantine table. Dates present in this run are replaced, so a rerun over
-    the same input adds no rows.
+    """Merge messages into the curated readings (partitioned by UTC date of ts)
+    and the quarantine table.
+
+    Rows stored earlier stay: a date that this run touches is merged with its
+    stored rows by message_id (the earliest copy wins), and invalid messages are
+    added unless their offset is already there. So slices can come one after the
+    other, and a rerun, also after a stop between the two writes, loses and repeats
+    nothing.
 
     Each body is parsed once: the decoded columns, with the raw body kept only
     for invalid messages, are persisted (memory, spilling to disk) for the two
@@ -167,15 +187,15 @@ def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) ->
                         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        w = Window.partitionBy("message_id").orderBy("publish_ts", "msg_offset")
         curated = (prepared.where(F.col("reason").isNull())
-                   .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
                    .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
-        (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(curated_path))
-        (prepared.where(F.col("reason").isNotNull())
-         .select("msg_offset", "publish_ts", "reason", "body")
-         .write.mode("overwrite").parquet(quarantine_path))
+        merge_dates(curated, curated_path, CURATED, first_copy_of_message)
+        invalid = (prepared.where(F.col("reason").isNotNull())
+                   .select("msg_offset", "publish_ts", "reason", "body"))
+        if path_exists(payloads.sparkSession, quarantine_path):
+            stored = payloads.sparkSession.read.schema(invalid.schema).parquet(quarantine_path)
+            invalid = invalid.join(stored.select("msg_offset"), "msg_offset", "left_anti")
+        invalid.write.mode("append").parquet(quarantine_path)
     finally:
         prepared.unpersist()
 
@@ -237,8 +257,11 @@ def write_payloads(readings: DataFrame, path: str | None = None, fmt: str = "tex
     lines = (first_arrivals(readings)
              .select(clock.utc_date("ts").alias("event_date"),
                      F.col("message_id"), encode_body().alias("body")))
+    if path is not None:  # few files per date, whatever the number of shuffle partitions
+        lines = lines.hint("rebalance", "event_date")
     if path is None:
-        lines.select("body").show(truncate=False)
+        for line in lines.select("body").toLocalIterator():
+            print(line["body"])
         return None
     spark = readings.sparkSession
     if fmt == "text":
@@ -288,9 +311,10 @@ def route_payloads(readings: DataFrame, routes: DataFrame) -> DataFrame:
     return matched.select("route_name", "message_id", payload.alias("payload"))
 
 
-def write_routes(readings: DataFrame, routes: DataFrame, path: str) -> None:
-    """Write each route's payloads as JSON lines to its own folder
-    ``route_name=<name>`` below ``path``."""
-    (route_payloads(readings, routes).select("route_name", "payload")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("route_name").text(path))
+def write_routes(readings: DataFrame, routes: DataFrame, path: str) -> DataFrame:
+    """Write each route's messages to its own folder ``route_name=<name>`` below
+    ``path`` and return all of them read back."""
+    routed = route_payloads(readings, routes)
+    (routed.hint("rebalance", "route_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("route_name").parquet(path))
+    return readings.sparkSession.read.schema(routed.schema).parquet(path).select(*routed.columns)

@@ -34,19 +34,38 @@ def latest_state(states: DataFrame) -> DataFrame:
             .select("device_id", *[F.col(f"_s.{c}").alias(c) for c in others]))
 
 
-def write_snapshot(states: DataFrame, path: str) -> DataFrame:
-    """Overwrite the snapshot table at ``path`` with the latest state per
-    device and return it as read back.
-
-    Spark writes the new files to a staging folder and commits them only when
-    every task has finished, so readers never see a half-written snapshot."""
-    latest_state(states).write.mode("overwrite").parquet(path)
-    return states.sparkSession.read.schema(STATES).parquet(path)
-
-
-def restore_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot table back: one carried state per device."""
-    return spark.read.schema(STATES).parquet(path)
+def version_path(table: str, number: int) -> str:
+    """Folder of one version of a snapshot table."""
+    return f"{table.rstrip('/')}/v{number:012d}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Number of the newest complete version of a snapshot table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(table)):
+        return None
+    done = [entry.getPath().getName() for entry in files.listStatus(path(table))
+            if entry.isDirectory() and files.exists(path(entry.getPath(), "_SUCCESS"))]
+    return int(max(done)[1:]) if done else None
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version: one carried state per device."""
+    number = latest_version(spark, table)
+    return None if number is None else spark.read.schema(STATES).parquet(version_path(table, number))
+
+
+def write_snapshot(states: DataFrame, table: str) -> DataFrame:
+    """Replace the snapshot table by the latest state per device and return it.
+
+    Every snapshot is a new version folder, which counts only once Spark has
+    marked it complete. If a write fails, readers keep the version before."""
+    spark = states.sparkSession
+    number = latest_version(spark, table)
+    (latest_state(states).write.mode("overwrite")
+     .parquet(version_path(table, 0 if number is None else number + 1)))
+    return read_snapshot(spark, table)
 
 
 def upgrade_states(states: DataFrame) -> DataFrame:

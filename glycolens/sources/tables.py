@@ -104,6 +104,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there)
+
+
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

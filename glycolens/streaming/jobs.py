@@ -23,7 +23,7 @@ from glycolens.functions import physiology as ph
 from glycolens.operators.scoring import COHERENCE_INPUTS, flag_incoherent, score_deduplicated
 from glycolens.session import fresh_dir
 from glycolens.sources import payloads as pl
-from glycolens.sources.states import latest_state
+from glycolens.sources.states import latest_state, read_snapshot, version_path
 from glycolens.sources.tables import STATES, load, load_stream
 
 WATERMARK = "15 minutes"
@@ -262,23 +262,6 @@ def stream_episodes_job(spark: SparkSession, base: str) -> DataFrame:
 
 # --- State snapshots ---------------------------------------------------------------------
 
-def _latest_version(spark: SparkSession, target: str) -> str | None:
-    """Newest complete snapshot version folder below ``target``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    done = [s.getPath().getName() for s in fs.listStatus(jvm_path)
-            if s.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                s.getPath(), "_SUCCESS"))]
-    return f"{target.rstrip('/')}/{max(done)}" if done else None
-
-
-def read_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
-    version = _latest_version(spark, target)
-    return spark.read.schema(STATES).parquet(version) if version else None
-
-
 def upsert_states(target: str):
     """foreachBatch function merging a micro-batch of state rows into the
     snapshot table by device_id: the newest row per device wins, so an older
@@ -291,7 +274,7 @@ def upsert_states(target: str):
         rows = batch.select(*STATES.fieldNames())
         if current is not None:
             rows = current.unionByName(rows)
-        latest_state(rows).write.mode("overwrite").parquet(f"{target.rstrip('/')}/v{epoch_id:012d}")
+        latest_state(rows).write.mode("overwrite").parquet(version_path(target, epoch_id))
     return merge
 
 
