@@ -61,8 +61,9 @@ def fit_weights(landmarks: np.ndarray, kernel: np.ndarray, classes: np.ndarray,
 
 def _fit(docs: DataFrame, learn: Column, landmarks: int, sample: int, ridge: float):
     """Learned languages in order, and the weights."""
-    ids = sample_by_class(docs.where(learn & F.col("text").rlike(r"\p{L}")), "lang", sample)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    ids = sample_by_class(docs.where(learn), "lang", sample)
+    chosen = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+              .where(F.col("text").rlike(r"\p{L}")))
 
     def sets(batches):
         for part in byte_slices(batches, "text"):
