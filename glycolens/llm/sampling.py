@@ -30,10 +30,12 @@ def sample_ids(rows: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
 
 
 def sample_by_class(rows: DataFrame, class_col: str, most: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``most`` ids of every class, chosen in the same way, with their rank in the class."""
+    """At most ``most`` ids of every class, chosen in the same way, with their rank in the class.
+
+    The counts, one row per class, are broadcast, so no class is gathered in one task."""
     order = Window.partitionBy("class").orderBy(_hash(), "doc_id")
     ids = rows.select(F.col(id_col).alias("doc_id"), F.col(class_col).alias("class")).dropna()
     counts = ids.groupBy("class").agg((F.lit(float(SPARE * most)) / F.count("*")).alias("share"))
-    return (ids.join(counts, "class").where(_hash() < F.col("share")).drop("share")
+    return (ids.join(F.broadcast(counts), "class").where(_hash() < F.col("share")).drop("share")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .dropDuplicates(["doc_id"]))
