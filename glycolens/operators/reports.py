@@ -212,6 +212,33 @@ from ms group by 1, 2
 """
 
 
+def ambulatory_glucose_profile(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Each patient's typical day: exact glucose percentiles per local hour of time zone
+    ``tz`` (an IANA name) over the whole record, from valid minute-series readings.
+
+    The percentile aggregate keeps counts per glucose value, at most 561 per group."""
+    local = F.from_utc_timestamp("minute", tz)
+    hour = F.floor(clock.hour_fraction(local)).cast("int")
+    shares = [0.05, 0.25, 0.5, 0.75, 0.95]
+    return (minute_series(readings, ["glucose_mgdl"]).where("glucose_mgdl between 40 and 600")
+            .groupBy("device_id", hour.alias("hour"))
+            .agg(F.size(F.collect_set(clock.epoch_day(local))).cast("long").alias("days"),
+                 F.count(F.lit(1)).alias("readings"),
+                 F.percentile("glucose_mgdl", F.array(*map(F.lit, shares))).alias("p"))
+            .select("device_id", "hour", "days", "readings",
+                    *[F.col("p")[i].alias(f"p{round(100 * q):02d}") for i, q in enumerate(shares)]))
+
+
+AMBULATORY_GLUCOSE_PROFILE_NEW_YORK_SQL = MINUTE_SERIES_SQL + """,
+l as (select device_id, glucose_mgdl as g, to_timestamp(floor(epoch(ts) / 60) * 60) at time zone 'America/New_York' as t
+      from ms where glucose_mgdl between 40 and 600)
+select device_id, hour(t)::int as hour, count(distinct t::date) as days, count(*) as readings,
+       quantile_cont(g, 0.05) as p05, quantile_cont(g, 0.25) as p25, quantile_cont(g, 0.5) as p50,
+       quantile_cont(g, 0.75) as p75, quantile_cont(g, 0.95) as p95
+from l group by 1, 2
+"""
+
+
 def hrv_dropout_report(readings: DataFrame) -> DataFrame:
     """HRV dropouts (null hrv_sdnn) per device and UTC day."""
     cols = ["message_id", "device_id", "ts", "hrv_sdnn"]

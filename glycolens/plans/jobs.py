@@ -7,15 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glycolens.operators import fitting
 from glycolens.operators import meals as ml
 from glycolens.operators import metabolic as mb
 from glycolens.operators import profiles as pr
 from glycolens.operators import reports as rp
 from glycolens.operators import scoring as sc
 from glycolens.operators import timeseries as tsr
+from glycolens.operators.cohort import write_cohort
+from glycolens.operators.forecast import forecast_glucose
 from glycolens.operators.perturb import perturb_readings
 from glycolens.session import fresh_dir
 from glycolens.sources import curated, payloads as pl, states as st
+from glycolens.sources.replay import write_replay
 from glycolens.sources.tables import load
 
 
@@ -393,3 +397,35 @@ def dedupe_readings_job(spark, base):
 def upsert_readings_job(spark, base):
     (readings,) = _t(spark, base, "readings")
     return curated.merge_in_arrival_order(readings, fresh_dir(spark, "readings"))
+
+
+# --- Patients ------------------------------------------------------------------------
+
+def seed_cohort_job(spark, base):
+    return write_cohort(*_t(spark, base, "profiles", "states"), fresh_dir(spark, "cohort"))
+
+
+def ambulatory_glucose_profile_job(spark, base, tz: str = "America/New_York"):
+    (readings,) = _t(spark, base, "readings")
+    return rp.ambulatory_glucose_profile(readings, tz)
+
+
+def explain_low_episodes_job(spark, base):
+    return fitting.explain_low_episodes(*_t(spark, base, "readings", "meals", "doses", "profiles"))
+
+
+def calibrate_glucose_model_job(spark, base):
+    return fitting.calibrate_glucose_model(*_t(spark, base, "readings", "meals", "doses", "profiles"))
+
+
+def forecast_glucose_job(spark, base):
+    return forecast_glucose(*_t(spark, base, "readings", "meals", "doses", "profiles"))
+
+
+def fit_bolus_settings_job(spark, base):
+    return fitting.fit_bolus_settings(*_t(spark, base, "readings", "meals", "doses"))
+
+
+def replay_payloads_job(spark, base):
+    (payloads,) = _t(spark, base, "payloads")
+    return write_replay(payloads, fresh_dir(spark, "replay"))

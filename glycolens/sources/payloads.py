@@ -95,6 +95,10 @@ def _flat_columns() -> list:
     return [json_field(g, n).alias(n) for g, names in GROUPS.items() for n in names]
 
 
+def _waveform_columns() -> list:
+    return [json_number_array(f"$.waveform_snapshots.{w}").alias(w) for w in WAVEFORMS]
+
+
 def _meta_columns() -> list:
     return [json_string("$.meta.message_id").alias("message_id"),
             json_string("$.meta.device_id").alias("device_id"),
@@ -105,8 +109,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Flatten every body that parses as a JSON object into reading columns,
     keeping the waveform arrays; no deduplication and no key check."""
     return (parse_bodies(payloads).where("is_object")
-            .select("msg_offset", *_meta_columns(), *_flat_columns(),
-                    *[json_number_array(f"$.waveform_snapshots.{w}").alias(w) for w in WAVEFORMS]))
+            .select("msg_offset", *_meta_columns(), *_flat_columns(), *_waveform_columns()))
 
 
 def with_validity(payloads: DataFrame) -> DataFrame:
@@ -147,12 +150,30 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED).parquet(path)
 
 
-def valid_readings(payloads: DataFrame) -> DataFrame:
+def _curated_columns() -> list:
+    return [*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
+            json_is_object("$.waveform_snapshots").alias("has_waveforms")]
+
+
+def valid_readings(payloads: DataFrame, waveforms: bool = False) -> DataFrame:
     """Decoded valid messages (all copies), with their offset, publish time
-    and whether they carry waveforms."""
+    and whether they carry waveforms; on request with the waveforms too."""
     return (with_validity(payloads).where(F.col("reason").isNull())
-            .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
-                    json_is_object("$.waveform_snapshots").alias("has_waveforms")))
+            .select(*_curated_columns(), *(_waveform_columns() if waveforms else [])))
+
+
+def decode_with_reason(payloads: DataFrame) -> DataFrame:
+    """Every message decoded, with the ``reason`` it is invalid for (null when valid) and
+    its body if it is invalid: one parse for the curated rows and the quarantine."""
+    return with_validity(payloads).select(
+        *_curated_columns(), "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
+
+
+def invalid_messages(decoded: DataFrame) -> DataFrame:
+    """The quarantine rows of ``decode_with_reason``."""
+    return (decoded.where(F.col("reason").isNotNull())
+            .select("msg_offset", "publish_ts", "reason", "body"))
 
 
 def ingest_payloads(payloads: DataFrame) -> DataFrame:
@@ -181,17 +202,12 @@ def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) ->
     for invalid messages, are persisted (memory, spilling to disk) for the two
     writes and released when both are done; a lost block is recomputed from
     the input."""
-    prepared = (with_validity(payloads)
-                .select(*_meta_columns(), "publish_ts", "msg_offset", *_flat_columns(),
-                        json_is_object("$.waveform_snapshots").alias("has_waveforms"), "reason",
-                        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    prepared = decode_with_reason(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         curated = (prepared.where(F.col("reason").isNull())
                    .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
         merge_dates(curated, curated_path, CURATED, first_copy_of_message)
-        invalid = (prepared.where(F.col("reason").isNotNull())
-                   .select("msg_offset", "publish_ts", "reason", "body"))
+        invalid = invalid_messages(prepared)
         if path_exists(payloads.sparkSession, quarantine_path):
             stored = payloads.sparkSession.read.schema(invalid.schema).parquet(quarantine_path)
             invalid = invalid.join(stored.select("msg_offset"), "msg_offset", "left_anti")
@@ -206,7 +222,7 @@ def waveform_summary(payloads: DataFrame) -> DataFrame:
     d = (parse_bodies(payloads).where("is_object")
          .where(json_is_object("$.waveform_snapshots"))
          .select("msg_offset", json_string("$.meta.message_id").alias("message_id"),
-                 *[json_number_array(f"$.waveform_snapshots.{w}").alias(w) for w in WAVEFORMS]))
+                 *_waveform_columns()))
 
     def stats(name: str, prefix: str) -> list:
         arr = F.col(name)
@@ -221,19 +237,20 @@ def waveform_summary(payloads: DataFrame) -> DataFrame:
                     *stats("ecg_short_window", "ecg"), *stats("eda_short_window", "eda"))
 
 
-def payload_struct() -> F.Column:
-    """The nested wire payload of a flat reading row (no waveforms)."""
+def payload_struct(waveforms: bool = False) -> F.Column:
+    """The nested wire payload of a flat reading row, on request with its waveforms."""
+    snapshots = [F.struct(*WAVEFORMS).alias("waveform_snapshots")] if waveforms else []
     return F.struct(
         F.struct(F.col("message_id"), clock.iso_utc("ts").alias("timestamp"),
                  F.col("device_id")).alias("meta"),
         F.struct(*[F.col(n) for n in VITALS]).alias("vitals"),
         F.struct(*[F.col(n) for n in METABOLICS]).alias("metabolics"),
-        F.struct(*[F.col(n) for n in WEARABLE]).alias("wearable"))
+        F.struct(*[F.col(n) for n in WEARABLE]).alias("wearable"), *snapshots)
 
 
-def encode_body() -> F.Column:
+def encode_body(waveforms: bool = False) -> F.Column:
     """UTF-8 JSON text of the wire payload; nulls are written, not omitted."""
-    return F.to_json(payload_struct(), {"ignoreNullFields": "false"})
+    return F.to_json(payload_struct(waveforms), {"ignoreNullFields": "false"})
 
 
 def encode_payloads(readings: DataFrame) -> DataFrame:

@@ -6,17 +6,20 @@ that commits with the checkpoint. ``start_*`` functions start a long-running
 query with a 60-second trigger; ``*_job`` functions run the same plan over
 what is available now and return the sink's content, for batch use and tests.
 
-Event-time rules: a 15-minute watermark on ``ts`` (or on ``publish_ts`` for
-the bus); rows later than that may be dropped, and state older than the
-watermark is removed, so state size is bounded by 15 minutes of traffic.
+Event-time rules: a 15-minute watermark on ``ts``; rows later than that may be
+dropped, and state older than the watermark is removed, so state size is bounded
+by 15 minutes of traffic. Jobs over messages keep every row, however late, and
+remember 15 minutes of kept messages to drop repeats (``deliveries``).
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glycolens.functions import clock
 from glycolens.functions import physiology as ph
@@ -25,6 +28,8 @@ from glycolens.session import fresh_dir
 from glycolens.sources import payloads as pl
 from glycolens.sources.states import latest_state, read_snapshot, version_path
 from glycolens.sources.tables import STATES, load, load_stream
+from glycolens.streaming.deliveries import epoch_path, keep_new_messages
+from glycolens.streaming.publish import MESSAGES, Sink, deliver
 
 WATERMARK = "15 minutes"
 TRIGGER_EVERY = "60 seconds"
@@ -44,35 +49,34 @@ def _run(writer, available_now: bool):
 
 # --- Bus ingest -----------------------------------------------------------------
 
-def deduplicated_valid(payload_stream: DataFrame) -> DataFrame:
-    """Valid decoded messages, dropping a repeat of a message_id published
-    within 15 minutes of the kept copy."""
-    return (pl.valid_readings(payload_stream)
-            .withWatermark("publish_ts", WATERMARK)
-            .dropDuplicatesWithinWatermark(["message_id"]))
-
-
 def start_ingest(payload_stream: DataFrame, curated_path: str, quarantine_path: str,
                  checkpoint: str, available_now: bool = False):
-    """Append decoded, deduplicated messages to the curated readings table
-    (partitioned by UTC date of ts) and invalid ones to the quarantine table."""
-    curated = (deduplicated_valid(payload_stream)
-               .withColumn("event_date", clock.utc_date("ts"))
-               .writeStream.format("parquet").option("path", curated_path)
-               .option("checkpointLocation", os.path.join(checkpoint, "curated"))
-               .partitionBy("event_date").outputMode("append"))
-    quarantine = (pl.with_validity(payload_stream).where(F.col("reason").isNotNull())
-                  .select("msg_offset", "publish_ts", "reason", "body")
-                  .writeStream.format("parquet").option("path", quarantine_path)
-                  .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
-                  .outputMode("append"))
-    # Both queries start before either is awaited, so they run side by side.
-    queries = (_trigger(curated, available_now).start(),
-               _trigger(quarantine, available_now).start())
-    if available_now:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+    """Append decoded messages to the curated readings table (by UTC date of ts) and
+    invalid ones to the quarantine table, dropping repeats published within 15 minutes
+    of a kept copy.
+
+    Every body is parsed once. Each micro-batch writes its own folder in both tables,
+    which a replay replaces, so a restart neither loses nor repeats rows. The tables
+    belong to the checkpoint: a new checkpoint needs new tables."""
+    def ingest(batch: DataFrame, epoch_id: int) -> None:
+        curated = epoch_path(curated_path, epoch_id)
+
+        def store(readings: DataFrame) -> DataFrame:
+            (readings.withColumn("event_date", clock.utc_date("ts")).hint("rebalance", "event_date")
+             .write.mode("overwrite").partitionBy("event_date").parquet(curated))
+            return pl.read_curated(batch.sparkSession, curated)
+
+        decoded = pl.decode_with_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pl.invalid_messages(decoded).write.mode("overwrite").parquet(
+                epoch_path(quarantine_path, epoch_id))
+            keep_new_messages(decoded.where("reason is null").select(*pl.CURATED_COLUMNS), epoch_id,
+                              os.path.join(checkpoint, "kept"), "publish_ts", "msg_offset", store)
+        finally:
+            decoded.unpersist()
+
+    return _run(payload_stream.writeStream.foreachBatch(ingest)
+                .option("checkpointLocation", checkpoint), available_now)
 
 
 def stream_ingest_payloads_job(spark: SparkSession, base: str) -> DataFrame:
@@ -84,30 +88,72 @@ def stream_ingest_payloads_job(spark: SparkSession, base: str) -> DataFrame:
         "heart_rate_bpm")
 
 
-def scores(payload_stream: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Decoded, deduplicated messages joined to the static profiles and
-    scored."""
-    return (score_deduplicated(deduplicated_valid(payload_stream), profiles)
-            .select("msg_offset", "message_id", "known_device", "sev", "hr_residual",
-                    "qt_residual", "eda_residual", "failed_rules"))
+SCORES = T.StructType([
+    T.StructField("msg_offset", T.LongType()), T.StructField("message_id", T.StringType()),
+    T.StructField("known_device", T.BooleanType()), T.StructField("sev", T.DoubleType()),
+    T.StructField("hr_residual", T.DoubleType()), T.StructField("qt_residual", T.DoubleType()),
+    T.StructField("eda_residual", T.DoubleType()),
+    T.StructField("failed_rules", T.ArrayType(T.StringType()))])
 
 
 def start_scores(payload_stream: DataFrame, profiles: DataFrame, path: str, checkpoint: str,
                  available_now: bool = False):
-    """Decode, deduplicate, join to the static profiles and score each
-    message; publish the scored rows every trigger."""
-    writer = (scores(payload_stream, profiles)
-              .writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    """Decode each message, drop repeats as the ingest does, join the static profiles,
+    score, and publish the scored rows every trigger. ``path`` belongs to the checkpoint."""
+    def score(batch: DataFrame, epoch_id: int) -> None:
+        target = epoch_path(path, epoch_id)
+
+        def store(readings: DataFrame) -> DataFrame:
+            scored = score_deduplicated(readings, profiles)
+            scored.select(*SCORES.fieldNames(), "publish_ts").write.mode("overwrite").parquet(target)
+            return batch.sparkSession.read.parquet(target)
+
+        keep_new_messages(pl.valid_readings(batch), epoch_id, os.path.join(checkpoint, "kept"),
+                          "publish_ts", "msg_offset", store)
+
+    return _run(payload_stream.writeStream.foreachBatch(score)
+                .option("checkpointLocation", checkpoint), available_now)
 
 
 def stream_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    return _to_parquet(scores(load_stream(spark, base, "payloads"), load(spark, base, "profiles")),
-                       spark, "stream-scores").select(
+    out = fresh_dir(spark, "stream-scores")
+    start_scores(load_stream(spark, base, "payloads"), load(spark, base, "profiles"),
+                 f"{out}/scores", f"{out}/checkpoint", available_now=True)
+    return spark.read.schema(SCORES).parquet(f"{out}/scores").select(
         "msg_offset", "message_id", "known_device", "sev", "hr_residual", "failed_rules")
 
 
+# --- Publishing -------------------------------------------------------------------
+
+def stream_publish_payloads_job(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_dir(spark, "stream-publish")
+    start_publish(load_stream(spark, base, "readings"), f"{out}/log", f"{out}/checkpoint",
+                  {"format": "parquet", "path": f"{out}/messages"}, available_now=True)
+    return spark.read.schema(MESSAGES).parquet(f"{out}/messages").select(*MESSAGES.fieldNames())
+
+
+def start_publish(reading_stream: DataFrame, log: str, checkpoint: str, sink: Sink = None,
+                  available_now: bool = False):
+    """Publish new readings as wire messages to ``sink`` every trigger.
+
+    A copy that arrives within 15 minutes of a delivered one is not sent again. ``log``
+    keeps every message with the error of its last failed delivery (null when delivered),
+    so failed ones can be sent later with ``publish.resend``. After a stop the interrupted
+    batch is sent again: a bus may see its messages twice, a folder does not."""
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        target = epoch_path(log, epoch_id)
+
+        def store(readings: DataFrame) -> DataFrame:
+            messages = readings.select("message_id", "arrival_ts", pl.encode_body().alias("body"))
+            return deliver(messages, sink, target, epoch_id)
+
+        keep_new_messages(batch, epoch_id, os.path.join(checkpoint, "kept"), "arrival_ts",
+                          "arrival_ts", store)
+
+    return _run(reading_stream.writeStream.foreachBatch(publish)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
 # --- Readings stream -----------------------------------------------------------------
 
 def readings_once(reading_stream: DataFrame) -> DataFrame:
