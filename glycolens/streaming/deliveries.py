@@ -60,6 +60,6 @@ def keep_new_messages(batch: DataFrame, epoch_id: int, state: str, time: str, ti
     kept = store(drop_repeats(batch, earlier, time, tie)).select("message_id", time)
     if earlier is not None:
         kept = kept.unionByName(earlier)
-    newest = kept.agg(F.max(time)).first()[0]
-    recent = kept.where(F.col(time) >= F.lit(newest) - F.expr(f"interval {REPEAT_WINDOW}"))
+    newest = F.timestamp_micros(F.lit(kept.agg(F.max(F.unix_micros(time))).first()[0]).cast("long"))
+    recent = kept.where(F.col(time) >= newest - F.expr(f"interval {REPEAT_WINDOW}"))
     recent.write.mode("overwrite").parquet(epoch_path(state, epoch_id))
