@@ -17,50 +17,54 @@ from pyspark.sql import functions as F
 
 from glycolens.session import materialize
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 16384
+BUILD_BLOCK = 256
 QUERY_BLOCK = 512
 LINKS = 24
-SEARCH_WIDTH = 160
+SEARCH_WIDTH = 64
 
 
-def spread(near: np.ndarray, order: np.ndarray, units: np.ndarray, most: int) -> list[int]:
-    """Pick up to ``most`` of the candidates (nearest first), each nearer to the node
-    than to those picked before; the nearest others fill what is left."""
-    among = units[order] @ units[order].T
-    picked: list[int] = []
-    for i in range(len(order)):
-        if len(picked) == most:
-            break
-        if not picked or among[i, picked].max() < near[i]:
-            picked.append(i)
-    rest = [i for i in range(len(order)) if i not in set(picked)]
-    return order[picked + rest[:most - len(picked)]].tolist()
+def spread(near: np.ndarray, others: np.ndarray, units: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pick up to ``most`` of each row's candidates (nearest first, padded with -1), each
+    nearer to the row's node than to those picked before; the nearest others fill what is left."""
+    among = units[others] @ units[others].transpose(0, 2, 1)
+    covered = np.full(near.shape, -np.inf, dtype=np.float32)
+    picked = np.zeros(near.shape, dtype=bool)
+    for i in range(near.shape[1]):
+        picked[:, i] = (covered[:, i] < near[:, i]) & (picked.sum(1) < most)
+        covered = np.where(picked[:, i, None], np.maximum(covered, among[:, i]), covered)
+    order = np.argsort(~picked, axis=1, kind="stable")[:, :most]
+    return np.take_along_axis(near, order, 1), np.take_along_axis(others, order, 1)
 
 
 def build_level(units: np.ndarray, nodes: np.ndarray, links: int) -> np.ndarray:
-    """Neighbours of ``nodes``, one row per node of the shard, padded with -1."""
-    out: list[list[int]] = [[] for _ in range(len(units))]
-    for at in range(0, len(nodes), 512):
-        block = units[nodes[at:at + 512]] @ units[nodes[:at + 512]].T
-        for i, row in enumerate(block):
-            place = at + i
-            if not place:
-                continue
-            row = row[:place]
-            best = np.argpartition(-row, min(2 * links, place) - 1)[:2 * links]
-            best = best[np.argsort(-row[best], kind="stable")]
-            for other in spread(row[best], nodes[best], units, links):
-                out[nodes[place]].append(other)
-                out[other].append(int(nodes[place]))
-    flat = np.full((len(units), 2 * links), -1, dtype=np.int32)
-    for node, others in enumerate(out):
-        if len(others) > 2 * links:
-            order = np.array(others)
-            near = units[order] @ units[node]
-            best = np.argsort(-near, kind="stable")
-            others = spread(near[best], order[best], units, 2 * links)
-        flat[node, :len(others)] = others
-    return flat
+    """Neighbours of ``nodes``, one row per node of the shard, padded with -1.
+
+    Every node links to near nodes before it, and they link back; of a node's links
+    in both directions, the best ``2 * links`` stay."""
+    found = []
+    for at in range(0, len(nodes), BUILD_BLOCK):
+        block = nodes[at:at + BUILD_BLOCK]
+        values = units[block] @ units[nodes[:at + len(block)]].T
+        values[np.arange(values.shape[1]) >= at + np.arange(len(block))[:, None]] = -np.inf
+        best = np.argpartition(-values, min(2 * links, values.shape[1]) - 1, axis=1)[:, :2 * links]
+        near = np.take_along_axis(values, best, 1)
+        order = np.argsort(-near, axis=1, kind="stable")
+        near, best = np.take_along_axis(near, order, 1), np.take_along_axis(best, order, 1)
+        near, others = spread(near, np.where(np.isfinite(near), nodes[best], -1), units, links)
+        rows = np.repeat(block, others.shape[1]).reshape(others.shape)
+        found.append((rows[others >= 0], others[others >= 0], near[others >= 0]))
+    source, target, near = (np.concatenate(part) for part in zip(*found))
+    source, target, near = np.concatenate([source, target]), np.concatenate([target, source]), np.tile(near, 2)
+    order = np.lexsort((-near, source))
+    source, target, near = source[order], target[order], near[order]
+    rank = np.arange(len(source)) - np.searchsorted(source, source)
+    kept = rank < 4 * links
+    others = np.full((len(units), 4 * links), -1, dtype=np.int32)
+    values = np.full(others.shape, -np.inf, dtype=np.float32)
+    others[source[kept], rank[kept]], values[source[kept], rank[kept]] = target[kept], near[kept]
+    return np.concatenate([spread(values[at:at + BUILD_BLOCK], others[at:at + BUILD_BLOCK], units, 2 * links)[1]
+                           for at in range(0, len(units), BUILD_BLOCK)])
 
 
 class Graph:
@@ -148,7 +152,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, id_col: str =
             "levels": [[level.astype("<i4").tobytes() for level in graph.levels]]})
 
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("size", "shard").applyInArrow(
+    return dealt.repartition(shards, "size", "shard").groupBy("size", "shard").applyInArrow(
         build, "shard int, size int, vectors binary, ids binary, starts binary, levels array<binary>")
 
 
@@ -163,7 +167,10 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, width: int =
     blocks = max(1, -(-rows.count() // QUERY_BLOCK))
     grouped = (rows.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
                .groupBy("block", "size").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
-    pairs = index.join(grouped, "size")
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    # A fixed number of partitions, so that few bytes still spread over many tasks.
+    pairs = index.repartition(shards, "size", "shard").join(
+        grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), ["size", "shard"])
 
     def search(batches):
         for batch in batches:
