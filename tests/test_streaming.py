@@ -173,6 +173,60 @@ def test_episode_stream_matches_batch(spark, data_root):
     assert got.count() >= want.count() - 25
 
 
+def _run_in_two_parts(source: str, staged, table: str, run) -> None:
+    """Run a stream over the first half of a table's files, then, restarted, over all."""
+    names = sorted(os.listdir(os.path.join(source, f"{table}.parquet")))
+    (staged / f"{table}.parquet").mkdir(parents=True)
+    for part in (names[:len(names) // 2], names[len(names) // 2:]):
+        for name in part:
+            os.link(os.path.join(source, f"{table}.parquet", name), staged / f"{table}.parquet" / name)
+        run()
+
+
+@pytest.mark.parametrize("kind", ["vitals", "episodes"])
+def test_windows_resume_after_restart(spark, sorted_tables, tmp_path, kind):
+    """Over several micro-batches and a restart, every emitted row equals the batch
+    result and none repeats."""
+    from pyspark.sql import functions as F
+    from glycolens.operators import timeseries as tsr
+    from glycolens.operators.series import first_copies
+    out, staged = str(tmp_path / "out"), tmp_path / "staged"
+
+    def run():
+        readings = load_stream(spark, str(staged), "readings", 1)
+        rows = (streams.vitals_windows(readings, "5 minutes") if kind == "vitals"
+                else streams.low_glucose_alerts(readings))
+        (rows.writeStream.format("parquet").option("path", out).trigger(availableNow=True)
+         .option("checkpointLocation", str(tmp_path / "cp")).start().awaitTermination())
+
+    _run_in_two_parts(sorted_tables, staged, "readings", run)
+    readings = load(spark, sorted_tables, "readings")
+    if kind == "vitals":
+        key = ["device_id", "window_start"]
+        want = (first_copies(readings)
+                .groupBy("device_id", F.window("ts", "5 minutes").start.alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("readings"), F.avg("glucose_mgdl").alias("glucose_mean")))
+    else:
+        key = ["device_id", "start_minute"]
+        want = tsr.low_glucose_episodes(readings).select(*key, "end_minute", "minutes", "nadir")
+    got = spark.read.parquet(out)
+    assert got.groupBy(*key).count().where("count > 1").count() == 0
+    assert got.count() > 0.9 * want.count()
+    assert_same(_rows(got, want.columns), _rows(want.join(got.select(*key), key), want.columns))
+
+
+def test_latest_state_resumes_after_restart(spark, data_root, tmp_path):
+    from glycolens.sources.states import latest_state
+    src = os.path.join(data_root, "odd")
+    _split_sorted(src, str(tmp_path / "split"), "states", "ts", 4)
+    target = str(tmp_path / "snap")
+    _run_in_two_parts(str(tmp_path / "split"), tmp_path / "staged", "states", lambda: streams.start_latest_state(
+        load_stream(spark, str(tmp_path / "staged"), "states", 1), target, str(tmp_path / "cp"),
+        available_now=True))
+    want = latest_state(load(spark, src, "states"))
+    assert_same(_rows(streams.read_snapshot(spark, target), want.columns), _rows(want, want.columns))
+
+
 def test_coherence_stream_matches_batch(spark, data_root):
     from glycolens.operators.scoring import audit_coherence
     base = os.path.join(data_root, "odd")
