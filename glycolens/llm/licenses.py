@@ -1,9 +1,9 @@
 """License notices in documents, recognised by conditional compression.
 
-A block of text that repeats a license's wording compresses far better when the
-compressor has just seen that wording. Every candidate block is compressed with
-each template as a raw zstandard dictionary; templates are ranked by the bytes
-saved, and the best ones are confirmed by comparing the wording itself.
+A text that repeats a license's wording compresses better when the compressor has
+just seen that wording. The words around every mention of a license are compressed
+with each license's templates as a raw zstandard dictionary; unless that clearly costs
+bytes, its templates are aligned with the words, and all licenses that fit are reported.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -19,93 +20,168 @@ from pyspark.sql import functions as F
 
 from glycolens.llm.arrow import byte_slices
 
-# Standard notices by SPDX identifier, as licensors word them.
+# How licenses are called, by SPDX identifier.
+NAMES = [
+    ("MIT", "MIT License"), ("MIT", "Expat License"),
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache 2.0"),
+    *((f"{short}-{version}", name) for short, kind, version in [
+        ("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Library ", "2.0"), ("LGPL", "Lesser ", "2.1"),
+        ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0")]
+      for name in (f"GNU {kind}General Public License, version {version}", f"{short} {version}",
+                   f"version {version} of the GNU {kind}General Public License")),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"), ("MPL-2.0", "MPL 2.0"),
+    *((f"BSD-{n}-Clause", name) for n in (2, 3) for name in (f"BSD {n}-Clause License", f"{n}-Clause BSD License")),
+    ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "Creative Commons Zero 1.0"),
+]
+CREATIVE_COMMONS = [
+    (f"CC-BY{short}-{version}", name) for version in ("2.0", "2.5", "3.0", "4.0")
+    for short, long in [("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
+                        ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives")]
+    for name in (f"CC BY{short} {version}", f"Creative Commons Attribution{long} {version}")]
+PHRASES = ["under the {}", "under either the {}", "under both the {}", "under the terms of the {}",
+           "Released under the {}", "Licensed under the {}", "This work is licensed under the {}", "OSI Approved {}",
+           "or the {}", "and the {}"]
+
+# Standard notices by SPDX identifier.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    *((name, phrase.format(called)) for name, called in NAMES + CREATIVE_COMMONS for phrase in PHRASES),
+    *CREATIVE_COMMONS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(NAMES)),
+    *(("MIT", phrase) for phrase in ("Licensed under MIT", "Released under MIT", "or MIT")),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
                      "are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."),
 ]
-MARKS = (r"(?i)licen[sc]ed? |licen[sc]e\b|permission is hereby granted|redistribution and use|"
-         r"public domain|\bcc0\b|\bcc by")
-WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-# Words that may be missing or differ without changing which license is meant.
-FREE = {"this", "work", "is", "the", "released", "licensed", "under", "a", "of", "version", "v", "software",
-        "license", "terms", "to"}
-
-
-def words(text: str) -> list[str]:
-    return WORD.findall(text.lower().replace("licence", "license"))
-
 
-def candidate_blocks(text: str) -> list[tuple[int, str]]:
-    """Lines that speak of a license, each with the three after it, and their offsets."""
-    lines, offset, out = text.split("\n"), 0, []
-    for number, line in enumerate(lines):
-        if re.search(MARKS, line):
-            out.append((offset, line))
-            if number + 1 < len(lines):
-                out.append((offset, "\n".join(lines[number:number + 4])))
-        offset += len(line) + 1
-    return out
+# Single words, since a notice may break its line anywhere. Every notice holds one.
+MARKS = (r"(?i)licen[sc]e|\bhereby\b|\bredistribution|\bdistribution\b|\badvertising\b|\bunencumbered\b|gpl|\bmpl\b|"
+         r"\bapache\b|\bbsd\b|(?-i:\bMIT\b)|\bunder\s+(the\s+)?mit\b|\bcc0|\bcc[ -]by|\bcommons\b")
+WORD = re.compile(r"[A-Za-z]+|[0-9]+(?:\.[0-9]+)*")
+SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "gplv": "gpl", "lgplv": "lgpl",
+             "agplv": "agpl", "mplv": "mpl", "noderivs": "noderivatives"}
+ARTICLES = {"the", "a", "an"}
+# Words that tell licenses apart, as numbers do: a notice has all of its template's and no others of OTHER.
+OTHER = {"lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+NAMING = OTHER | {"mit", "expat", "apache", "gnu", "gpl", "lgpl", "agpl", "mozilla", "mpl", "bsd", "cc", "by",
+                  "commons", "attribution", "general", "neither", "advertising"}
+STEP = 128
+PADDING = " " * 64  # very short inputs are stored as they are, and the end of a dictionary is not searched
+NOISE = 8  # bytes by which code tables can differ, with a notice of few words in the text
+SETTINGS = zstandard.ZstdCompressionParameters(window_log=17, chain_log=14, hash_log=14, search_log=6, min_match=3,
+                                               target_length=64, strategy=zstandard.STRATEGY_BTOPT)
+NEVER = 1 << 20
+
+
+def words(text: str) -> tuple[list[str], list[int]]:
+    """Words without articles, in one spelling, and their offsets."""
+    out, offsets = [], []
+    for found in WORD.finditer(text):
+        word = found[0].lower()
+        word = SPELLINGS.get(word, word).removesuffix(".0")
+        if word not in ARTICLES:
+            out.append(word)
+            offsets.append(found.start())
+    return out, offsets
+
+
+def windows(text: str, offsets: list[int], reach: int) -> list[tuple[int, int]]:
+    """Overlapping ranges of words that hold every run of ``reach`` words around a mark."""
+    regions = []
+    for mark in re.finditer(MARKS, text):
+        at = int(np.searchsorted(offsets, mark.start(), side="right"))
+        first, last = max(at - reach, 0), min(at + reach, len(offsets))
+        if regions and first <= regions[-1][1]:
+            regions[-1][1] = last
+        else:
+            regions.append([first, last])
+    return [(a, min(a + STEP + reach, last)) for first, last in regions
+            for a in range(first, max(last - reach, first + 1), STEP)]
+
+
+class Template:
+    """One wording of a license, ready to align."""
+
+    def __init__(self, name: str | None, text: str):
+        self.name, self.words = name, words(text)[0]
+        self.naming = {w for w in self.words if w in NAMING or w[0].isdigit()}
+        self.most = len(self.words) // 4
+
+    def align(self, own: np.ndarray, extra: np.ndarray) -> list[tuple[int, int]]:
+        """Ranges of words that repeat the wording from its first word on, with at most
+        a quarter of it missing or put in between."""
+        size = len(own)
+        at = np.arange(size)
+        crossed = np.cumsum(extra) * size
+        # Cost of the best alignment that ends at each word, times size, plus the distance of its start from the end.
+        cost = np.where(own == self.words[0], size - 1 - at, NEVER * size)
+        cost = np.minimum.accumulate(cost - crossed) + crossed
+        for word in self.words[1:]:
+            matched = np.where(own == word, np.concatenate([[NEVER * size], cost[:-1]]), NEVER * size)
+            missing = cost + (NEVER if word in self.naming else 1) * size
+            cost = np.minimum.accumulate(np.minimum(matched, missing) - crossed) + crossed
+        ends = np.flatnonzero(cost // size <= self.most)
+        best = {}
+        for end in ends.tolist():
+            start = size - 1 - int(cost[end]) % size
+            if start not in best or cost[end] < cost[best[start]]:
+                best[start] = end
+        return [(start, end + 1) for start, end in best.items()]
 
 
 class Matcher:
-    """Ranks templates for a block and confirms the winner."""
-
-    def __init__(self, notices: list[tuple[str, str]], tried: int = 5):
-        self.notices, self.tried = [(name, words(text)) for name, text in notices], tried
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            " ".join(own).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, own in self.notices]
-
-    def __call__(self, block: str) -> tuple[str, int, list[str]] | None:
-        """License, bytes saved and differing words, or None."""
-        own = words(block)
-        raw = " ".join(own).encode()
-        alone = len(self.plain.compress(raw))
-        saved = [alone - len(primed.compress(raw)) for primed in self.primed]
-        ranked = sorted(range(len(saved)), key=lambda i: -saved[i])[:self.tried]
-        best = None
-        for i in ranked:
-            name, notice = self.notices[i]
-            match = SequenceMatcher(None, notice, own, autojunk=False)
-            same = [b for b in match.get_matching_blocks() if b.size]
-            if saved[i] <= 0 or not same:
+    """Finds all licenses that a text gives notice of."""
+
+    def __init__(self, notices: list[tuple[str | None, str]]):
+        templates = [Template(name, text) for name, text in notices]
+        self.reach = max(len(t.words) + t.most for t in templates)
+        self.plain = zstandard.ZstdCompressor(compression_params=SETTINGS)
+        self.licenses = []
+        for name in dict(notices):
+            own = [t for t in templates if t.name == name]
+            wording = " ".join(w for t in own for w in t.words) + PADDING
+            seen = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.licenses.append((own, zstandard.ZstdCompressor(compression_params=SETTINGS, dict_data=seen)))
+
+    def __call__(self, text: str) -> list[tuple[str, int, int, list[str]]]:
+        """License, offset of its first notice, bytes saved and missing words."""
+        own, offsets = words(text)
+        found = []
+        for first, last in windows(text, offsets, self.reach):
+            part = own[first:last]
+            present, raw = set(part), (" ".join(part) + PADDING).encode()
+            alone, array = len(self.plain.compress(raw)), np.array(part)
+            extra = np.array([NEVER if w in OTHER else 1 for w in part])
+            for templates, primed in self.licenses:
+                fitting = [t for t in templates if t.naming <= present and t.words[0] in present]
+                if fitting and (saved := alone - len(primed.compress(raw))) > -NOISE:
+                    found += [(first + a, first + b, saved, t) for t in fitting for a, b in t.align(array, extra)]
+        out, ends, passed = {}, set(), 0
+        for start, end, saved, template in sorted(found, key=lambda f: (f[0], -f[1], -f[2])):
+            if template.name is None:
+                passed = max(passed, end)
+            if start < passed:
                 continue
-            first, last = same[0], same[-1]
-            inside = own[first.b:last.b + last.size]
-            missing = [w for a, b in zip([0] + [m.a + m.size for m in same], [m.a for m in same] + [len(notice)])
-                       for w in notice[a:b]]
-            extra = len(inside) - sum(m.size for m in same)
-            if any(w not in FREE for w in missing) or len(missing) + extra > len(notice) // 4:
-                continue
-            if best is None or (len(missing) + extra, -saved[i]) < best[0]:
-                best = (len(missing) + extra, -saved[i]), (name, saved[i], missing)
-        return best and best[1]
-
-
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id",
+            if template.words[0] in ("or", "and") and start not in ends:
+                continue  # goes on with a list of licenses, so one must come right before
+            ends.add(end)
+            if template.name not in out:
+                match = SequenceMatcher(None, template.words, own[start:end], autojunk=False)
+                missing = [w for tag, a, b, _, _ in match.get_opcodes() if tag in ("delete", "replace")
+                           for w in template.words[a:b]]
+                out[template.name] = template.name, offsets[start], saved, missing
+        return list(out.values())
+
+
+def find_licenses(docs: DataFrame, notices: list[tuple[str | None, str]] = NOTICES, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """License notices in every whole text.
 
     Returns ``doc_id, license, start, saved_bytes, missing_words``: one row per
     license of a document, with the character offset of its first notice, the bytes
-    that the template saved, and the template's words that the notice lacks. Null and
+    that the license's templates saved, and the words of the fitting one that the notice lacks. Null and
     empty texts have none; repeated rows are searched each. No shuffle.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -114,13 +190,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
         matcher = Matcher(notices)
         for part in byte_slices(batches, "text"):
             part = part.filter(pc.match_substring_regex(part.column("text"), MARKS))
-            out = []
-            for row, text in enumerate(part.column("text").to_pylist()):
-                seen = {}
-                for start, block in candidate_blocks(text):
-                    if (found := matcher(block)) and found[0] not in seen:
-                        seen[found[0]] = (row, found[0], start, found[1], found[2])
-                out += seen.values()
+            out = [(row, *found) for row, text in enumerate(part.column("text").to_pylist())
+                   for found in matcher(text)]
             if out:
                 row, name, start, saved, missing = zip(*out)
                 yield pa.RecordBatch.from_arrays(

@@ -219,6 +219,19 @@ def test_licenses(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(empty).count() == 0
 
 
+def test_all_licenses_of_a_line_are_found():
+    find = licenses.Matcher(licenses.NOTICES)
+    line = "Text under CC BY 4.0, code released under the MIT License"
+    assert [(name, line[start:start + 5]) for name, start, *_ in find(line)] == [("CC-BY-4.0", "under"), ("MIT", "relea")]
+    long = "this is one line of many words " * 60
+    notices = "The software is licensed under the GNU General Public License, version 3. ", "Licensed under CC BY-SA 4.0. "
+    found = find(long + notices[0] + long + notices[1] + long)
+    assert [(name, start) for name, start, *_ in found] == [
+        ("GPL-3.0", len(long) + notices[0].index("licensed")), ("CC-BY-SA-4.0", 2 * len(long) + len(notices[0]))]
+    assert [f[0] for f in find("Licensed under the Apache License, Version 2.0 or the MIT license.")] == ["Apache-2.0", "MIT"]
+    assert not find("Unlike the MIT License, this one is long.")
+
+
 def test_models_on_odd_tables(docs, empty):
     everything = F.lit(True)
     odd = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
