@@ -41,8 +41,10 @@ CREATIVE_COMMONS = [
 PHRASES = ["under the {}", "under either the {}", "under both the {}", "under the terms of the {}",
            "Released under the {}", "Licensed under the {}", "This work is licensed under the {}", "OSI Approved {}",
            "or the {}", "and the {}"]
+GNU_HEADER = ("free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation, either version {} of the License")
 
-# Standard notices by SPDX identifier.
+# Standard notices, headers, titles and distinguishing clauses by SPDX identifier.
 NOTICES = [
     *((name, phrase.format(called)) for name, called in NAMES + CREATIVE_COMMONS for phrase in PHRASES),
     *CREATIVE_COMMONS,
@@ -51,9 +53,34 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", GNU_HEADER.format("", 2)),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", GNU_HEADER.format("", 3)),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", GNU_HEADER.format("Library ", 2)),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser ", 2.1)),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser ", 3)),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", GNU_HEADER.format("Affero ", 3)),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    # What follows the second condition tells the BSD licenses apart; a text cut before it is only "BSD".
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, "
+            "are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "materials provided with the distribution. This software is provided by the"),
+    ("BSD-3-Clause", "materials provided with the distribution. Neither the name of the"),
+    ("BSD-3-Clause", "materials provided with the distribution. The name of the author may not be used to endorse"),
+    ("BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the "
+                     "following acknowledgement"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    # Licenses that are named within the text of another one.
+    *((None, "combine any covered work with a work licensed under version 3 of the GNU "
+             f"{kind}General Public License into a single combined work") for kind in ("", "Affero ")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
 # Single words, since a notice may break its line anywhere. Every notice holds one.
@@ -172,6 +199,8 @@ class Matcher:
                 missing = [w for tag, a, b, _, _ in match.get_opcodes() if tag in ("delete", "replace")
                            for w in template.words[a:b]]
                 out[template.name] = template.name, offsets[start], saved, missing
+        if len(out) > 1 and any(name.startswith("BSD-") for name in out):
+            out.pop("BSD", None)
         return list(out.values())
 
 

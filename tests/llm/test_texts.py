@@ -232,6 +232,53 @@ def test_all_licenses_of_a_line_are_found():
     assert not find("Unlike the MIT License, this one is long.")
 
 
+GNU_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+MPL_HEADER = """
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+BSD_TEXT = """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+BSD_THIRD = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("name, text", [
+    ("GPL-2.0", GNU_HEADER.format("", "2")), ("GPL-3.0", GNU_HEADER.format("", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser ", "2.1")), ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero ", "3")), ("MPL-2.0", MPL_HEADER),
+    ("BSD-2-Clause", BSD_TEXT.format("")), ("BSD-3-Clause", BSD_TEXT.format(BSD_THIRD)),
+    ("CC-BY-SA-3.0", "under a Creative Commons Attribution-ShareAlike 3.0 Unported License")])
+def test_standard_license_wordings(name, text):
+    find = licenses.Matcher(licenses.NOTICES)
+    assert [f[0] for f in find(text)] == [f[0] for f in find(" ".join(text.split()))] == [name]
+
+
+def test_every_license_template_finds_itself():
+    find = licenses.Matcher(licenses.NOTICES)
+    first = ("or ", "and ")  # these go on with a list
+    assert not [(name, text) for name, text in licenses.NOTICES
+                if name and not text.startswith(first) and [f[0] for f in find(text)] != [name]]
+
+
 def test_models_on_odd_tables(docs, empty):
     everything = F.lit(True)
     odd = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
