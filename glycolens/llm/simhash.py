@@ -91,7 +91,9 @@ def bucket_links(members: np.ndarray, start: int, most: int, segments: int) -> l
 
 def midpoint_links(members: np.ndarray, start: int, most: int, segments: int) -> list[tuple[int, int]]:
     """Links for a bucket of any size, one row at a time: each fingerprint to all values
-    that differ in half the allowed bits outside the key. Two that share one are near."""
+    that differ in half the allowed bits outside the key. Two that share one are near.
+    An odd bit is left over: then each is also linked to the values one bit further
+    away that another member reaches, for which all members are needed at once."""
     from itertools import combinations
 
     spans = ring(segments)
@@ -100,7 +102,15 @@ def midpoint_links(members: np.ndarray, start: int, most: int, segments: int) ->
     flips = np.array([sum(1 << bit for bit in some) for n in range(1, most // 2 + 1)
                       for some in combinations(free, n)], dtype=np.uint64)
     pairs = np.repeat(members, len(flips)), (members[:, None] ^ flips[None, :]).ravel()
-    return list(zip(pairs[0].view(np.int64).tolist(), pairs[1].view(np.int64).tolist()))
+    links = list(zip(pairs[0].view(np.int64).tolist(), pairs[1].view(np.int64).tolist()))
+    if most % 2:
+        reached = np.unique(np.concatenate([members, pairs[1]]))
+        for some in combinations(free, most // 2 + 1):
+            further = members ^ np.uint64(sum(1 << bit for bit in some))
+            at = np.minimum(np.searchsorted(reached, further), len(reached) - 1)
+            met = reached[at] == further
+            links += zip(members[met].view(np.int64).tolist(), further[met].view(np.int64).tolist())
+    return links
 
 
 def exact_segments(most: int, segments: int) -> int:
@@ -110,7 +120,7 @@ def exact_segments(most: int, segments: int) -> int:
 
 def near_links(values: DataFrame, most: int = 2, segments: int = SEGMENTS,
                largest: int = LARGEST_BUCKET) -> DataFrame:
-    """Edges ``a, b`` that connect distinct fingerprints within ``most`` (an even number of) bits.
+    """Edges ``a, b`` that connect distinct fingerprints within ``most`` bits.
 
     Not every near pair gets an edge, but all near pairs end up connected, and
     nothing else does.
@@ -129,6 +139,8 @@ def near_links(values: DataFrame, most: int = 2, segments: int = SEGMENTS,
         held, held_key, large = np.zeros(0, np.uint64), None, False
 
         def closed(members, key):
+            if len(members) > largest:
+                return midpoint_links(members, key[0], most, segments)
             return bucket_links(members, key[0], most, segments) if len(members) > 1 else []
 
         for batch in batches:
@@ -143,7 +155,7 @@ def near_links(values: DataFrame, most: int = 2, segments: int = SEGMENTS,
                         edges += closed(held, held_key)
                     held, held_key, large = np.zeros(0, np.uint64), now, False
                 held = np.concatenate([held, value[a:b].view(np.uint64)]) if len(held) else value[a:b].view(np.uint64)
-                if large or len(held) > largest:
+                if most % 2 == 0 and (large or len(held) > largest):
                     edges += midpoint_links(held, now[0], most, segments)
                     held, large = held[:0], True
             if edges:

@@ -140,17 +140,18 @@ def test_near_copies(docs, empty):
     assert simhash.near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 2, 3])
 @pytest.mark.parametrize("largest", [3, 4096])
-def test_near_links_connect_what_is_near(spark, largest):
+def test_near_links_connect_what_is_near(spark, largest, most):
     random.seed(4)
     values = [random.getrandbits(63) for _ in range(40)]
     for _ in range(160):
         values.append(random.choice(values) ^ sum({1 << random.randrange(63) for _ in range(random.randint(1, 3))}))
     values, group = sorted(set(values)), {}
     for value in values:
-        near = {group[v] for v in group if (v ^ value).bit_count() <= 2}
+        near = {group[v] for v in group if (v ^ value).bit_count() <= most}
         group = {v: value if g in near else g for v, g in group.items()} | {value: value}
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "simhash long"), largest=largest)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "simhash long"), most, largest=largest)
     root = {r["node"]: r["root"] for r in connected_components(links).collect()}
     pairs = lambda of: {(a, b) for a in values for b in values if of(a) == of(b)}
     assert pairs(group.get) == pairs(lambda v: root.get(v, v))
