@@ -20,7 +20,7 @@ from glycolens.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language: those that hold no letters."""
+    """Drop documents without a recognisable language: no letters, or unlike all languages of the table."""
     found = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNKNOWN)
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ GRAMS = (1, 2, 3, 4)
 SIZE_BITS = 15
 BLOCK = 256
 UNKNOWN = "und"
+TELLING_BYTES = 200  # shorter texts have too few n-grams to resemble no language for certain
 
 
 def gram_sets(texts: list[str]) -> np.ndarray:
@@ -106,7 +108,10 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
     with the first ``landmarks`` of them as landmarks. All rows are scored, with
     their text alone. Returns ``doc_id, lang_pred, score`` (0 to 1). A text that
     is null or has no letter is ``und`` with score 0, as is every text if there
-    is nothing to learn from. Repeated rows are scored each.
+    is nothing to learn from. So is a text of 200 bytes or more that is unlike every
+    learned language, if there are at least two to learn the difference from: the
+    regressions give 1 for a language's own texts and -1 for others, and all of them
+    are below 0. Repeated rows are scored each.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                          F.col(lang_col).cast("string").alias("lang"))
@@ -120,9 +125,11 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
                 values = unit_sets(block.column("text").to_pylist()) @ weights
                 chance = np.exp(4 * (values - values.max(1, keepdims=True)))
                 best = values.argmax(1)
+                telling = pc.binary_length(block.column("text")).to_numpy() >= TELLING_BYTES
+                unlike = telling & (values.max(1) < 0) & (len(langs) > 1)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array([langs[b] for b in best]),
-                     pa.array(1 / chance.sum(1).astype(float)), block.column("letters")],
+                    [block.column("doc_id"), pa.array([UNKNOWN if u else langs[b] for b, u in zip(best, unlike)]),
+                     pa.array(np.where(unlike, 0.0, 1 / chance.sum(1).astype(float))), block.column("letters")],
                     ["doc_id", "lang_pred", "score", "letters"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -1,9 +1,12 @@
 """Corpus operators over the test tables: held-out accuracy, recall, and the pipeline."""
 
+import base64
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glycolens.llm import language, neighbours, quality
@@ -16,6 +19,22 @@ def test_languages_held_out(spark, data_root):
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.98
 
 
+def test_texts_unlike_every_language_are_dropped(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    draw = random.Random(3)
+    junk = [draw.randbytes(400).hex(), base64.b64encode(draw.randbytes(900)).decode(),
+            "".join(draw.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(2000))]  # made up for the test
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(junk)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rows, allowMissingColumns=True), base)
+    ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
+    assert not ids & {-1, -2, -3}
+    good = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1").join(docs, "doc_id")
+    assert {r["doc_id"] for r in good.select("doc_id").collect()} <= ids
+    found = language.identify_languages_job(spark, base).where("held_out").join(good, "doc_id")
+    assert found.count() and not found.where(F.col("lang_pred") == language.UNKNOWN).count()
+
+
 def test_quality_held_out(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{base}/labels.parquet")
