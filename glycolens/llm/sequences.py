@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -26,76 +25,15 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from glycolens.llm.arrow import byte_slices
+from glycolens.llm.packing import token_pieces
 from glycolens.session import fresh_dir
 
 FORMAT = "token_sequences"
 CONTENTS = "contents.json"
 LENGTH = 1024  # tokens of a sequence
 BATCH_ROWS = 256  # sequences of a record batch; all batches of a file but the last are full
-END_ID = 2
-KNOWN_PIECES = 500_000
 READ_TOKENS = 1 << 21
-
-# A byte-level vocabulary starts a new piece at a space between two visible characters, and
-# at a mark or line break after a letter or digit, whatever stands around them.
-PIECE_START = re.compile(r"(?<=\S)(?= \S)|(?<=[A-Za-z0-9])(?=[.,;:!?)\n])")
-_encoders: dict[str, object] = {}
-
-
-class TextEncoder:
-    """Token ids of texts by the ``tokenizers`` library, as little-endian 32-bit numbers.
-
-    With a byte-level vocabulary, texts are cut where no token can cross, and each
-    distinct piece is encoded once, so long texts need no more memory than short ones.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        rules = json.loads(definition)
-        split = rules["pre_tokenizer"] or {}
-        self.by_piece = (rules["normalizer"] is None and split.get("type") == "ByteLevel"
-                         and split.get("use_regex", True) and not split["add_prefix_space"])
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        pieces = PIECE_START.split(text) if self.by_piece else [text]
-        new = list({piece for piece in pieces if piece not in self.known})
-        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, np.array(code.ids, "<u4").tobytes()) for piece, code in zip(new, codes))
-        out = b"".join(map(self.known.__getitem__, pieces))
-        if len(self.known) > KNOWN_PIECES or not self.by_piece:
-            self.known.clear()
-        return out
-
-
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` of every whole text, in ascending order of the ids.
-
-    Every document ends with ``end_id``; a null or empty text has that id alone.
-    Documents without an id come first, and repeated rows stay.
-    """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    id_type = source.schema["doc_id"].dataType.simpleString()
-
-    def encode(batches):
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = TextEncoder(definition)
-        encoder = _encoders[tokenizer_path]
-        for part in byte_slices(batches, "text"):
-            ids = pa.array([encoder(text) + end for text in part.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
-
-    return source.orderBy("doc_id", F.xxhash64("text")).mapInArrow(encode, f"doc_id {id_type}, ids binary")
+WHOLE = 1 << 40  # no document has so many tokens
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -121,15 +59,16 @@ class SequenceFile:
             self._last = at, self._file.get_batch(at)
         return self._last[1]
 
-    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids and mask (1 for a token, 0 for padding) of one sequence."""
+    def __getitem__(self, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Token ids and mask (false for padding) of one sequence."""
         batch, at = self._batch(row // BATCH_ROWS), row % BATCH_ROWS * self.length
-        return tuple(batch.column(name).values.to_numpy()[at:at + self.length] for name in ("ids", "mask"))
+        return (batch.column("ids").values.to_numpy()[at:at + self.length],
+                batch.column("mask").values[at:at + self.length])
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The token ids from ``start`` up to ``stop``, across sequences."""
         size = BATCH_ROWS * self.length
-        return np.concatenate([np.zeros(0, np.uint32)] + [
+        return np.concatenate([
             self._batch(at).column("ids").values.to_numpy()[max(0, start - at * size):stop - at * size]
             for at in range(start // size, -(-stop // size))])
 
@@ -146,8 +85,8 @@ class Shard(WriterCommitMessage):
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str, length: int, id_type: str):
-        self.path, self.length, self.id_type = path, length, id_type
+    def __init__(self, path: str, length: int, small: bool, id_type: str):
+        self.path, self.length, self.small, self.id_type = path, length, small, id_type
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Shard:
         from pyspark import TaskContext
@@ -157,13 +96,15 @@ class _Writer(DataSourceArrowWriter):
         shard = Shard(part, f"{name}.arrow", f"{name}-documents.arrow", 0, 0)
         files, root = _open(self.path)
         files.create_dir(root, recursive=True)
-        lists = pa.schema([("ids", pa.list_(pa.uint32(), self.length)), ("mask", pa.list_(pa.uint8(), self.length))])
-        full, rest = BATCH_ROWS * self.length, np.zeros(0, "<u4")
+        kind = np.uint16 if self.small else np.uint32
+        lists = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), self.length)),
+                           ("mask", pa.list_(pa.bool_(), self.length))])
+        full, rest = BATCH_ROWS * self.length, np.zeros(0, kind)
 
         def batch(ids: np.ndarray) -> pa.RecordBatch:
-            padded = np.zeros(-(-len(ids) // self.length) * self.length, np.uint32)
+            padded = np.zeros(-(-len(ids) // self.length) * self.length, kind)
             padded[:len(ids)] = ids
-            mask = (np.arange(len(padded)) < len(ids)).astype(np.uint8)
+            mask = np.arange(len(padded)) < len(ids)
             return pa.RecordBatch.from_arrays(
                 [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in (padded, mask)],
                 schema=lists)
@@ -181,7 +122,7 @@ class _Writer(DataSourceArrowWriter):
                 starts = shard.n_tokens + np.cumsum(sizes) - sizes
                 index.write_batch(pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(starts), pa.array(sizes)], schema=fields))
-                rest = np.concatenate([rest, np.frombuffer(b"".join(texts), "<u4")])
+                rest = np.concatenate([rest, np.frombuffer(b"".join(texts), "<u4").astype(kind)])
                 for at in range(0, len(rest) - full + 1, full):
                     sequences.write_batch(batch(rest[at:at + full]))
                 rest = rest[len(rest) // full * full:]
@@ -246,9 +187,10 @@ class _Reader(DataSourceReader):
 
 
 class TokenSequences(DataSource):
-    """Spark data source ``token_sequences``; option ``length`` sets the tokens of a sequence.
+    """Spark data source ``token_sequences``.
 
-    It takes the columns ``doc_id, ids`` and returns ``doc_id, start, n_tokens, ids``, where
+    Option ``length`` sets the tokens of a sequence, and ``vocabulary`` the number of
+    different ids: up to 65,536 are stored in 16 bits, more in 32. It takes the columns ``doc_id, ids`` and returns ``doc_id, start, n_tokens, ids``, where
     ``start`` counts the tokens of all documents before. Writing again with mode
     ``overwrite`` replaces the contents; mode ``append`` needs an empty folder.
     """
@@ -274,27 +216,31 @@ class TokenSequences(DataSource):
         if not overwrite and self._contents():
             raise ValueError("the folder already holds token sequences")
         return _Writer(self.options["path"], int(self.options.get("length", LENGTH)),
-                       schema["doc_id"].dataType.simpleString())
+                       int(self.options.get("vocabulary", 1 << 32)) <= 1 << 16, schema["doc_id"].dataType.simpleString())
 
 
-def write_sequences(docs: DataFrame, tokenizer_path: str, path: str, length: int = LENGTH,
-                    end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Store the token ids of all documents below ``path``, in ascending order of the ids.
+def write_sequences(docs: DataFrame, ranks_path: str, path: str, length: int = LENGTH,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Store the token ids of all documents below ``path``, in ascending order of their ids.
 
     Returns the store read back: ``doc_id``, ``start`` (tokens of all documents before
-    it), ``n_tokens`` (with the end id) and ``ids``. See ``encode_documents`` for null
-    texts, null ids and repeated rows. No documents make an empty store.
+    it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers). Every document
+    ends with one separator token; a null or empty text has that alone. Documents
+    without an id come first, and repeated rows stay. No documents make an empty store.
     """
     spark = docs.sparkSession
     spark.dataSource.register(TokenSequences)
-    (encode_documents(docs, tokenizer_path, end_id, id_col, text_col)
-     .write.format(FORMAT).mode("append").option("length", length).save(path))
+    with open(ranks_path, "rb") as file:
+        vocabulary = sum(1 for _ in file) + 1  # and the end of text
+    ordered = docs.select(id_col, text_col).orderBy(id_col, F.xxhash64(text_col))
+    (token_pieces(ordered, ranks_path, WHOLE, True, id_col, text_col).select("doc_id", "ids")
+     .write.format(FORMAT).mode("append").options(length=length, vocabulary=vocabulary).save(path))
     return spark.read.format(FORMAT).load(path)
 
 
 def write_sequences_job(spark: SparkSession, base: str) -> DataFrame:
     """Store the ``documents`` table with the vocabulary in TOKENIZER_DIR; checksums of the stored ids."""
     stored = write_sequences(spark.read.parquet(f"{base}/documents.parquet"),
-                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
                              fresh_dir(spark, "token-sequences"))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

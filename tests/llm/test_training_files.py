@@ -63,38 +63,35 @@ def test_lines_of_long_texts(monkeypatch):
         assert infilling.line_ends(text).tolist() == [m.end() for m in re.finditer(r"[^\n]*\n|[^\n]+", text)]
 
 
-def test_pieces_encode_like_whole_texts():
-    path = vocabulary("byte_bpe_50k.json")
-    from tokenizers import Tokenizer
-    whole = Tokenizer.from_file(path)
-    encode = sequences.TextEncoder(open(path, encoding="utf-8").read())
-    assert encode.by_piece
+def random_texts(many):
     draw = random.Random(2)
     signs = [*"ab1é日'.,;:!?)\n\t ", "\xa0", "\u180e", "\ufeff", "\u2028", "\x1c", "\x85", "e\u0301", "  ", "'s", "'ll",
              " the", "<|endoftext|>", "\r\n"]
-    for _ in range(3000):
-        text = "".join(draw.choice(signs) for _ in range(draw.randrange(25)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    return ["".join(draw.choice(signs) for _ in range(draw.randrange(25))) for _ in range(many)]
 
 
 @pytest.mark.parametrize("length", [8, 1024])
-def test_stored_sequences(spark, docs, length):
-    path = vocabulary("byte_bpe_50k.json")
+def test_stored_sequences(spark, length):
+    path = vocabulary("byte_bpe_50k.tiktoken")
     from tokenizers import Tokenizer
-    encode = Tokenizer.from_file(path).encode
-    want = [encode(text or "", add_special_tokens=False).ids + [2] for text in ODD]
+    encode = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).encode
+    texts = ODD + random_texts(3000)
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    want = [encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
     folder = f"{tempfile.mkdtemp(prefix='sequences-')}/store"
     got = sequences.write_sequences(docs.repartition(5), path, folder, length).orderBy("start").collect()
-    assert [r["doc_id"] for r in got] == list(range(len(ODD)))
+    assert [r["doc_id"] for r in got] == list(range(len(texts)))
     assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == want
-    assert [(r["start"], r["n_tokens"]) for r in got] == [(sum(map(len, want[:i])), len(ids)) for i, ids in enumerate(want)]
+    starts = np.cumsum([0, *map(len, want)]).tolist()
+    assert [(r["start"], r["n_tokens"]) for r in got] == list(zip(starts, map(len, want)))
     # The files by themselves: equal lengths, and masks that leave out the padding only.
     files = sorted(name for name in os.listdir(folder) if re.fullmatch(r"part-\d+-[0-9a-f]+\.arrow", name))
     tokens = []
     for file in map(sequences.SequenceFile, (f"{folder}/{name}" for name in files)):
         for ids, mask in map(file.__getitem__, range(len(file))):
-            assert len(ids) == len(mask) == length and not ids[mask == 0].any()
-            tokens += ids[mask == 1].tolist()
+            mask = mask.to_numpy(zero_copy_only=False)
+            assert len(ids) == len(mask) == length and not ids[~mask].any()
+            tokens += ids[mask].tolist()
     assert tokens == [token for ids in want for token in ids]
     with pytest.raises(Exception, match="already holds"):
         sequences.write_sequences(docs, path, folder, length)
@@ -102,7 +99,7 @@ def test_stored_sequences(spark, docs, length):
 
 def test_no_documents_make_an_empty_store(spark, docs):
     folder = f"{tempfile.mkdtemp(prefix='sequences-')}/store"
-    assert sequences.write_sequences(docs.limit(0), vocabulary("byte_bpe_50k.json"), folder).count() == 0
+    assert sequences.write_sequences(docs.limit(0), vocabulary("byte_bpe_50k.tiktoken"), folder).count() == 0
 
 
 def test_checksums_of_the_stored_table(spark, odd):
