@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ GRAMS = (1, 2, 3, 4)
 SIZE_BITS = 15
 BLOCK = 256
 UNKNOWN = "und"
-TELLING_BYTES = 200  # shorter texts have too few n-grams to resemble no language for certain
 
 
 def gram_sets(texts: list[str]) -> np.ndarray:
@@ -106,12 +104,12 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
     The model is fitted on texts with a language where ``learn`` (a condition
     over ``doc_id``) holds: at most ``sample`` of every language, chosen by hash,
     with the first ``landmarks`` of them as landmarks. All rows are scored, with
-    their text alone. Returns ``doc_id, lang_pred, score`` (0 to 1). A text that
-    is null or has no letter is ``und`` with score 0, as is every text if there
-    is nothing to learn from. So is a text of 200 bytes or more that is unlike every
-    learned language, if there are at least two to learn the difference from: the
-    regressions give 1 for a language's own texts and -1 for others, and all of them
-    are below 0. Repeated rows are scored each.
+    their text alone. Returns ``doc_id, lang_pred, score, likeness``; the score (0 to
+    1) compares the learned languages with each other. ``likeness`` is the regression's
+    value for the predicted one, about 1 for texts in it and -1 for texts in others, so
+    a text unlike every learned language has a negative one. A text that is null or has
+    no letter is ``und`` with score 0 and likeness null, as is every text if there is
+    nothing to learn from. Repeated rows are scored each.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                          F.col(lang_col).cast("string").alias("lang"))
@@ -125,26 +123,28 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
                 values = unit_sets(block.column("text").to_pylist()) @ weights
                 chance = np.exp(4 * (values - values.max(1, keepdims=True)))
                 best = values.argmax(1)
-                telling = pc.binary_length(block.column("text")).to_numpy() >= TELLING_BYTES
-                unlike = telling & (values.max(1) < 0) & (len(langs) > 1)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array([UNKNOWN if u else langs[b] for b, u in zip(best, unlike)]),
-                     pa.array(np.where(unlike, 0.0, 1 / chance.sum(1).astype(float))), block.column("letters")],
-                    ["doc_id", "lang_pred", "score", "letters"])
+                    [block.column("doc_id"), pa.array([langs[b] for b in best]),
+                     pa.array(1 / chance.sum(1).astype(float)), pa.array(values.max(1).astype(float)),
+                     block.column("letters")],
+                    ["doc_id", "lang_pred", "score", "likeness", "letters"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = source.select("doc_id", "text", letters.alias("letters"))
     if langs:
-        rows = rows.mapInArrow(score, f"doc_id {id_type}, lang_pred string, score double, letters boolean")
+        rows = rows.mapInArrow(score, f"doc_id {id_type}, lang_pred string, score double, likeness double, "
+                                     "letters boolean")
     else:
-        rows = rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), "letters")
+        rows = rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("likeness"), "letters")
     return rows.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN)
                        .alias("lang_pred"),
-                       F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+                       F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"),
+                       F.when(F.col("letters"), F.col("likeness")).alias("likeness"))
 
 
 def identify_languages_job(spark: SparkSession, base: str) -> DataFrame:
     """Languages of the ``documents`` table; a quarter of the ids is held out from learning."""
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     found = identify_languages(spark.read.parquet(f"{base}/documents.parquet"), ~held_out)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "likeness")

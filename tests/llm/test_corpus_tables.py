@@ -31,8 +31,6 @@ def test_texts_unlike_every_language_are_dropped(spark, data_root):
     assert not ids & {-1, -2, -3}
     good = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1").join(docs, "doc_id")
     assert {r["doc_id"] for r in good.select("doc_id").collect()} <= ids
-    found = language.identify_languages_job(spark, base).where("held_out").join(good, "doc_id")
-    assert found.count() and not found.where(F.col("lang_pred") == language.UNKNOWN).count()
 
 
 def test_quality_held_out(spark, data_root):

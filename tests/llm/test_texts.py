@@ -286,6 +286,19 @@ def test_models_on_odd_tables(docs, empty):
     found = {r["doc_id"]: r for r in language.identify_languages(odd, everything).collect()}
     assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {0, 1, 2, 3} and found[9]["lang_pred"] == "en"
     assert language.identify_languages(empty.withColumn("lang", F.lit("en")), everything).count() == 0
+
+
+def test_letters_always_get_a_learned_language(spark):
+    """Texts in languages that were not learned are told apart by their likeness alone."""
+    learned = [("the cat sat on the mat and looked at the other cats of the house " * n, "en") for n in range(1, 9)] + [
+        ("die Katze saß auf der Matte und sah die anderen Katzen des Hauses an " * n, "de") for n in range(1, 9)]
+    other = ["def f(x):\n    return {x: [x] * 3}\n" * 20, "Съешь же ещё этих мягких французских булок " * 20, "ж"]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(learned + [(text, None) for text in other])]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    found = {r["doc_id"]: r for r in got.collect()}
+    assert {r["lang_pred"] for r in found.values()} == {"en", "de"}
+    assert all(found[i]["lang_pred"] == lang and found[i]["likeness"] > 0.5 for i, (_, lang) in enumerate(learned))
+    assert found[17]["likeness"] < 0
     scores = quality.score_quality(docs, docs.where("doc_id > 6"), everything).collect()
     assert len(scores) == len(ODD) and all(0 <= r["score"] <= 1 for r in scores)
     assert quality.score_quality(empty, empty, everything).count() == 0
