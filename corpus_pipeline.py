@@ -19,10 +19,15 @@ from glycolens.llm.simhash import near_copies
 from glycolens.session import fresh_dir
 
 
+TELLING_CHARS = 200  # shorter texts have too few n-grams to be unlike every language for certain
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or unlike all languages of the table."""
-    found = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents without a recognisable language: null, without letters, or of ``TELLING_CHARS``
+    characters or more and unlike all languages of the table."""
+    found = identify_languages(docs, F.lit(True)).where((F.col("lang_pred") == UNKNOWN) | (F.col("likeness") < 0))
+    gone = (docs["doc_id"] == found["doc_id"]) & ((found["lang_pred"] == UNKNOWN) | (F.length(docs["text"]) >= TELLING_CHARS))
+    return docs.join(found, gone, "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
