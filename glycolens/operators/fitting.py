@@ -42,6 +42,14 @@ def effect_terms(readings: DataFrame, meals: DataFrame, doses: DataFrame,
     return ms, terms
 
 
+def glucose_changes(terms: DataFrame) -> DataFrame:
+    """Minutes with valid glucose now and a minute before and known intensity, with the
+    ``change`` between them that dawn leaves."""
+    return (minute_before(terms, "glucose_mgdl", "g_prev")
+            .where(f"{VALID_GLUCOSE} and g_prev between 40 and 600 and intensity is not null")
+            .withColumn("change", F.col("glucose_mgdl") - F.col("g_prev") - F.col("dawn_rise")))
+
+
 def explain_low_episodes(readings: DataFrame, meals: DataFrame, doses: DataFrame,
                          profiles: DataFrame, minutes: int = 60) -> DataFrame:
     """For each low-glucose episode, how much insulin and exercise lowered and food raised
@@ -116,19 +124,96 @@ def calibrate_glucose_model(readings: DataFrame, meals: DataFrame, doses: DataFr
     """Fit each patient's carb, insulin, basal and exercise effects to the observed glucose
     changes between neighbouring minutes, and compare with the model's defaults."""
     ms, terms = effect_terms(readings, meals, doses, profiles)
+    changes = glucose_changes(terms)
     basal = insulin_on_board(readings, doses, ms).select(
         "device_id", (clock.epoch_minute("minute") + 1).alias("minute_no"), "basal")
     p = profiles.select(F.col("patient_id").alias("device_id"), F.col("insulin_sensitivity_factor").alias("s"))
-    used = (minute_before(terms, "glucose_mgdl", "g_prev")
-            .where(f"{VALID_GLUCOSE} and g_prev between 40 and 600 and intensity is not null")
-            .join(basal, ["device_id", "minute_no"]).join(p, "device_id", "left"))
+    used = changes.join(basal, ["device_id", "minute_no"]).join(p, "device_id", "left")
     columns = {"carb_effect": F.col("absorbed"),
                "insulin_effect": -F.col("dose_sum") / F.col("dawn_resistance"),
                "basal_effect": -F.col("basal") / F.col("dawn_resistance"),
                "exercise_effect": -F.col("intensity")}
     defaults = [F.lit(CARB_RISE), 2.5 * F.col("s"), 1.5 * F.col("s"), F.lit(EXERCISE_UPTAKE)]
-    change = F.col("glucose_mgdl") - F.col("g_prev") - F.col("dawn_rise")
-    return fit_per_device(used, columns, change, defaults, "minutes", 3)
+    return fit_per_device(used, columns, F.col("change"), defaults, "minutes", 3)
+
+
+def nonnegative_fit(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The weights, none negative, with the least squared error, from the columns' summed
+    products with each other and with the target.
+
+    Weights leave zero one at a time, the most promising first; when the fit of those
+    that did makes one negative, it goes back to zero."""
+    weights, free = np.zeros(len(targets)), np.zeros(len(targets), bool)
+    for _ in range(10 * len(targets)):
+        gain = np.where(free, -np.inf, targets - products @ weights)
+        if gain.max(initial=-np.inf) <= 1e-11 * np.abs(targets).max():
+            break
+        free[gain.argmax()] = True
+        while True:
+            wanted = np.zeros(len(targets))
+            wanted[free] = np.linalg.lstsq(products[np.ix_(free, free)], targets[free], rcond=1e-13)[0]
+            low = free & (wanted <= 0)
+            if not low.any():
+                break
+            step = (weights[low] / (weights[low] - wanted[low] + 1e-300)).min()
+            weights = weights + step * (wanted - weights)
+            free &= ~(low & (weights <= 1e-14 * weights.max()))
+            weights[~free] = 0
+        weights = wanted
+    return weights
+
+
+def fit_insulin_curve(readings: DataFrame, meals: DataFrame, doses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How strongly a unit of insulin lowers each patient's glucose in every minute of the
+    hour after it, in mg/dL.
+
+    The curve explains what food, exercise and dawn leave of the glucose changes, with
+    no negative weights. Only minutes within an hour of a dose enter the products of its
+    60 columns, and only their sums per device reach the solver. ``default_rss`` is the
+    squared error with the model's fixed curve."""
+    _, terms = effect_terms(readings, meals, doses, profiles)
+    left = F.col("change") - F.lit(CARB_RISE) * F.col("absorbed") + F.lit(EXERCISE_UPTAKE) * F.col("intensity")
+    used = materialize(glucose_changes(terms).select("device_id", "minute_no", "dawn_resistance", left.alias("y")),
+                       "glucose-changes")
+    taken = per_device_minute(doses.where("bolus_units is not null"), "bolus_units", "units")
+    age = F.explode(F.sequence(F.lit(0), F.lit(ph.ACTION_WINDOW - 1))).alias("age")
+    acting = (taken.select("device_id", "minute_no", "units", age)
+              .select("device_id", (F.col("minute_no") + F.col("age")).alias("minute_no"), "age", "units")
+              .join(used, ["device_id", "minute_no"])
+              .select("device_id", "minute_no", "y", "age", (F.col("units") / F.col("dawn_resistance")).alias("u"))
+              .groupBy("device_id", "minute_no", "y").agg(F.collect_list(F.struct("age", "u")).alias("doses")))
+    one = acting.select("device_id", "y", "doses", F.explode("doses").alias("a"))
+    products = (one.select("device_id", F.col("a.age").alias("i"), F.explode("doses").alias("b"), "a")
+                .groupBy("device_id", "i", F.col("b.age").alias("j"))
+                .agg(F.sum(F.col("a.u") * F.col("b.u")).alias("s")))
+    targets = (one.groupBy("device_id", F.col("a.age").alias("i"))
+               .agg(F.sum(-F.col("a.u") * F.col("y")).alias("s")).withColumn("j", F.lit(-1)))
+    sums = (products.unionByName(targets).groupBy("device_id")
+            .agg(F.collect_list(F.struct("i", "j", "s")).alias("sums")))
+    p = profiles.select(F.col("patient_id").alias("device_id"),
+                        F.expr("if(insulin_sensitivity_factor >= 0, insulin_sensitivity_factor, null)").alias("s"))
+    totals = used.groupBy("device_id").agg(F.count("*").alias("minutes"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+    size = ph.ACTION_WINDOW
+    default = 2.5 * np.array([ph.action_weight(a) for a in range(size)])
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                matrix = np.zeros((size, size + 1))
+                for entry in row.sums if row.sums is not None else []:
+                    matrix[entry["i"], entry["j"]] = entry["s"]  # the target's column is the last
+
+                def error(curve: np.ndarray) -> float:
+                    return max(0.0, row.yy - 2 * curve @ matrix[:, -1] + curve @ matrix[:, :-1] @ curve)
+
+                curve = nonnegative_fit(matrix[:, :-1], matrix[:, -1])
+                found.append((row.device_id, row.minutes, curve, error(curve),
+                              None if pd.isna(row.s) else error(default * row.s)))
+            yield pd.DataFrame(found, columns=["device_id", "minutes", "curve", "rss", "default_rss"])
+
+    return totals.join(sums, "device_id", "left").join(p, "device_id", "left").mapInPandas(
+        solve, "device_id string, minutes long, curve array<double>, rss double, default_rss double")
 
 
 DOSE_REACH = 15  # minutes between a dose and the meal it belongs to

@@ -16,10 +16,15 @@ from glycolens.operators import scoring as sc
 from glycolens.operators import timeseries as tsr
 from glycolens.operators.cohort import write_cohort
 from glycolens.operators.forecast import forecast_glucose
+from glycolens.operators.patterns import low_warning_patterns
 from glycolens.operators.perturb import perturb_readings
+from glycolens.operators.phases import activity_phases
+from glycolens.operators.sensors import sensor_periods
+from glycolens.operators.smoothing import smooth_glucose
 from glycolens.session import fresh_dir
 from glycolens.sources import curated, payloads as pl, states as st
 from glycolens.sources.replay import write_replay
+from glycolens.sources.rollups import build_rollups, summarise_periods
 from glycolens.sources.tables import load
 
 
@@ -239,6 +244,26 @@ def fill_dropouts_job(spark, base):
     return tsr.fill_dropouts(readings)
 
 
+def smooth_glucose_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return smooth_glucose(readings)
+
+
+def activity_phases_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return activity_phases(readings)
+
+
+def sensor_periods_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return sensor_periods(readings)
+
+
+def low_warning_patterns_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return low_warning_patterns(readings)
+
+
 def gap_report_job(spark, base):
     (readings,) = _t(spark, base, "readings")
     return tsr.gap_report(readings)
@@ -399,6 +424,13 @@ def upsert_readings_job(spark, base):
     return curated.merge_in_arrival_order(readings, fresh_dir(spark, "readings"))
 
 
+def build_vitals_rollups_job(spark, base):
+    """Keep hourly summaries of the readings and answer for UTC weeks from them alone."""
+    (readings,) = _t(spark, base, "readings")
+    hours = build_rollups(readings, fresh_dir(spark, "vitals-rollups"))
+    return summarise_periods(hours, week=F.date_trunc("week", "hour").cast("date"))
+
+
 # --- Patients ------------------------------------------------------------------------
 
 def seed_cohort_job(spark, base):
@@ -418,6 +450,10 @@ def calibrate_glucose_model_job(spark, base):
     return fitting.calibrate_glucose_model(*_t(spark, base, "readings", "meals", "doses", "profiles"))
 
 
+def fit_insulin_curve_job(spark, base):
+    return fitting.fit_insulin_curve(*_t(spark, base, "readings", "meals", "doses", "profiles"))
+
+
 def forecast_glucose_job(spark, base):
     return forecast_glucose(*_t(spark, base, "readings", "meals", "doses", "profiles"))
 

@@ -308,12 +308,16 @@ def _json_value(c: F.Column) -> F.Column:
 
 def route_payloads(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """Fan each message (first arrival) out to every route it matches; each
-    route carries its own column subset as a JSON object.
+    route carries its own column subset as a JSON object."""
+    return match_routes(first_arrivals(readings), routes).select("route_name", "message_id", "payload")
+
+
+def match_routes(r: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every reading once per route that it matches, with the route's payload.
 
     Matching is an equi-join on (match_field, match value) against the small
     routes table, so only matching pairs are produced.
     """
-    r = first_arrivals(readings)
     types = dict(r.dtypes)
     keyed = r.select("*", F.explode(F.array(
         F.struct(F.lit("trend_arrow").alias("f"), F.upper(F.trim("trend_arrow")).alias("v")),
@@ -325,7 +329,7 @@ def route_payloads(readings: DataFrame, routes: DataFrame) -> DataFrame:
     entries = F.transform(F.col("fields"), lambda k: F.concat(
         F.lit('"'), k, F.lit('":'), F.coalesce(values[k], F.lit("null"))))
     payload = F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
-    return matched.select("route_name", "message_id", payload.alias("payload"))
+    return matched.select("route_name", "message_id", "arrival_ts", payload.alias("payload"))
 
 
 def write_routes(readings: DataFrame, routes: DataFrame, path: str) -> DataFrame:

@@ -28,25 +28,26 @@ def _keep(kept: Column, copy: Column, time: str) -> Column:
     """Append ``copy`` unless one of ``kept`` is at most the window older."""
     window = F.expr(f"interval {REPEAT_WINDOW}")
     last = F.element_at(kept, -1)
-    new = (F.size(kept) == 0) | copy["stored"]
-    return F.when(new, F.concat(kept, F.array(copy))).when(
+    first = (F.size(kept) == 0) | ~copy["new"]
+    return F.when(first, F.concat(kept, F.array(copy))).when(
         copy[time] > last[time] + window, F.concat(kept, F.array(copy))).otherwise(kept)
 
 
 def drop_repeats(batch: DataFrame, earlier: DataFrame | None, time: str, tie: str) -> DataFrame:
     """Rows of ``batch`` that do not repeat a kept one.
 
-    Copies of a message are taken in order of ``time``, then ``tie``. ``earlier`` holds
-    the ``message_id`` and ``time`` of rows kept by earlier batches."""
-    rows = batch.withColumn("stored", F.lit(False))
+    Copies of a message are taken in order of ``time``; at the same time those kept by
+    earlier batches come first, then it goes by ``tie``. ``earlier`` holds the
+    ``message_id`` and ``time`` of rows kept by earlier batches."""
+    rows = batch.withColumn("new", F.lit(True))
     if earlier is not None:
-        rows = rows.unionByName(earlier.select("message_id", time).withColumn("stored", F.lit(True)),
+        rows = rows.unionByName(earlier.select("message_id", time).withColumn("new", F.lit(False)),
                                 allowMissingColumns=True)
-    order = list(dict.fromkeys([time, tie, "stored"]))
+    order = list(dict.fromkeys([time, "new", tie]))
     copy = F.struct(*order, *[c for c in batch.columns if c not in order])
     copies = rows.groupBy("message_id").agg(F.array_sort(F.collect_list(copy)).alias("copies"))
     kept = F.aggregate("copies", F.slice("copies", 1, 0), lambda acc, x: _keep(acc, x, time))
-    return (copies.select(F.inline(F.filter(kept, lambda x: ~x["stored"])))
+    return (copies.select(F.inline(F.filter(kept, lambda x: x["new"])))
             .select(*batch.columns))
 
 

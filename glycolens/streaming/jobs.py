@@ -14,7 +14,11 @@ remember 15 minutes of kept messages to drop repeats (``deliveries``).
 
 from __future__ import annotations
 
+import logging
 import os
+import time
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +31,15 @@ from glycolens.operators.scoring import COHERENCE_INPUTS, flag_incoherent, score
 from glycolens.session import fresh_dir
 from glycolens.sources import payloads as pl
 from glycolens.sources.states import latest_state, read_snapshot, version_path
-from glycolens.sources.tables import STATES, load, load_stream
+from glycolens.sources.tables import STATES, load, load_stream, path_exists
 from glycolens.streaming.deliveries import epoch_path, keep_new_messages
 from glycolens.streaming.publish import MESSAGES, Sink, deliver
 
 WATERMARK = "15 minutes"
-TRIGGER_EVERY = "60 seconds"
+TRIGGER_SECONDS = 60
+TRIGGER_EVERY = f"{TRIGGER_SECONDS} seconds"
+
+log = logging.getLogger(__name__)
 
 
 def _trigger(writer, available_now: bool):
@@ -49,16 +56,52 @@ def _run(writer, available_now: bool):
 
 # --- Bus ingest -----------------------------------------------------------------
 
+HEALTH = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()), T.StructField("messages", T.LongType()),
+    T.StructField("invalid", T.LongType()), T.StructField("newest_publish_ts", T.TimestampType()),
+    T.StructField("seconds", T.DoubleType()), T.StructField("behind", T.BooleanType())])
+
+
+def record_health(decoded: DataFrame, path: str, epoch_id: int, started: float) -> None:
+    """Append one micro-batch's figures to the table ``path``, and warn if it took longer
+    than the time between two triggers. A replayed batch replaces its figures."""
+    figures = decoded.agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages"), F.count("reason").alias("invalid"),
+        F.max("publish_ts").alias("newest_publish_ts")).where("messages > 0").persist()
+    try:
+        read = figures.count()
+        seconds = time.monotonic() - started
+        (figures.select(F.lit(epoch_id).cast("long").alias("batch"), "*", F.lit(seconds).alias("seconds"),
+                        F.lit(seconds > TRIGGER_SECONDS).alias("behind"))
+         .write.mode("overwrite").parquet(epoch_path(path, epoch_id)))
+        if read and seconds > TRIGGER_SECONDS:
+            log.warning("ingest batch %d took %.0f s, longer than the %d s between triggers",
+                        epoch_id, seconds, TRIGGER_SECONDS)
+    finally:
+        figures.unpersist()
+
+
+def stream_health_job(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_dir(spark, "stream-health")
+    start_ingest(load_stream(spark, base, "payloads"), f"{out}/readings", f"{out}/quarantine",
+                 f"{out}/checkpoint", available_now=True, health_path=f"{out}/health")
+    return spark.read.schema(HEALTH).parquet(f"{out}/health").select(*HEALTH.fieldNames())
+
+
 def start_ingest(payload_stream: DataFrame, curated_path: str, quarantine_path: str,
-                 checkpoint: str, available_now: bool = False):
+                 checkpoint: str, available_now: bool = False, health_path: str | None = None):
     """Append decoded messages to the curated readings table (by UTC date of ts) and
     invalid ones to the quarantine table, dropping repeats published within 15 minutes
     of a kept copy.
 
     Every body is parsed once. Each micro-batch writes its own folder in both tables,
     which a replay replaces, so a restart neither loses nor repeats rows. The tables
-    belong to the checkpoint: a new checkpoint needs new tables."""
+    belong to the checkpoint: a new checkpoint needs new tables. ``health_path`` names a
+    table that gets the size, invalid messages and duration of every batch."""
     def ingest(batch: DataFrame, epoch_id: int) -> None:
+        started = time.monotonic()
         curated = epoch_path(curated_path, epoch_id)
 
         def store(readings: DataFrame) -> DataFrame:
@@ -72,6 +115,8 @@ def start_ingest(payload_stream: DataFrame, curated_path: str, quarantine_path:
                 epoch_path(quarantine_path, epoch_id))
             keep_new_messages(decoded.where("reason is null").select(*pl.CURATED_COLUMNS), epoch_id,
                               os.path.join(checkpoint, "kept"), "publish_ts", "msg_offset", store)
+            if health_path:
+                record_health(decoded, health_path, epoch_id, started)
         finally:
             decoded.unpersist()
 
@@ -154,6 +199,61 @@ def start_publish(reading_stream: DataFrame, log: str, checkpoint: str, sink: Si
                 .option("checkpointLocation", checkpoint), available_now)
 
 
+def start_routes(reading_stream: DataFrame, routes: DataFrame, log_path: str, checkpoint: str,
+                 sink_of: Callable[[str], Sink], available_now: bool = False):
+    """Fan new readings out to the routes that they match, each route to its own sink with
+    its own columns, every trigger.
+
+    ``sink_of`` gives the sink of a route's name. Repeats are dropped and failures logged as
+    in ``start_publish``, with a log folder per route below ``log_path``."""
+    names = [r[0] for r in routes.select("route_name").distinct().orderBy("route_name").collect()]
+
+    def fan_out(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def store(readings: DataFrame) -> DataFrame:
+            accepted = epoch_path(f"{checkpoint}/accepted", epoch_id)
+            readings.write.mode("overwrite").parquet(accepted)
+            readings = spark.read.schema(readings.schema).parquet(accepted)
+            routed = pl.match_routes(readings, routes).withColumnRenamed("payload", "body").persist()
+            try:
+                for name in names:
+                    messages = routed.where(F.col("route_name") == name).select(*MESSAGES.fieldNames())
+                    deliver(messages, sink_of(name), epoch_path(f"{log_path}/{folder_name(name)}", epoch_id), epoch_id)
+            finally:
+                routed.unpersist()
+            return readings
+
+        keep_new_messages(batch, epoch_id, os.path.join(checkpoint, "kept"), "arrival_ts", "arrival_ts", store)
+
+    return _run(reading_stream.writeStream.foreachBatch(fan_out)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
+def folder_name(route: str) -> str:
+    """A route's name as part of a path."""
+    return "route-" + quote(route, safe="").replace("%", "~")
+
+
+def read_routed(routes: DataFrame, path: str) -> DataFrame:
+    """All messages of folder sinks named after their routes."""
+    spark = routes.sparkSession
+    out = spark.createDataFrame([], T.StructType([T.StructField("route_name", T.StringType()), *MESSAGES.fields]))
+    for (name,) in routes.select("route_name").distinct().collect():
+        folder = f"{path}/{folder_name(name)}"
+        if path_exists(spark, folder):
+            messages = spark.read.schema(MESSAGES).parquet(folder).select(*MESSAGES.fieldNames())
+            out = out.unionByName(messages.withColumn("route_name", F.lit(name)))
+    return out.withColumnRenamed("body", "payload")
+
+
+def stream_route_payloads_job(spark: SparkSession, base: str) -> DataFrame:
+    out, routes = fresh_dir(spark, "stream-routes"), load(spark, base, "routes")
+    start_routes(load_stream(spark, base, "readings"), routes, f"{out}/log", f"{out}/checkpoint",
+                 lambda name: {"format": "parquet", "path": f"{out}/routes/{folder_name(name)}"}, available_now=True)
+    return read_routed(routes, f"{out}/routes")
+
+
 # --- Readings stream -----------------------------------------------------------------
 
 def readings_once(reading_stream: DataFrame) -> DataFrame:

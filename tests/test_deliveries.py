@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from glycolens.sources import payloads as pl
 from glycolens.sources import replay
@@ -92,6 +93,67 @@ def test_publish_stream_delivers_first_arrivals(spark, odd):
     assert got.groupBy("message_id", "arrival_ts").count().where("count > 1").count() == 0
 
 
+def _readings_in_files(spark, folder, base):
+    """Sixty readings that arrive within ten minutes, in files that repeat the last ones of the file before."""
+    readings = load(spark, base, "readings")
+    table = [Row(**r.asDict() | {"arrival_ts": START + timedelta(seconds=10 * i)})
+             for i, r in enumerate(readings.dropDuplicates(["message_id"]).orderBy("message_id").limit(60).collect())]
+    os.makedirs(f"{folder}/readings.parquet")
+    for name, rows in enumerate([table[:40], table[30:], table[50:]]):
+        spark.createDataFrame(rows, readings.schema).coalesce(1).write.parquet(f"{folder}/{name}")
+        part, = (f for f in os.listdir(f"{folder}/{name}") if f.endswith(".parquet"))
+        os.rename(f"{folder}/{name}/{part}", path := f"{folder}/readings.parquet/{name}.parquet")
+        os.utime(path, (1_700_000_000 + name, 1_700_000_000 + name))
+    return table
+
+
+def test_copies_in_later_batches_are_not_published_again(spark, odd, tmp_path):
+    table = _readings_in_files(spark, str(tmp_path), odd)
+    stream = load_stream(spark, str(tmp_path), "readings", 1)
+    streams.start_publish(stream, f"{tmp_path}/log", f"{tmp_path}/checkpoint",
+                          {"format": "parquet", "path": f"{tmp_path}/out"}, available_now=True)
+    sent = [r.message_id for r in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert len(os.listdir(f"{tmp_path}/log")) >= 3
+    assert sorted(sent) == sorted({r.message_id for r in table})
+
+
+def test_routes_of_a_stream_equal_those_of_the_table(spark, odd, tmp_path):
+    table = load(spark, odd, "readings")
+    routes = load(spark, odd, "routes")
+    first = pl.match_routes(pl.first_arrivals(table), routes)
+    got = streams.stream_route_payloads_job(spark, odd)
+    assert first.count() and first.exceptAll(got.select(*first.columns)).count() == 0
+    assert got.groupBy("route_name", "message_id", "arrival_ts").count().where("count > 1").count() == 0
+    _readings_in_files(spark, str(tmp_path), odd)
+
+    def run():
+        streams.start_routes(load_stream(spark, str(tmp_path), "readings", 1), routes, f"{tmp_path}/log", f"{tmp_path}/checkpoint",
+                             lambda name: {"format": "parquet", "path": f"{tmp_path}/out/{streams.folder_name(name)}"}, True)
+        return streams.read_routed(routes, f"{tmp_path}/out")
+    small = load(spark, str(tmp_path), "readings")
+    want = pl.match_routes(pl.first_arrivals(small), routes)
+    for _ in range(2):  # a restart adds nothing
+        got = run().select(*want.columns)
+        assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0
+
+
+def test_health_of_every_batch(spark, tmp_path, caplog, monkeypatch):
+    bus, out = f"{tmp_path}/payloads.parquet", f"{tmp_path}/out"
+
+    def run():
+        streams.start_ingest(load_stream(spark, str(tmp_path), "payloads", 1), f"{out}/readings", f"{out}/quarantine",
+                             f"{out}/checkpoint", True, f"{out}/health")
+        return [tuple(r)[:5] for r in spark.read.schema(streams.HEALTH).parquet(f"{out}/health").orderBy("batch").collect()]
+
+    _add_file(spark, bus, 1, [_message(1, "x", 0), (2, START, "{broken"), _message(3, "x", 1)])
+    _add_file(spark, bus, 2, [(4, START, "")])
+    assert run() == [(0, 1, 3, 3, 1), (1, 4, 4, 1, 1)]
+    monkeypatch.setattr(streams, "TRIGGER_SECONDS", 0)
+    _add_file(spark, bus, 3, [_message(5, "y", 2)])
+    assert run() == [(0, 1, 3, 3, 1), (1, 4, 4, 1, 1), (2, 5, 5, 1, 0)]
+    assert "ingest batch 2 took" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def replayed(spark, odd, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("replay") / "messages")

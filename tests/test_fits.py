@@ -96,3 +96,34 @@ def test_forecast_beats_no_change_and_ignores_the_future(spark, sf001):
     both = got[got.minute < cut].merge(again, on=["device_id", "minute"])
     assert len(both) == (got.minute < cut).sum()
     assert np.allclose(both.predicted_x, both.predicted_y, atol=0.011)
+
+
+def test_insulin_curve_is_the_best_without_negative_weights(logs, terms):
+    fits = fitting.fit_insulin_curve(*logs).toPandas().set_index("device_id")
+    doses = logs[2].distinct().where("bolus_units is not null").toPandas()
+    doses["minute_no"] = doses.ts.astype("datetime64[us]").astype("int64") // 60_000_000
+    taken = doses.groupby(["device_id", "minute_no"]).bolus_units.sum()
+    before = terms[["glucose_mgdl"]].rename(index=lambda m: m + 1, level="minute_no").rename(columns={"glucose_mgdl": "g_prev"})
+    rows = terms.join(before, how="inner")
+    rows = rows[rows.glucose_mgdl.between(40, 600) & rows.g_prev.between(40, 600) & rows.intensity.notna()]
+    assert set(fits.index) == set(rows.index.get_level_values("device_id"))
+    for device, part in rows.groupby(level="device_id"):
+        minutes = part.index.get_level_values("minute_no")
+        x = np.column_stack([[-taken.get((device, m - age), 0.0) for m in minutes] for age in range(60)])
+        x = x / part.dawn_resistance.to_numpy(float)[:, None]
+        y = (part.glucose_mgdl - part.g_prev - part.dawn_rise - 8 * part.absorbed + 3 * part.intensity).to_numpy(float)
+        fit = fits.loc[device]
+        left = y - x @ fit.curve
+        assert fit.minutes == len(part) and fit.rss == pytest.approx((left ** 2).sum(), rel=1e-6)
+        # No weight can rise, and none above zero can fall, to make the error smaller.
+        slope, size = x.T @ left, 1e-6 * (1 + np.abs(x.T @ y).max())
+        assert (fit.curve >= 0).all() and (slope < size).all() and (np.abs(slope[fit.curve > 0]) < size).all()
+        assert np.isnan(fit.default_rss) or fit.rss <= fit.default_rss * (1 + 1e-9)
+
+
+def test_known_curve_is_found():
+    draw = np.random.default_rng(3)
+    curve = np.maximum(0, draw.normal(size=60))
+    x = draw.random((500, 60)) * (draw.random((500, 60)) < 0.1)
+    assert np.allclose(fitting.nonnegative_fit(x.T @ x, x.T @ (x @ curve)), curve)
+    assert not fitting.nonnegative_fit(np.zeros((60, 60)), np.zeros(60)).any()
