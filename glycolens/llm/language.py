@@ -46,7 +46,8 @@ def unit_sets(texts: list[str]) -> np.ndarray:
 
 def fit_weights(landmarks: np.ndarray, kernel: np.ndarray, classes: np.ndarray, n_classes: int,
                 ridge: float) -> np.ndarray:
-    """Weights per n-gram and class from landmark sets and the sample's kernel values."""
+    """Weights per n-gram and class from landmark sets and the sample's kernel values; the
+    last ones give 1 for all texts of the sample."""
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     keep = values > 1e-6 * max(values.max(), 1e-12)
     root = vectors[:, keep] / np.sqrt(values[keep])
@@ -54,6 +55,7 @@ def fit_weights(landmarks: np.ndarray, kernel: np.ndarray, classes: np.ndarray,
     share = np.bincount(classes, minlength=n_classes)[classes]
     weight = (1 / share)[:, None]  # every language counts alike
     target = np.where(classes[:, None] == np.arange(n_classes), 1.0, -1.0)
+    target = np.column_stack([target, np.ones(len(classes))])
     gram = features.T @ (weight * features) + ridge * np.eye(features.shape[1])
     return (landmarks.T @ (root @ np.linalg.solve(gram, features.T @ (weight * target)))
             ).astype(np.float32)
@@ -105,9 +107,8 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
     over ``doc_id``) holds: at most ``sample`` of every language, chosen by hash,
     with the first ``landmarks`` of them as landmarks. All rows are scored, with
     their text alone. Returns ``doc_id, lang_pred, score, likeness``; the score (0 to
-    1) compares the learned languages with each other. ``likeness`` is the regression's
-    value for the predicted one, about 1 for texts in it and -1 for texts in others, so
-    a text unlike every learned language has a negative one. A text that is null or has
+    1) compares the learned languages with each other. ``likeness`` is about 1 for texts in
+    learned languages, mixed ones too, and near 0 for texts unlike all of them. A text that is null or has
     no letter is ``und`` with score 0 and likeness null, as is every text if there is
     nothing to learn from. Repeated rows are scored each.
     """
@@ -121,11 +122,12 @@ def identify_languages(docs: DataFrame, learn: Column, landmarks: int = 48, samp
             for at in range(0, part.num_rows, BLOCK):
                 block = part.slice(at, BLOCK)
                 values = unit_sets(block.column("text").to_pylist()) @ weights
+                values, likeness = values[:, :-1], values[:, -1]
                 chance = np.exp(4 * (values - values.max(1, keepdims=True)))
                 best = values.argmax(1)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array([langs[b] for b in best]),
-                     pa.array(1 / chance.sum(1).astype(float)), pa.array(values.max(1).astype(float)),
+                     pa.array(1 / chance.sum(1).astype(float)), pa.array(likeness.astype(float)),
                      block.column("letters")],
                     ["doc_id", "lang_pred", "score", "likeness", "letters"])
 

@@ -298,7 +298,7 @@ def test_letters_always_get_a_learned_language(spark):
     found = {r["doc_id"]: r for r in got.collect()}
     assert {r["lang_pred"] for r in found.values()} == {"en", "de"}
     assert all(found[i]["lang_pred"] == lang and found[i]["likeness"] > 0.5 for i, (_, lang) in enumerate(learned))
-    assert found[17]["likeness"] < 0
+    assert found[16]["likeness"] < 0.5 and found[17]["likeness"] < 0.5
     scores = quality.score_quality(docs, docs.where("doc_id > 6"), everything).collect()
     assert len(scores) == len(ODD) and all(0 <= r["score"] <= 1 for r in scores)
     assert quality.score_quality(empty, empty, everything).count() == 0
