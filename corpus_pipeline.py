@@ -19,14 +19,17 @@ from glycolens.llm.simhash import near_copies
 from glycolens.session import fresh_dir
 
 
-TELLING_CHARS = 200  # shorter texts have too few n-grams to be unlike every language for certain
+# Texts this unlike the learned languages go. Short ones have few n-grams, so they get the benefit of the doubt.
+UNLIKE, UNLIKE_IF_SHORT, SHORT_CHARS = 0.65, 0.5, 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, without letters, or of ``TELLING_CHARS``
-    characters or more and unlike all languages of the table."""
-    found = identify_languages(docs, F.lit(True)).where((F.col("lang_pred") == UNKNOWN) | (F.col("likeness") < 0))
-    gone = (docs["doc_id"] == found["doc_id"]) & ((found["lang_pred"] == UNKNOWN) | (F.length(docs["text"]) >= TELLING_CHARS))
+    """Drop documents without a recognisable language: null, without letters, or unlike all languages
+    of the table. Repeated rows go or stay together."""
+    found = identify_languages(docs, F.lit(True)).where((F.col("lang_pred") == UNKNOWN) | (F.col("likeness") < UNLIKE))
+    short = F.length(docs["text"]) < SHORT_CHARS
+    unlike = found["likeness"] < F.when(short, UNLIKE_IF_SHORT).otherwise(UNLIKE)
+    gone = (docs["doc_id"] == found["doc_id"]) & ((found["lang_pred"] == UNKNOWN) | unlike)
     return docs.join(found, gone, "left_anti")
 
 
