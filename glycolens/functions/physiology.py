@@ -251,6 +251,11 @@ MEAL_WINDOWS = [
 ]
 
 
+def circadian_drift(baseline, h, amplitude) -> Column:
+    """``baseline`` with a daily drift of up to ``amplitude``: lowest at 03:00, highest at 15:00."""
+    return _c(baseline) + _c(amplitude) * F.sin(F.lit(2 * math.pi / 24) * _c(h) - F.lit(0.75 * math.pi))
+
+
 def meal_window(h) -> Column:
     h = _c(h)
     expr = None
@@ -301,7 +306,7 @@ ACTION_PEAK = 45.0  # minutes after the dose of peak action
 ACTION_SPREAD = 450.0  # divisor of the squared distance from the peak
 
 
-def action_weight(age: int) -> float:
-    """Weight of a dose ``age`` minutes old; age 0 counts as 60."""
-    a = ACTION_WINDOW if age == 0 else age
+def action_weight(age: int, wrap_age_zero: bool = True) -> float:
+    """Weight of a dose ``age`` minutes old; age 0 counts as 60 unless told otherwise."""
+    a = ACTION_WINDOW if age == 0 and wrap_age_zero else age
     return math.exp(-((a - ACTION_PEAK) ** 2) / ACTION_SPREAD)

@@ -106,10 +106,13 @@ def align_minutes(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> Da
 PRE_MEAL_LOOKBACK = 5  # minutes before the meal minute searched for a glucose value
 
 
-def audit_boluses(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> DataFrame:
+def audit_boluses(readings: DataFrame, meals: DataFrame, doses: DataFrame, grams_per_unit: float = 0.0,
+                  correction_factor: float = 0.0, target: float = 0.0) -> DataFrame:
     """Per device and meal minute: carbs, the pre-meal glucose, the formula
     dose, the logged dose, whether a dose was missed, and the dosing error.
-    A retrospective data check, not dosing advice."""
+    The formula's carb ratio, correction factor and target glucose are its usual
+    ones where 0. A retrospective data check, not dosing advice."""
+    given = {"grams_per_unit": grams_per_unit, "correction_factor": correction_factor, "target": target}
     meal_min = (meals.distinct().withColumn("minute_no", clock.epoch_minute("ts"))
                 .groupBy("device_id", "minute_no").agg(F.sum("carbs_grams").alias("carbs")))
     dose_min = per_device_minute(doses, "bolus_units", "logged_units")
@@ -128,7 +131,7 @@ def audit_boluses(readings: DataFrame, meals: DataFrame, doses: DataFrame) -> Da
            .withColumnRenamed("meal_minute", "minute_no"))
     out = (meal_min.join(pre, ["device_id", "minute_no"], "left")
                    .join(dose_min, ["device_id", "minute_no"], "left"))
-    formula = ph.formula_bolus(F.col("carbs"), F.col("glucose"))
+    formula = ph.formula_bolus(F.col("carbs"), F.col("glucose"), **{k: v for k, v in given.items() if v})
     return out.select(
         "device_id", clock.minute_to_ts(F.col("minute_no")).alias("minute"), "carbs",
         "glucose", formula.alias("formula_units"),

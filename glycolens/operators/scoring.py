@@ -18,9 +18,10 @@ from glycolens.operators.series import first_copies
 WEEKEND_SHIFT_HOURS = 2.0
 
 
-def time_feature_columns(ts: str = "ts") -> dict:
+def time_feature_columns(ts: str = "ts", tz: str = "UTC") -> dict:
     """Clock-derived columns of ``ts``: hour fraction, weekend shift, activity
-    drive, dawn effect and meal window."""
+    drive, dawn effect and meal window, by the clock of the time zone ``tz``."""
+    ts = F.col(ts) if tz == "UTC" else F.from_utc_timestamp(ts, tz)
     h = clock.hour_fraction(ts)
     weekend = clock.is_weekend(ts)
     a = (h + F.when(weekend, F.lit(WEEKEND_SHIFT_HOURS)).otherwise(F.lit(0.0))) % F.lit(24.0)
@@ -35,21 +36,21 @@ def time_feature_columns(ts: str = "ts") -> dict:
     }
 
 
-def add_time_features(readings: DataFrame, deduplicated: bool = False) -> DataFrame:
+def add_time_features(readings: DataFrame, deduplicated: bool = False, tz: str = "UTC") -> DataFrame:
     """Add h, is_weekend, activity_hour, drive, dawn_rise, dawn_resistance and
-    meal_window (all UTC) to each reading."""
+    meal_window to each reading, by the clock of the time zone ``tz`` (an IANA name)."""
     r = readings if deduplicated else first_copies(readings, ["message_id", "device_id", "ts"])
-    return r.withColumns(time_feature_columns("ts"))
+    return r.withColumns(time_feature_columns("ts", tz))
 
 
-def label_activity(readings: DataFrame, deduplicated: bool = False) -> DataFrame:
+def label_activity(readings: DataFrame, deduplicated: bool = False, tz: str = "UTC") -> DataFrame:
     """Activity mode per reading; intensity is estimated from cadence when the
-    device sends none."""
+    device sends none. ``tz`` is the time zone whose clock tells sleep from rest."""
     r = readings if deduplicated else first_copies(
         readings, ["message_id", "device_id", "ts", "activity_intensity", "steps_per_minute"])
     sent = F.col("activity_intensity")
     est = ph.intensity_from_steps("steps_per_minute")
-    a = time_feature_columns("ts")["activity_hour"]
+    a = time_feature_columns("ts", tz)["activity_hour"]
     return (r.withColumn("intensity", F.coalesce(sent, est))
              .withColumn("estimated", F.when(sent.isNotNull(), F.lit(False))
                          .when(est.isNotNull(), F.lit(True)))

@@ -15,10 +15,12 @@ from glycolens.operators import reports as rp
 from glycolens.operators import scoring as sc
 from glycolens.operators import timeseries as tsr
 from glycolens.operators.cohort import write_cohort
+from glycolens.operators.comparison import compare_simulation
 from glycolens.operators.forecast import forecast_glucose
 from glycolens.operators.patterns import low_warning_patterns
 from glycolens.operators.perturb import perturb_readings
 from glycolens.operators.phases import activity_phases
+from glycolens.operators.rhythm import daily_rhythm
 from glycolens.operators.sensors import sensor_periods
 from glycolens.operators.smoothing import smooth_glucose
 from glycolens.session import fresh_dir
@@ -442,6 +444,17 @@ def ambulatory_glucose_profile_job(spark, base, tz: str = "America/New_York"):
     return rp.ambulatory_glucose_profile(readings, tz)
 
 
+def daily_rhythm_job(spark, base, tz: str = "America/New_York"):
+    (readings,) = _t(spark, base, "readings")
+    return daily_rhythm(readings, tz)
+
+
+def compare_simulation_job(spark, base):
+    """Take the bus messages as a simulator's output and compare them with the recorded readings."""
+    payloads, readings = _t(spark, base, "payloads", "readings")
+    return compare_simulation(pl.ingest_payloads(payloads), curated.dedupe_readings(readings))
+
+
 def explain_low_episodes_job(spark, base):
     return fitting.explain_low_episodes(*_t(spark, base, "readings", "meals", "doses", "profiles"))
 

@@ -86,7 +86,9 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     single = F.when(closed, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
     rest = F.variant_get(F.col("_single"), "$[1]", "variant")
     is_object = F.schema_of_variant(F.col(BODY)).startswith("OBJECT") & rest.isNull()
-    return (payloads.withColumn("_single", single)
+    # Filters on parsed fields would move below a plain projection and parse every body
+    # again. They don't pass a generator, here one that makes a single row.
+    return (payloads.select("*", F.inline(F.array(F.struct(single.alias("_single")))))
             .withColumn(BODY, F.variant_get(F.col("_single"), "$[0]", "variant"))
             .withColumn("is_object", F.coalesce(is_object, F.lit(False))).drop("_single"))
 

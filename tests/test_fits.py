@@ -121,6 +121,70 @@ def test_insulin_curve_is_the_best_without_negative_weights(logs, terms):
         assert np.isnan(fit.default_rss) or fit.rss <= fit.default_rss * (1 + 1e-9)
 
 
+def test_daily_rhythm_is_found(spark, logs):
+    from glycolens.operators.rhythm import daily_rhythm
+    start = datetime(2025, 3, 3, tzinfo=UTC)  # New York is five hours behind, four after 9 March
+    rows = []
+    for minute in range(0, 14 * 1440, 17):
+        at = start + timedelta(minutes=minute)
+        local = (minute / 60 - (5 if at < datetime(2025, 3, 9, 7, tzinfo=UTC) else 4)) % 24
+        wave = float(100 + 10 * np.sin(2 * np.pi * local / 24 - 0.75 * np.pi))
+        rows.append((f"m{minute}", "a", at, at, 0, 0 if minute % 2 else 60, wave, None, float("nan")))
+    table = spark.createDataFrame(rows, "message_id string, device_id string, ts timestamp, arrival_ts timestamp, glucose_mgdl int, "
+                                        "heart_rate_bpm int, hrv_sdnn double, resp_rate_rpm int, skin_temp_c double")
+    got = {r.measure: r for r in daily_rhythm(table, "America/New_York").collect()}
+    assert set(got) == {"heart_rate_bpm", "hrv_sdnn"} and got["hrv_sdnn"].hours == 24
+    assert np.allclose([got["hrv_sdnn"][c] for c in ("base", "amplitude", "peak_hour")], [100, 10, 15])
+    assert got["heart_rate_bpm"].base == pytest.approx(60) and got["heart_rate_bpm"].amplitude < 1e-6
+    few = daily_rhythm(table.where("ts < '2025-03-03 08:00:00'"), "America/New_York").collect()
+    assert {(r.hours, r.base) for r in few} == {(8, None)}
+
+
+def test_comparison_of_distributions(spark, data_root):
+    from glycolens.operators.comparison import SIGNALS, compare_simulation
+    from glycolens.sources import payloads as pl
+    from glycolens.sources.curated import dedupe_readings
+    sides = [pl.ingest_payloads(load(spark, f"{data_root}/odd", "payloads")), dedupe_readings(load(spark, f"{data_root}/odd", "readings"))]
+    got = {(r.measure, r.hour): r for r in compare_simulation(*sides).collect()}
+    swapped = {(r.measure, r.hour): r.distance for r in compare_simulation(*sides[::-1]).collect()}
+    frames = [side.select("ts", *SIGNALS).toPandas() for side in sides]
+    keys = 0
+    for measure in SIGNALS:
+        for hour in range(24):
+            a, b = (np.sort(f.loc[f.ts.dt.hour == hour, measure].dropna().to_numpy(float)) for f in frames)
+            if not len(a) and not len(b):
+                continue
+            row, keys = got[measure, hour], keys + 1
+            assert (row.simulated, row.recorded) == (len(a), len(b))
+            if len(a) and len(b):
+                at = np.concatenate([a, b])
+                want = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
+                assert row.distance == pytest.approx(want) == pytest.approx(swapped[measure, hour])
+                assert row.simulated_mean == pytest.approx(a.mean()) and row.recorded_mean == pytest.approx(b.mean())
+            else:
+                assert row.distance is None
+    assert keys == len(got)
+
+
+def test_model_parameters(spark, logs):
+    """Basal insulin, the first minute's weight and the bolus settings can be given."""
+    from glycolens.functions import physiology as ph
+    from glycolens.operators.meals import audit_boluses
+    readings, meals, doses, profiles = logs
+    plain, more = (mb.insulin_action(readings, doses, profiles, basal_effect=e).toPandas().set_index(["device_id", "minute_no"]).action
+                   for e in (0.0, 1.5))
+    pools = mb.insulin_on_board(readings, doses).toPandas()
+    pools["minute_no"] = pools.minute.astype("datetime64[us]").astype("int64") // 60_000_000 + 1
+    s = profiles.toPandas().set_index("patient_id").insulin_sensitivity_factor
+    basal = pools.set_index(["device_id", "minute_no"]).basal.reindex(plain.index).dropna()
+    want = 1.5 * basal * s.reindex(basal.index.get_level_values(0)).to_numpy()
+    assert len(want) and np.allclose((more - plain).reindex(want.index), want, equal_nan=True)
+    assert ph.action_weight(0, False) == pytest.approx(np.exp(-4.5)) and ph.action_weight(0) == ph.action_weight(60)
+    usual, same, double = (audit_boluses(readings, meals, doses, ratio).agg({"formula_units": "sum"}).first()[0]
+                           for ratio in (0, 15, 7.5))
+    assert usual == same < double
+
+
 def test_known_curve_is_found():
     draw = np.random.default_rng(3)
     curve = np.maximum(0, draw.normal(size=60))

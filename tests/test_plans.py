@@ -23,3 +23,9 @@ def test_plan_shape(spark, data_root, name, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in GLOBAL_AGGREGATES:
         assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.decode_payloads_job, jobs.quarantine_payloads_job, jobs.waveform_summary_job])
+def test_bodies_are_parsed_once(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
