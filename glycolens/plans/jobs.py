@@ -24,7 +24,7 @@ from glycolens.operators.rhythm import daily_rhythm
 from glycolens.operators.sensors import sensor_periods
 from glycolens.operators.smoothing import smooth_glucose
 from glycolens.session import fresh_dir
-from glycolens.sources import curated, payloads as pl, states as st
+from glycolens.sources import archive, curated, payloads as pl, states as st
 from glycolens.sources.replay import write_replay
 from glycolens.sources.rollups import build_rollups, summarise_periods
 from glycolens.sources.tables import load
@@ -426,6 +426,17 @@ def upsert_readings_job(spark, base):
     return curated.merge_in_arrival_order(readings, fresh_dir(spark, "readings"))
 
 
+def compact_archive_job(spark, base):
+    """Store the readings as a stream would leave them, in small files, and compact them."""
+    (readings,) = _t(spark, base, "readings")
+    path = fresh_dir(spark, "archive")
+    archive.store_hourly(readings, path)
+    before = archive.describe_archive(spark, path).select("day", F.col("files").alias("files_before"))
+    archive.compact_archive(spark, path)
+    after = archive.describe_archive(spark, path).withColumnRenamed("files", "files_after")
+    return after.join(before, "day").select("day", "readings", "messages", "files_before", "files_after")
+
+
 def build_vitals_rollups_job(spark, base):
     """Keep hourly summaries of the readings and answer for UTC weeks from them alone."""
     (readings,) = _t(spark, base, "readings")
