@@ -17,6 +17,7 @@ from glycolens.operators import timeseries as tsr
 from glycolens.operators.cohort import write_cohort
 from glycolens.operators.comparison import compare_simulation
 from glycolens.operators.forecast import forecast_glucose
+from glycolens.operators.groups import group_patients
 from glycolens.operators.patterns import low_warning_patterns
 from glycolens.operators.perturb import perturb_readings
 from glycolens.operators.phases import activity_phases
@@ -460,6 +461,11 @@ def daily_rhythm_job(spark, base, tz: str = "America/New_York"):
     return daily_rhythm(readings, tz)
 
 
+def group_patients_job(spark, base):
+    (readings,) = _t(spark, base, "readings")
+    return group_patients(readings, fresh_dir(spark, "group-centres"))
+
+
 def compare_simulation_job(spark, base):
     """Take the bus messages as a simulator's output and compare them with the recorded readings."""
     payloads, readings = _t(spark, base, "payloads", "readings")

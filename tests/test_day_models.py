@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycolens.functions import clock
-from glycolens.operators import sensors
+from glycolens.operators import groups, sensors
 from glycolens.operators.phases import MODES, activity_phases
 from glycolens.operators.smoothing import smooth_glucose
 from glycolens.operators.series import first_copies
@@ -204,6 +204,31 @@ def test_rollups_answer_for_any_period(spark, odd, tmp_path):
                     assert value in valid and (valid < value).mean() <= p / 100 + 0.02 and (valid <= value).mean() >= p / 100 - 0.02
 
 
+def test_groups_of_patients(spark, sf001, tmp_path):
+    table = load(spark, sf001, "readings")
+    got = groups.group_patients(table, f"{tmp_path}/centres").toPandas().sort_values("device_id")
+    again = groups.group_patients(table.repartition(7), f"{tmp_path}/again").toPandas().sort_values("device_id")
+    assert list(got.group_id) == list(again.group_id) and set(got.group_id) == {1, 2, 3, 4, 5}
+    points = np.array(got.profile.tolist())
+    centres = np.array([points[got.group_id == g].mean(0) for g in range(1, 6)])
+    apart = np.sqrt(((points[:, None] - centres) ** 2).sum(2))
+    assert np.allclose(apart.min(1), got.distance) and (apart.argmin(1) + 1 == got.group_id).all()
+    assert (np.diff(centres.mean(1)) > 0).all()
+    saved = spark.read.parquet(f"{tmp_path}/centres").orderBy("group_id").collect()
+    assert np.allclose([r.centre for r in saved], centres)
+    once = first_copies(table).where("glucose_mgdl between 40 and 600")
+    device = got.iloc[0]
+    mean = groups.minute_series(once, ["glucose_mgdl"]).where(F.col("device_id") == device.device_id).toPandas()
+    hours = mean.groupby(mean.ts.dt.hour).glucose_mgdl.mean()
+    assert np.allclose(device.profile, [hours.get(h, mean.glucose_mgdl.mean()) for h in range(24)])
+
+
+def test_few_different_patients(spark, tmp_path):
+    rows = [(d, m, g, None) for d, g in (("a", 100), ("b", 100), ("c", 150)) for m in range(0, 300, 50)]
+    got = groups.group_patients(readings(spark, rows), f"{tmp_path}/centres").orderBy("device_id").collect()
+    assert [(r.group_id, r.distance) for r in got] == [(1, 0), (1, 0), (2, 0)]
+
+
 @pytest.mark.parametrize("job", [smooth_glucose, activity_phases])
 def test_no_readings(spark, job):
     assert job(readings(spark, [])).count() == 0
