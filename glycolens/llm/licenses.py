@@ -2,8 +2,9 @@
 
 A text that repeats a license's wording compresses better when the compressor has
 just seen that wording. The words around every mention of a license are compressed
-with each license's templates as a raw zstandard dictionary; unless that clearly costs
-bytes, its templates are aligned with the words, and all licenses that fit are reported.
+with each license's templates as a raw zstandard dictionary. The licenses are ranked by
+the bytes that this saves; those that save any are confirmed, in this order, by aligning
+their templates with the words.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ NAMES = [
     ("MPL-2.0", "Mozilla Public License, version 2.0"), ("MPL-2.0", "MPL 2.0"),
     *((f"BSD-{n}-Clause", name) for n in (2, 3) for name in (f"BSD {n}-Clause License", f"{n}-Clause BSD License")),
     ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "Creative Commons Zero 1.0"),
+    ("ISC", "ISC License"), ("Zlib", "zlib License"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"), ("EPL-2.0", "Eclipse Public License v2.0"), ("EPL-2.0", "EPL 2.0"),
 ]
 CREATIVE_COMMONS = [
     (f"CC-BY{short}-{version}", name) for version in ("2.0", "2.5", "3.0", "4.0")
@@ -77,6 +80,12 @@ NOTICES = [
     ("BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the "
                      "following acknowledgement"),
     ("CC0-1.0", "CC0 1.0 Universal"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+                "the software and accompanying documentation covered by this license"),
     # Licenses that are named within the text of another one.
     *((None, "combine any covered work with a work licensed under version 3 of the GNU "
              f"{kind}General Public License into a single combined work") for kind in ("", "Affero ")),
@@ -84,8 +93,8 @@ NOTICES = [
 ]
 
 # Single words, since a notice may break its line anywhere. Every notice holds one.
-MARKS = (r"(?i)licen[sc]e|\bhereby\b|\bredistribution|\bdistribution\b|\badvertising\b|\bunencumbered\b|gpl|\bmpl\b|"
-         r"\bapache\b|\bbsd\b|(?-i:\bMIT\b)|\bunder\s+(the\s+)?mit\b|\bcc0|\bcc[ -]by|\bcommons\b")
+MARKS = (r"(?i)licen[sc]e|\bhereby\b|\bredistribut|\bdistribution\b|\badvertising\b|\bunencumbered\b|gpl|\bmpl\b|"
+         r"\bapache\b|\bepl\b|\bbsd\b|(?-i:\bMIT\b)|\bunder\s+(the\s+)?mit\b|\bcc0|\bcc[ -]by|\bcommons\b")
 WORD = re.compile(r"[A-Za-z]+|[0-9]+(?:\.[0-9]+)*")
 SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "gplv": "gpl", "lgplv": "lgpl",
              "agplv": "agpl", "mplv": "mpl", "noderivs": "noderivatives"}
@@ -93,10 +102,11 @@ ARTICLES = {"the", "a", "an"}
 # Words that tell licenses apart, as numbers do: a notice has all of its template's and no others of OTHER.
 OTHER = {"lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 NAMING = OTHER | {"mit", "expat", "apache", "gnu", "gpl", "lgpl", "agpl", "mozilla", "mpl", "bsd", "cc", "by",
-                  "commons", "attribution", "general", "neither", "advertising"}
+                  "commons", "attribution", "general", "neither", "advertising", "isc", "zlib", "boost", "eclipse",
+                  "epl", "organization"}
 STEP = 128
 PADDING = " " * 64  # very short inputs are stored as they are, and the end of a dictionary is not searched
-NOISE = 8  # bytes by which code tables can differ, with a notice of few words in the text
+LEAST_SAVED = 1  # bytes; the shortest notices save two
 SETTINGS = zstandard.ZstdCompressionParameters(window_log=17, chain_log=14, hash_log=14, search_log=6, min_match=3,
                                                target_length=64, strategy=zstandard.STRATEGY_BTOPT)
 NEVER = 1 << 20
@@ -172,6 +182,11 @@ class Matcher:
             seen = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.licenses.append((own, zstandard.ZstdCompressor(compression_params=SETTINGS, dict_data=seen)))
 
+    def rank(self, raw: bytes, alone: int) -> list[tuple[int, list[Template]]]:
+        """Bytes saved and templates of the licenses that save any of the ``alone`` bytes, most first."""
+        saved = [(alone - len(primed.compress(raw)), templates) for templates, primed in self.licenses]
+        return sorted((s for s in saved if s[0] >= LEAST_SAVED), key=lambda s: -s[0])
+
     def __call__(self, text: str) -> list[tuple[str, int, int, list[str]]]:
         """License, offset of its first notice, bytes saved and missing words."""
         own, offsets = words(text)
@@ -181,10 +196,9 @@ class Matcher:
             present, raw = set(part), (" ".join(part) + PADDING).encode()
             alone, array = len(self.plain.compress(raw)), np.array(part)
             extra = np.array([NEVER if w in OTHER else 1 for w in part])
-            for templates, primed in self.licenses:
-                fitting = [t for t in templates if t.naming <= present and t.words[0] in present]
-                if fitting and (saved := alone - len(primed.compress(raw))) > -NOISE:
-                    found += [(first + a, first + b, saved, t) for t in fitting for a, b in t.align(array, extra)]
+            for saved, templates in self.rank(raw, alone):
+                fitting = (t for t in templates if t.naming <= present and t.words[0] in present)
+                found += [(first + a, first + b, saved, t) for t in fitting for a, b in t.align(array, extra)]
         out, ends, passed = {}, set(), 0
         for start, end, saved, template in sorted(found, key=lambda f: (f[0], -f[1], -f[2])):
             if template.name is None:

@@ -267,12 +267,39 @@ BSD_THIRD = """
     ("LGPL-2.1", GNU_HEADER.format("Lesser ", "2.1")), ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
     ("AGPL-3.0", GNU_HEADER.format("Affero ", "3")), ("MPL-2.0", MPL_HEADER),
     ("BSD-2-Clause", BSD_TEXT.format("")), ("BSD-3-Clause", BSD_TEXT.format(BSD_THIRD)),
-    ("CC-BY-SA-3.0", "under a Creative Commons Attribution-ShareAlike 3.0 Unported License")])
+    ("CC-BY-SA-3.0", "under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("ISC", """Permission to use, copy, modify, and distribute this software for any
+     purpose with or without fee is hereby granted, provided that the above
+     copyright notice and this permission notice appear in all copies."""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose,
+     including commercial applications, and to alter it and redistribute it
+     freely, subject to the following restrictions:"""),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization
+     obtaining a copy of the software and accompanying documentation covered by
+     this license (the "Software") to use, reproduce, display, distribute it"""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the
+     terms of the Eclipse Public License v2.0 which accompanies this distribution""")])
 def test_standard_license_wordings(name, text):
     find = licenses.Matcher(licenses.NOTICES)
     assert [f[0] for f in find(text)] == [f[0] for f in find(" ".join(text.split()))] == [name]
 
 
+def test_compression_chooses_the_licenses_to_confirm(monkeypatch):
+    """It passes over most licenses and none that a search with all of them finds; without it, nothing is found."""
+    find, other = licenses.Matcher(licenses.NOTICES), "this is one line of many other words here " * 9
+    texts = [other + text.format("", 3) + other for text in (GNU_HEADER, MPL_HEADER, BSD_TEXT)]
+    texts += [other * n + text + ". " + other for name, text in licenses.NOTICES[::17] if name for n in (0, 1)]
+    ranked, tried = find.rank, []
+    monkeypatch.setattr(find, "rank", lambda *a: tried.append(out := ranked(*a)) or out)
+    chosen = [[f[0] for f in find(text)] for text in texts]
+    assert all(saved == sorted(saved, reverse=True) for saved in ([s for s, _ in out] for out in tried))
+    monkeypatch.setattr(find, "rank", lambda raw, alone: [(0, templates) for templates, _ in find.licenses])
+    assert [[f[0] for f in find(text)] for text in texts] == chosen and sum(map(bool, chosen)) > 20
+    monkeypatch.setattr(find, "rank", ranked)
+    find.licenses = [(templates, find.plain) for templates, _ in find.licenses]
+    assert not any(find(text) for text in texts)
+
+
 def test_every_license_template_finds_itself():
     find = licenses.Matcher(licenses.NOTICES)
     first = ("or ", "and ")  # these go on with a list
