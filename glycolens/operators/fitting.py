@@ -29,15 +29,15 @@ VALID_GLUCOSE = "glucose_mgdl between 40 and 600"
 
 def effect_terms(readings: DataFrame, meals: DataFrame, doses: DataFrame,
                  profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored minute series, and per reading of it what acts on glucose: carbs
-    absorbed, insulin action (and its dose sum), activity intensity and dawn terms."""
+    """The stored minute series, and per reading of it what acts on glucose: carbs on
+    board and absorbed, insulin action (and its dose sum), activity intensity and dawn terms."""
     ms = materialize(minute_series(readings, ["glucose_mgdl", "activity_intensity", "steps_per_minute"]),
                      "minute-series")
     dawn = {k: v for k, v in time_feature_columns("ts").items() if k.startswith("dawn_")}
     intensity = F.coalesce("activity_intensity", ph.intensity_from_steps("steps_per_minute"))
     key = ["device_id", "minute_no"]
     terms = (ms.withColumns(dawn | {"intensity": intensity})
-             .join(carbs_on_board(readings, meals, ms).select(*key, "absorbed"), key)
+             .join(carbs_on_board(readings, meals, ms).select(*key, "carbs_on_board", "absorbed"), key)
              .join(insulin_action(readings, doses, profiles, ms).select(*key, "dose_sum", "action"), key))
     return ms, terms
 
@@ -56,8 +56,8 @@ def explain_low_episodes(readings: DataFrame, meals: DataFrame, doses: DataFrame
     glucose in the ``minutes`` before it, in mg/dL, and which lowered it most.
 
     Each episode looks its minutes up with an equi-join."""
-    _, terms = effect_terms(readings, meals, doses, profiles)
-    lows = (low_glucose_episodes(readings).select("device_id", "start_minute", "minutes", "nadir")
+    ms, terms = effect_terms(readings, meals, doses, profiles)
+    lows = (low_glucose_episodes(readings, ms).select("device_id", "start_minute", "minutes", "nadir")
             .withColumn("start_no", clock.epoch_minute("start_minute")))
     wanted = lows.select("device_id", "start_no", F.explode(F.sequence(
         F.col("start_no") - minutes, F.col("start_no") - 1)).alias("minute_no"))

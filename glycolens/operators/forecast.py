@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from glycolens.functions import clock
 from glycolens.operators.fitting import VALID_GLUCOSE, effect_terms
-from glycolens.operators.metabolic import carbs_on_board, insulin_on_board
+from glycolens.operators.metabolic import insulin_on_board
 from glycolens.operators.series import MINUTES_PER_DAY, with_day_buckets
 from glycolens.session import fresh_dir, materialize
 
@@ -40,8 +40,7 @@ def forecast_inputs(readings: DataFrame, meals: DataFrame, doses: DataFrame,
     pool = insulin_on_board(readings, doses, ms).select(
         "device_id", clock.epoch_minute("minute").alias("minute_no"), "rapid")
     slot = F.floor(F.col("minute_no") % MINUTES_PER_DAY / SLOT_MINUTES).cast("int")
-    return (means.join(terms.select(*key, "minute", "absorbed", "dose_sum", "intensity"), key)
-            .join(carbs_on_board(readings, meals, ms).select(*key, "carbs_on_board"), key)
+    return (means.join(terms.select(*key, "minute", "carbs_on_board", "absorbed", "dose_sum", "intensity"), key)
             .join(pool, key).join(later, key, "left")
             .withColumns({"slot": slot, "intensity": F.coalesce("intensity", F.lit(0.0))}))
 

@@ -229,10 +229,10 @@ def episodes(ms: DataFrame, flag: F.Column, measures: list) -> DataFrame:
               .drop("_run"))
 
 
-def low_glucose_episodes(readings: DataFrame) -> DataFrame:
+def low_glucose_episodes(readings: DataFrame, ms: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive minutes below 70 mg/dL: start, end, length, nadir
-    and peak severity."""
-    ms = minute_series(readings, ["glucose_mgdl"])
+    and peak severity. ``ms`` is the readings' minute series when the caller already has it."""
+    ms = minute_series(readings, ["glucose_mgdl"]) if ms is None else ms
     ep = episodes(ms, F.col("glucose_mgdl") < ph.LOW_GLUCOSE,
                   [F.min("glucose_mgdl").alias("nadir")])
     return ep.withColumn("peak_severity", ph.severity("nadir"))

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from glycolens.functions import clock
 from glycolens.operators.series import first_copies
-from glycolens.session import materialize
+from glycolens.session import fresh_dir, materialize
 from glycolens.sources.tables import READINGS, path_exists
 
 # The curated readings table as written, with its date partition column.
@@ -64,12 +64,25 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
     merge_dates(batch, table_path, CURATED_READINGS, latest_per_key)
 
 
+def arrival_batches(readings: DataFrame, days: int) -> Iterator[tuple[int, DataFrame]]:
+    """Readings in batches of ``days`` days of arrival, with the first epoch day of each.
+
+    They are stored once by batch, so each batch reads its own files only."""
+    spark, path = readings.sparkSession, fresh_dir(readings.sparkSession, "arrival-batches")
+    first = F.floor(clock.epoch_day("arrival_ts") / days) * days
+    (readings.withColumn("first_day", first).hint("rebalance", "first_day")
+     .write.partitionBy("first_day").parquet(path))
+    schema = T.StructType([*readings.schema.fields, T.StructField("first_day", T.LongType())])
+    stored = spark.read.schema(schema).parquet(path)
+    for (day,) in stored.select("first_day").distinct().orderBy("first_day").collect():
+        yield day, stored.where(F.col("first_day") == day).drop("first_day")
+
+
 def merge_in_arrival_order(readings: DataFrame, table_path: str, days: int = 14) -> DataFrame:
     """Merge readings into the curated table, one batch per ``days`` days of arrival,
     and return the table."""
-    period = F.floor(clock.epoch_day("arrival_ts") / days)
-    for (number,) in readings.select(period.alias("p")).distinct().orderBy("p").collect():
-        merge_batch(readings.where(period.eqNullSafe(F.lit(number))), table_path)
+    for _, batch in arrival_batches(readings, days):
+        merge_batch(batch, table_path)
     if not path_exists(readings.sparkSession, table_path):
         return readings
     return (readings.sparkSession.read.schema(CURATED_READINGS).parquet(table_path)
