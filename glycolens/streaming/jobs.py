@@ -442,9 +442,8 @@ def stream_latest_state_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the feature stream over what is available now and return its sink."""
-    from glycolens.streaming.features import stream_features
-    return _to_parquet(stream_features(load_stream(spark, base, "readings"),
-                                       load_stream(spark, base, "meals"),
-                                       load_stream(spark, base, "doses"),
-                                       load(spark, base, "profiles")),
-                       spark, "stream-features")
+    from glycolens.streaming.features import rocksdb_state, stream_features
+    features = stream_features(load_stream(spark, base, "readings"), load_stream(spark, base, "meals"),
+                               load_stream(spark, base, "doses"), load(spark, base, "profiles"))
+    with rocksdb_state(spark):
+        return _to_parquet(features, spark, "stream-features")

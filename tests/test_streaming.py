@@ -5,6 +5,7 @@ a file stream reads them over several micro-batches with nothing late; every
 row a stream emits must then equal the batch result for the same key.
 """
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ import pytest
 
 from conftest import assert_same
 from glycolens.operators import metabolic as mb
-from glycolens.sources.tables import load, load_stream
+from glycolens.sources.tables import DOSES, MEALS, READINGS, load, load_stream
 from glycolens.streaming import jobs as streams
 from glycolens.streaming.features import start_features
 
@@ -108,6 +109,42 @@ def test_features_resume_after_restart(spark, sorted_tables, tmp_path):
     assert_same(resumed.select(*cols).toPandas(), common.select(*cols).toPandas(), rel=1e-9)
 
 
+def test_idle_devices_leave_the_feature_state(spark, tmp_path):
+    """Three made-up devices: one sends all the time, one returns after 40 days, one never does."""
+    start = dt.datetime(2025, 3, 4, 12, 0)
+    hours = [0, 40 * 24, 40 * 24 + 1, 40 * 24 + 2, 40 * 24 + 3]
+    senders = [("steady", "returns", "gone"), ("steady",), ("steady",), ("steady", "returns"), ("steady",)]
+    for table, schema in (("readings", READINGS), ("meals", MEALS), ("doses", DOSES)):
+        (tmp_path / f"{table}.parquet").mkdir()
+        for i, (hour, devices) in enumerate(zip(hours, senders)):
+            ts = start + dt.timedelta(hours=hour)
+            rows = [{"message_id": f"{device}-{i}", "device_id": device, "ts": ts, "arrival_ts": ts,
+                     "glucose_mgdl": 100 + i, "activity_intensity": 0.5} for device in devices]
+            path = tmp_path / f"{table}.parquet" / f"part-{i}.parquet"
+            pq.write_table(spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows],
+                                                 schema).toArrow(), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    profiles = spark.createDataFrame([("steady", 1.0)], "patient_id string, insulin_sensitivity_factor double")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    start_features(*(load_stream(spark, str(tmp_path), t, 1) for t in ("readings", "meals", "doses")), profiles,
+                   out, cp, available_now=True)
+
+    got = {(x["device_id"], x["glucose_mgdl"]): x for x in spark.read.parquet(out).collect()}
+    assert set(got) == {("steady", 100), ("steady", 101), ("steady", 102), ("steady", 103),
+                        ("returns", 100), ("returns", 103), ("gone", 100)}
+    assert got["steady", 103]["rate"] == pytest.approx(1 / 60)
+    assert got["steady", 103]["trend"] == "STABLE"
+    first, again = got["returns", 100], got["returns", 103]
+    assert again["rate"] is None and again["trend"] is None
+    assert (again["rapid"], again["basal"], again["fatigue"]) == (first["rapid"], first["basal"], first["fatigue"])
+
+    operator = (spark.read.format("state-metadata").load(cp)
+                .where("operatorName like 'transformWithState%'").first()["operatorId"])
+    kept = (spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "models")
+            .load(cp).select("key.device_id").collect())
+    assert {x["device_id"] for x in kept} == {"steady", "returns"}
+
+
 def _rows(df, cols):
     return df.select(*cols).toPandas()
 
