@@ -9,6 +9,7 @@ text by Myers' bit-parallel edit distance.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycolens.llm.arrow import byte_slices
+from glycolens.session import materialize
 
 EDIT_SHARE = 0.06
-MOST_ITEMS = 200_000
+ITEMS_AT_ONCE = 100_000
 
 
 def normalise(text: str | None) -> str:
@@ -92,7 +94,8 @@ class Finder:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         id_col: str = "doc_id", text_col: str = "text",
+                         items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Every document and the benchmark items that it contains.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts as contained if some
@@ -100,18 +103,26 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     single-character edits, letter case and runs of white space aside. Returns
     ``doc_id, item_id, edits``, one row per pair. Null or empty texts and items match
     nothing; items with equal text are all reported; repeated document rows are
-    searched each. The benchmark (at most 200,000 items) is sent to every task; the
-    documents are not shuffled.
+    searched each. A benchmark of any size is dealt by hash into slices of about
+    ``items_at_once`` items. Each slice in turn is sent to every task and searched in
+    all documents, and its matches are stored; the documents are not shuffled.
     """
-    rows = benchmark.select("item_id", "text").limit(MOST_ITEMS + 1).collect()
-    if len(rows) > MOST_ITEMS:
-        raise ValueError(f"over {MOST_ITEMS} benchmark items")
+    items = benchmark.select("item_id", "text").distinct()
+    slices = max(1, -(-items.count() // items_at_once))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return reduce(DataFrame.unionByName, (
+        materialize(_search(source, items.where(number == i), edit_share), "benchmark-matches")
+        for i in range(slices)))
+
+
+def _search(source: DataFrame, items: DataFrame, edit_share: float) -> DataFrame:
+    """All matches of one slice of items."""
     same = defaultdict(set)
-    for row in rows:
+    for row in items.collect():
         same[normalise(row["text"])].add(row["item_id"])
     same.pop("", None)
     texts = dict(enumerate(sorted(same)))
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def find(batches):
@@ -126,7 +137,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
                     [part.column("doc_id").take(pa.array(row)), pa.array(item), pa.array(edits, pa.int32())],
                     ["doc_id", "item_id", "edits"])
 
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
+    item_type = items.schema["item_id"].dataType.simpleString()
     return source.mapInArrow(find, f"doc_id {id_type}, item_id {item_type}, edits int")
 
 

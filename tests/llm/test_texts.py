@@ -186,6 +186,7 @@ def test_benchmark_items(spark, docs, empty):
             if edits <= int(len(benchmarks.normalise(item)) * benchmarks.EDIT_SHARE):
                 want.add((i, key, edits))
     assert got == want and want
+    assert {tuple(r) for r in benchmarks.find_benchmark_items(rows, bench, items_at_once=4).collect()} == want
     assert benchmarks.find_benchmark_items(docs, bench).count() == 0
     assert benchmarks.find_benchmark_items(empty, bench.limit(0)).count() == 0
 
