@@ -19,7 +19,6 @@ from glycolens.session import materialize
 
 SHARD_ROWS = 16384
 BUILD_BLOCK = 256
-QUERY_BLOCK = 512
 LINKS = 24
 SEARCH_WIDTH = 64
 
@@ -160,42 +159,46 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, width: int =
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every query, itself excluded.
 
-    Queries travel in blocks, each to every shard. The score is the cosine of the
-    original vectors in double precision; ties go to the smaller id.
+    Every query goes to every shard. A shard's task reads its graph once and then answers
+    the queries one after the other, so neither side is held as a whole, in a task or in
+    the driver. The score is the cosine of the original vectors in double precision; ties
+    go to the smaller id.
     """
-    rows = _usable(queries, id_col, vector_col)
-    blocks = max(1, -(-rows.count() // QUERY_BLOCK))
-    grouped = (rows.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
-               .groupBy("block", "size").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    # A fixed number of partitions, so that few bytes still spread over many tasks.
-    pairs = index.repartition(shards, "size", "shard").join(
-        grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), ["size", "shard"])
+    asked = (_usable(queries, id_col, vector_col)
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    # Without an id, a graph sorts before its queries. A fixed number of partitions, so
+    # that few bytes still spread over many tasks.
+    parts = (index.unionByName(asked, allowMissingColumns=True).repartition(shards, "size", "shard")
+             .sortWithinPartitions("size", "shard", "vec_id"))
 
     def search(batches):
+        place = graph = None
         for batch in batches:
+            out = []
             for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row]
-                vectors = np.frombuffer(get("vectors").as_py(), "<f8").reshape(-1, get("size").as_py())
-                ids, starts = (np.frombuffer(get(n).as_py(), "<i8") for n in ("ids", "starts"))
-                graph = Graph(vectors, [np.frombuffer(level, "<i4").reshape(len(vectors), -1)
-                                        for level in get("levels").as_py()])
-                lengths = np.linalg.norm(vectors, axis=1)
-                out = []
-                for query in get("queries").as_py():
-                    vector = np.array(query["vector"])
+                get = lambda name: batch.column(name)[row].as_py()
+                here, query = (get("size"), get("shard")), get("vec_id")
+                if query is None:
+                    place, vectors = here, np.frombuffer(get("vectors"), "<f8").reshape(-1, get("size"))
+                    ids, starts = (np.frombuffer(get(n), "<i8") for n in ("ids", "starts"))
+                    graph = Graph(vectors, [np.frombuffer(level, "<i4").reshape(len(vectors), -1)
+                                            for level in get("levels")])
+                    lengths = np.linalg.norm(vectors, axis=1)
+                elif here == place:
+                    vector = np.array(get("vector"))
                     norm = np.linalg.norm(vector)
                     nodes = np.array(graph.search((vector / norm).astype(np.float32), width))
                     scores = vectors[nodes] @ vector / (lengths[nodes] * norm)
                     best = [(-score, int(i)) for node, score in zip(nodes.tolist(), scores.tolist())
                             for i in ids[starts[node]:min(starts[node + 1], starts[node] + k + 1)]
-                            if i != query["vec_id"]]
-                    out += [(query["vec_id"], i, -score) for score, i in heapq.nsmallest(k, best)]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)],
-                                                     ["query_id", "vec_id", "score"])
+                            if i != query]
+                    out += [(query, i, -score) for score, i in heapq.nsmallest(k, best)]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)],
+                                                 ["query_id", "vec_id", "score"])
 
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
+    found = parts.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

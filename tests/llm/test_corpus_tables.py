@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glycolens.llm import language, neighbours, quality
+from glycolens.session import materialize
 
 
 def test_languages_held_out(spark, data_root):
@@ -63,6 +64,15 @@ def test_equal_vectors_are_all_found(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table["vec_id"] == 3).count() == 0
 
 
+def test_queries_are_not_multiplied_by_shards_in_the_driver(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 60)], "vec_id long, embedding array<double>")
+    index = materialize(neighbours.build_index(table, shard_rows=10), "small-shards")
+    found = neighbours.search_index(index, table.where("vec_id % 5 = 0"), k=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    near = {r["query_id"]: r["vec_id"] for r in found.where("rank = 1").collect()}
+    assert len(near) == 11 and all(abs(a - b) == 1 for a, b in near.items())
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_pipeline_packs_what_its_stages_keep(spark, data_root, name):
     base = os.path.join(data_root, name)
