@@ -20,7 +20,7 @@ from glycolens.functions import physiology as ph
 from glycolens.operators.metabolic import (CARB_RISE, EXERCISE_UPTAKE, carbs_on_board,
                                            insulin_action, insulin_on_board)
 from glycolens.operators.scoring import time_feature_columns
-from glycolens.operators.series import minute_series, per_device_minute
+from glycolens.operators.series import looked_up, minute_series, per_device_minute
 from glycolens.operators.timeseries import low_glucose_episodes, minute_before
 from glycolens.session import materialize
 
@@ -61,7 +61,7 @@ def explain_low_episodes(readings: DataFrame, meals: DataFrame, doses: DataFrame
             .withColumn("start_no", clock.epoch_minute("start_minute")))
     wanted = lows.select("device_id", "start_no", F.explode(F.sequence(
         F.col("start_no") - minutes, F.col("start_no") - 1)).alias("minute_no"))
-    sums = (wanted.join(terms, ["device_id", "minute_no"]).groupBy("device_id", "start_no")
+    sums = (looked_up(wanted).join(terms, ["device_id", "minute_no"]).groupBy("device_id", "start_no")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.sum(F.col("action") / F.col("dawn_resistance")).alias("insulin_drop"),
                  F.sum(F.lit(EXERCISE_UPTAKE) * F.col("intensity")).alias("exercise_drop"),
@@ -177,8 +177,8 @@ def fit_insulin_curve(readings: DataFrame, meals: DataFrame, doses: DataFrame, p
                        "glucose-changes")
     taken = per_device_minute(doses.where("bolus_units is not null"), "bolus_units", "units")
     age = F.explode(F.sequence(F.lit(0), F.lit(ph.ACTION_WINDOW - 1))).alias("age")
-    acting = (taken.select("device_id", "minute_no", "units", age)
-              .select("device_id", (F.col("minute_no") + F.col("age")).alias("minute_no"), "age", "units")
+    acting = (looked_up(taken.select("device_id", "minute_no", "units", age)
+                        .select("device_id", (F.col("minute_no") + F.col("age")).alias("minute_no"), "age", "units"))
               .join(used, ["device_id", "minute_no"])
               .select("device_id", "minute_no", "y", "age", (F.col("units") / F.col("dawn_resistance")).alias("u"))
               .groupBy("device_id", "minute_no", "y").agg(F.collect_list(F.struct("age", "u")).alias("doses")))
@@ -229,13 +229,13 @@ def fit_bolus_settings(readings: DataFrame, meals: DataFrame, doses: DataFrame)
     near = dose.select("device_id", "units", F.col("minute_no").alias("dose_no"), F.explode(F.sequence(
         F.col("minute_no") - DOSE_REACH, F.col("minute_no") + DOSE_REACH)).alias("minute_no"))
     distance = F.struct(F.abs(F.col("minute_no") - F.col("dose_no")), "minute_no")
-    taken = (near.join(meal, ["device_id", "minute_no"]).groupBy("device_id", "dose_no", "units")
+    taken = (looked_up(near).join(meal, ["device_id", "minute_no"]).groupBy("device_id", "dose_no", "units")
              .agg(F.min_by("minute_no", distance).alias("minute_no"))
              .groupBy("device_id", "minute_no").agg(F.sum("units").alias("units")))
     glucose = (minute_series(readings, ["glucose_mgdl"]).where(VALID_GLUCOSE)
                .select("device_id", F.col("minute_no").alias("seen_no"), "glucose_mgdl"))
-    before = (meal.select("device_id", "minute_no", F.explode(F.sequence(
-                  F.col("minute_no") - GLUCOSE_BEFORE, F.col("minute_no") - 1)).alias("seen_no"))
+    before = (looked_up(meal.select("device_id", "minute_no", F.explode(F.sequence(
+                  F.col("minute_no") - GLUCOSE_BEFORE, F.col("minute_no") - 1)).alias("seen_no")))
               .join(glucose, ["device_id", "seen_no"]).groupBy("device_id", "minute_no")
               .agg(F.max_by("glucose_mgdl", "seen_no").alias("g")))
     used = meal.join(taken, ["device_id", "minute_no"]).join(before, ["device_id", "minute_no"])

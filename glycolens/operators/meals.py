@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glycolens.functions import clock
 from glycolens.functions import physiology as ph
-from glycolens.operators.series import (carry_last, first_copies, minute_series,
+from glycolens.operators.series import (carry_last, first_copies, looked_up, minute_series,
                                         per_device_minute, with_minute)
 from glycolens.session import materialize
 
@@ -124,7 +124,7 @@ def audit_boluses(readings: DataFrame, meals: DataFrame, doses: DataFrame, grams
         "device_id", F.col("minute_no").alias("meal_minute"),
         F.explode(F.sequence(F.col("minute_no") - PRE_MEAL_LOOKBACK, F.col("minute_no") - 1))
          .alias("minute_no"))
-    pre = (lookups.join(last_in_minute, ["device_id", "minute_no"])
+    pre = (looked_up(lookups).join(last_in_minute, ["device_id", "minute_no"])
            .groupBy("device_id", "meal_minute")
            .agg(F.max_by(F.col("_last.glucose_mgdl"),
                          F.struct(F.col("_last.ts"), F.col("_last.message_id"))).alias("glucose"))

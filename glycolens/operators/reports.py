@@ -15,7 +15,7 @@ from glycolens.functions import clock
 from glycolens.functions import physiology as ph
 from glycolens.operators.profiles import enrich_profiles
 from glycolens.operators.scoring import label_activity
-from glycolens.operators.series import first_copies, minute_series, per_device_minute
+from glycolens.operators.series import first_copies, looked_up, minute_series, per_device_minute
 
 DEDUP_SQL = ("with r as (select * from readings qualify row_number() over "
              "(partition by message_id order by arrival_ts) = 1)\n")
@@ -528,7 +528,7 @@ def meal_response(readings: DataFrame, meals: DataFrame, horizon: int = MEAL_RES
     after = F.col("g").isNotNull() & (offset >= 0)
     # The highest glucose after the meal, the earliest minute first on ties.
     top = F.max(F.when(after, F.struct(F.col("g").alias("g"), (-offset).alias("early"))))
-    out = (lookups.join(ms, ["device_id", "minute_no"], "left")
+    out = (looked_up(lookups).join(ms, ["device_id", "minute_no"], "left")
            .groupBy("device_id", "meal_no", "carbs")
            .agg(F.max_by(F.col("g"), F.when(before & F.col("g").isNotNull(), F.col("minute_no")))
                 .alias("baseline"),

@@ -29,3 +29,13 @@ def test_plan_shape(spark, data_root, name, job):
 def test_bodies_are_parsed_once(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.explain_low_episodes_job, jobs.meal_response_job, jobs.audit_boluses_job,
+                                 jobs.fit_bolus_settings_job, jobs.fit_insulin_curve_job])
+def test_exploded_minutes_do_not_pass_through_the_driver(spark, data_root, job):
+    found = job(spark, os.path.join(data_root, "sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for part in plan.split("BroadcastExchange")[1:]:
+        assert "Generate explode" not in re.split(r"ShuffleQueryStage|Exchange|Join", part)[0]
