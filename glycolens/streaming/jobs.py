@@ -177,6 +177,14 @@ def stream_publish_payloads_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(f"{out}/messages").select(*MESSAGES.fieldNames())
 
 
+def _stored(rows: DataFrame, folder: str, epoch_id: int, *by: str) -> DataFrame:
+    """Rows of one micro-batch, written once (partitioned ``by`` columns) and read back, so
+    that the work behind them isn't done again for every sink and log that they go to."""
+    path = epoch_path(folder, epoch_id)
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(*by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def start_publish(reading_stream: DataFrame, log: str, checkpoint: str, sink: Sink = None,
                   available_now: bool = False):
     """Publish new readings as wire messages to ``sink`` every trigger.
@@ -209,19 +217,14 @@ def start_routes(reading_stream: DataFrame, routes: DataFrame, log_path: str, ch
     names = [r[0] for r in routes.select("route_name").distinct().orderBy("route_name").collect()]
 
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-
         def store(readings: DataFrame) -> DataFrame:
-            accepted = epoch_path(f"{checkpoint}/accepted", epoch_id)
-            readings.write.mode("overwrite").parquet(accepted)
-            readings = spark.read.schema(readings.schema).parquet(accepted)
-            routed = pl.match_routes(readings, routes).withColumnRenamed("payload", "body").persist()
-            try:
-                for name in names:
-                    messages = routed.where(F.col("route_name") == name).select(*MESSAGES.fieldNames())
-                    deliver(messages, sink_of(name), epoch_path(f"{log_path}/{folder_name(name)}", epoch_id), epoch_id)
-            finally:
-                routed.unpersist()
+            readings = _stored(readings, f"{checkpoint}/accepted", epoch_id)
+            routed = pl.match_routes(readings, routes).withColumnRenamed("payload", "body").select(
+                *MESSAGES.fieldNames(), F.concat(F.lit("route-"), "route_name").alias("route"))
+            routed = _stored(routed, f"{checkpoint}/routed", epoch_id, "route")
+            for name in names:
+                messages = routed.where(F.col("route") == f"route-{name}").drop("route")
+                deliver(messages, sink_of(name), epoch_path(f"{log_path}/{folder_name(name)}", epoch_id), epoch_id)
             return readings
 
         keep_new_messages(batch, epoch_id, os.path.join(checkpoint, "kept"), "arrival_ts", "arrival_ts", store)
@@ -250,7 +253,8 @@ def read_routed(routes: DataFrame, path: str) -> DataFrame:
 def stream_route_payloads_job(spark: SparkSession, base: str) -> DataFrame:
     out, routes = fresh_dir(spark, "stream-routes"), load(spark, base, "routes")
     start_routes(load_stream(spark, base, "readings"), routes, f"{out}/log", f"{out}/checkpoint",
-                 lambda name: {"format": "parquet", "path": f"{out}/routes/{folder_name(name)}"}, available_now=True)
+                 lambda name: {"format": "parquet", "path": f"{out}/routes/{folder_name(name)}", "compression": "zstd"},
+                 available_now=True)
     return read_routed(routes, f"{out}/routes")
 
 

@@ -137,6 +137,18 @@ def test_routes_of_a_stream_equal_those_of_the_table(spark, odd, tmp_path):
         assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("job", [streams.stream_route_payloads_job])
+def test_repeats_are_dropped_once_for_all_sinks(spark, odd, monkeypatch, job):
+    plans = []
+
+    def deliver(messages, *rest):
+        plans.append(messages._jdf.queryExecution().executedPlan().toString())
+        return publish.deliver(messages, *rest)
+    monkeypatch.setattr(streams, "deliver", deliver)
+    assert job(spark, odd).count() and plans
+    assert not [plan for plan in plans if "Aggregate" in plan or "InMemoryTableScan" in plan]
+
+
 def test_health_of_every_batch(spark, tmp_path, caplog, monkeypatch):
     bus, out = f"{tmp_path}/payloads.parquet", f"{tmp_path}/out"
 
