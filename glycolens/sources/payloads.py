@@ -265,19 +265,21 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
     return first_copies(readings)
 
 
-def write_payloads(readings: DataFrame, path: str | None = None, fmt: str = "text") -> DataFrame | None:
+def write_payloads(readings: DataFrame, path: str | None = None, fmt: str = "text",
+                   compression: str = "gzip") -> DataFrame | None:
     """Publish each message once (its first arrival) as JSON lines in folder
     partitions ``event_date=YYYY-MM-DD`` (UTC date of ts).
 
     Only the dates present are replaced (dynamic partition overwrite), so a
-    rerun over the same readings leaves other dates alone. Without ``path``
+    rerun over the same readings leaves other dates alone. Lines repeat all field
+    names, so their files are compressed to a small part of the text (``compression``
+    is a codec of Spark's text files, or none). Without ``path``
     the lines go to the console. Returns the written lines read back.
     """
-    lines = (first_arrivals(readings)
-             .select(clock.utc_date("ts").alias("event_date"),
-                     F.col("message_id"), encode_body().alias("body")))
+    first = first_arrivals(readings).withColumn("event_date", clock.utc_date("ts"))
     if path is not None:  # few files per date, whatever the number of shuffle partitions
-        lines = lines.hint("rebalance", "event_date")
+        first = first.hint("rebalance", "event_date")
+    lines = first.select("event_date", "message_id", encode_body().alias("body"))
     if path is None:
         for line in lines.select("body").toLocalIterator():
             print(line["body"])
@@ -285,7 +287,8 @@ def write_payloads(readings: DataFrame, path: str | None = None, fmt: str = "tex
     spark = readings.sparkSession
     if fmt == "text":
         (lines.select("event_date", "body").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").text(path))
+         .option("partitionOverwriteMode", "dynamic").option("compression", compression)
+         .partitionBy("event_date").text(path))
         return read_payload_lines(spark, path)
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").format(fmt).save(path))

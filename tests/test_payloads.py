@@ -225,6 +225,12 @@ def test_encode_writes_nulls_and_offsets(spark):
         "2025-03-03T01:02:04+00:00"
 
 
+def test_written_lines_take_a_small_part_of_their_text(spark, sf001, tmp_path):
+    back = pl.write_payloads(load(spark, sf001, "readings"), str(tmp_path / "lines"))
+    text = back.selectExpr("sum(octet_length(body))").first()[0]
+    assert 0 < sum(f.stat().st_size for f in tmp_path.glob("lines/event_date=*/part-*")) < text / 3
+
+
 def test_write_payloads_reads_back_each_message_once(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     readings = load(spark, folder, "readings")
