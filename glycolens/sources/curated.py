@@ -45,15 +45,16 @@ def merge_dates(batch: DataFrame, table_path: str, schema: T.StructType,
     Only the dates the batch touches (their list is bounded by the calendar) are
     read, united with the batch, passed through ``reduce`` and rewritten. They are
     staged in a fresh folder first, because a Spark job cannot overwrite the files
-    it is reading.
+    it is reading. ``reduce`` leaves the rows of a date together, in few partitions, so
+    they go from there to few files without another shuffle.
     """
     spark = batch.sparkSession
     dates = [r[0] for r in batch.select("event_date").distinct().collect()]
     if path_exists(spark, table_path):
         stored = spark.read.schema(schema).parquet(table_path)
         batch = stored.where(F.col("event_date").isin(dates)).unionByName(batch)
-    merged = materialize(reduce(batch).hint("rebalance", "event_date"), "merged-dates")
-    (merged.hint("rebalance", "event_date").write.mode("overwrite")
+    merged = materialize(reduce(batch), "merged-dates")
+    (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
 
 
@@ -61,7 +62,8 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
     """Merge one batch of readings into the curated table at ``table_path``.
     Merging the same batch again leaves the table unchanged."""
     batch = batch.select(*READINGS.fieldNames()).withColumn("event_date", clock.utc_date("ts"))
-    merge_dates(batch, table_path, CURATED_READINGS, latest_per_key)
+    # Ranges of ts hold all rows of a key, and of few dates: one shuffle serves both.
+    merge_dates(batch, table_path, CURATED_READINGS, lambda rows: latest_per_key(rows.repartitionByRange("ts")))
 
 
 def arrival_batches(readings: DataFrame, days: int) -> Iterator[tuple[int, DataFrame]]:
@@ -70,8 +72,7 @@ def arrival_batches(readings: DataFrame, days: int) -> Iterator[tuple[int, DataF
     They are stored once by batch, so each batch reads its own files only."""
     spark, path = readings.sparkSession, fresh_dir(readings.sparkSession, "arrival-batches")
     first = F.floor(clock.epoch_day("arrival_ts") / days) * days
-    (readings.withColumn("first_day", first).hint("rebalance", "first_day")
-     .write.partitionBy("first_day").parquet(path))
+    readings.withColumn("first_day", first).write.partitionBy("first_day").parquet(path)
     schema = T.StructType([*readings.schema.fields, T.StructField("first_day", T.LongType())])
     stored = spark.read.schema(schema).parquet(path)
     for (day,) in stored.select("first_day").distinct().orderBy("first_day").collect():

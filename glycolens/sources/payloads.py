@@ -208,7 +208,8 @@ def run_ingest(payloads: DataFrame, curated_path: str, quarantine_path: str) ->
     try:
         curated = (prepared.where(F.col("reason").isNull())
                    .select(*CURATED_COLUMNS).withColumn("event_date", clock.utc_date("ts")))
-        merge_dates(curated, curated_path, CURATED, first_copy_of_message)
+        merge_dates(curated, curated_path, CURATED,
+                    lambda rows: first_copy_of_message(rows).hint("rebalance", "event_date"))
         invalid = invalid_messages(prepared)
         if path_exists(payloads.sparkSession, quarantine_path):
             stored = payloads.sparkSession.read.schema(invalid.schema).parquet(quarantine_path)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycolens.operators import metabolic, scoring
+from glycolens.session import materialize
 from glycolens.sources import curated, payloads, states
 from glycolens.sources.tables import PAYLOADS, READINGS, STATES, load
 
@@ -73,6 +74,18 @@ def test_merging_in_batches_equals_merging_at_once(spark, sf001, tmp_path):
     assert len(files) <= 2 * len(list((tmp_path / "table").glob("event_date=*")))
 
 
+def test_a_merge_shuffles_its_rows_once(spark, sf001, tmp_path, monkeypatch):
+    plans = []
+
+    def store(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, name)
+    monkeypatch.setattr(curated, "materialize", store)
+    for _ in range(2):
+        curated.merge_batch(load(spark, sf001, "readings"), str(tmp_path / "table"))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 def test_failed_snapshot_leaves_the_old_one(spark, sf001, tmp_path):
     rows, path = load(spark, sf001, "states"), str(tmp_path / "snapshot")
     states.write_snapshot(rows, path)
