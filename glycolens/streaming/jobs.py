@@ -173,7 +173,7 @@ def stream_scores_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_publish_payloads_job(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "stream-publish")
     start_publish(load_stream(spark, base, "readings"), f"{out}/log", f"{out}/checkpoint",
-                  {"format": "parquet", "path": f"{out}/messages"}, available_now=True)
+                  {"format": "parquet", "path": f"{out}/messages", "compression": "zstd"}, available_now=True)
     return spark.read.schema(MESSAGES).parquet(f"{out}/messages").select(*MESSAGES.fieldNames())
 
 
@@ -194,11 +194,11 @@ def start_publish(reading_stream: DataFrame, log: str, checkpoint: str, sink: Si
     so failed ones can be sent later with ``publish.resend``. After a stop the interrupted
     batch is sent again: a bus may see its messages twice, a folder does not."""
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        target = epoch_path(log, epoch_id)
-
         def store(readings: DataFrame) -> DataFrame:
+            readings = _stored(readings, f"{checkpoint}/accepted", epoch_id)
             messages = readings.select("message_id", "arrival_ts", pl.encode_body().alias("body"))
-            return deliver(messages, sink, target, epoch_id)
+            deliver(messages, sink, epoch_path(log, epoch_id), epoch_id)
+            return readings
 
         keep_new_messages(batch, epoch_id, os.path.join(checkpoint, "kept"), "arrival_ts",
                           "arrival_ts", store)

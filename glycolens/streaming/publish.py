@@ -69,7 +69,7 @@ def deliver(messages: DataFrame, sink: Sink, log: str, epoch_id: int) -> DataFra
     spark = messages.sparkSession
     if callable(sink):
         logged = messages.mapInPandas(_send_each(sink), LOG)
-        logged.write.mode("overwrite").parquet(log)
+        logged.write.mode("overwrite").option("compression", "zstd").parquet(log)
         return spark.read.schema(LOG).parquet(log)
     error = None
     if sink is None:
@@ -77,7 +77,7 @@ def deliver(messages: DataFrame, sink: Sink, log: str, epoch_id: int) -> DataFra
             print(row["body"])
     else:
         error = _write(messages, sink, epoch_id)
-    messages.withColumn("error", F.lit(error).cast("string")).write.mode("overwrite").parquet(log)
+    messages.withColumn("error", F.lit(error).cast("string")).write.mode("overwrite").option("compression", "zstd").parquet(log)
     return spark.read.schema(LOG).parquet(log)
 
 

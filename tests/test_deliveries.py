@@ -137,7 +137,7 @@ def test_routes_of_a_stream_equal_those_of_the_table(spark, odd, tmp_path):
         assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0
 
 
-@pytest.mark.parametrize("job", [streams.stream_route_payloads_job])
+@pytest.mark.parametrize("job", [streams.stream_publish_payloads_job, streams.stream_route_payloads_job])
 def test_repeats_are_dropped_once_for_all_sinks(spark, odd, monkeypatch, job):
     plans = []
 
