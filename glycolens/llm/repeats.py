Repeated strings: sort only the parts of snippets that can repeat

Symptom: remove_repeats_job spends most of its CPU time in Python, the largest part of it sorting snippets with suffix arrays.
Evidence: A profile of that step over 0.1 GB of texts shows two thirds of its time in the suffix arrays, and 44% of the text there shares only its 20-byte anchor with other snippets.
Fix: A string has at least 40 bytes on one side of its anchor, so parts whose 40 bytes occur in no other snippet are left out before sorting.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1717 -> 992 s, shuffle 3.78 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.37 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 16945 -> 10236 s, shuffle 63.30 -> 54.81 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 14.10 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 626 -> 507 s, shuffle 1.34 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.39 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,6 +13,7 @@ string but the earliest are then cut from their documents.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -36,7 +37,7 @@ _codes = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 def anchors(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Of every snippet of a text: anchor hash, first start, number of starts, and the
-    bytes between the first start and the first block."""
+    bytes between the first start and the anchor."""
     if len(raw) < length:
         return (np.zeros(0, np.int64),) * 4
     grams, width = _codes[np.frombuffer(raw, np.uint8)], 1
@@ -65,7 +66,7 @@ def anchors(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     return (grams[at[first]].view(np.int64), first, np.diff(np.append(first, len(at))),
-            (at[first] - first) % BLOCK)
+            at[first] - first)
 
 
 def snippets(docs: DataFrame, length: int) -> DataFrame:
@@ -81,15 +82,15 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
             found = []
             for row in pc.sort_indices(part.column("doc_id")).to_pylist():
                 raw = part.column("text")[row].as_py().encode()
-                key, start, many, shift = anchors(raw, length)
+                key, start, many, anchor = anchors(raw, length)
                 if len(key):
                     ends, view = (start + many + length - 1).tolist(), memoryview(raw)
                     own = np.fromiter((digest(view[a:b]) for a, b in zip(start.tolist(), ends)),
                                       np.uint64, len(key))
-                    found.append((key, own.view(np.int64), np.full(len(key), row), start, many, shift))
+                    found.append((key, own.view(np.int64), np.full(len(key), row), start, many, anchor))
             if not found:
                 continue
-            key, own, row, start, many, shift = (np.concatenate(x) for x in zip(*found))
+            key, own, row, start, many, anchor = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((np.arange(len(key)), own, key))
             again = np.zeros(len(key), dtype=bool)
             again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (own[order[1:]] == own[order[:-1]])
@@ -100,14 +101,35 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
             key = np.where(again, own ^ (row * 1_000_003 + start), key)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), pa.array(own), ids, pa.array(start.astype(np.int32)),
-                 pa.array(many.astype(np.int32)), pa.array(shift.astype(np.int32)), pa.array(again)],
-                ["key", "own", "doc_id", "start", "many", "shift", "repeated"])
+                 pa.array(many.astype(np.int32)), pa.array(anchor.astype(np.int32)), pa.array(again)],
+                ["key", "own", "doc_id", "start", "many", "anchor", "repeated"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"key long, own long, doc_id {id_type}, start int, many int, shift int, "
+    return docs.mapInArrow(find, f"key long, own long, doc_id {id_type}, start int, many int, anchor int, "
                                 "repeated boolean")
 
 
+def parts_to_sort(rows: list[tuple], length: int) -> list[tuple]:
+    """Of the different snippets of whole buckets, the parts that can hold a repeated string.
+
+    Every string has at least half of its other bytes before its anchor or behind it. Those
+    with that half before it can only repeat where another snippet has the same half there,
+    and the others only where the half behind it is the same.
+    """
+    half = (length - ANCHOR + 1) // 2
+    before = [text[max(anchor - half, 0):anchor + ANCHOR] for *_, anchor, text in rows]
+    behind = [text[anchor:anchor + ANCHOR + half] for *_, anchor, text in rows]
+    places_before, places_behind = Counter(before), Counter(behind)
+    parts = []
+    for (doc_id, start, many, anchor, text), left, right in zip(rows, before, behind):
+        split = min(max(anchor - half + 1, 0), many)  # starts with that half before the anchor
+        first = 0 if places_before[left] > 1 else split
+        last = many if places_behind[right] > 1 else split
+        if first < last:
+            parts.append((doc_id, start + first, last - first, anchor - first, text[first:last + length - 1]))
+    return parts
+
+
 def repeated_starts(texts: list[bytes], places: np.ndarray, many: np.ndarray, shift: np.ndarray,
                     length: int) -> np.ndarray:
     """For all starts of all snippets in turn, whether the string there has an earlier place.
@@ -155,10 +177,14 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sort_buckets(length: int):
     """Arrow function over snippets in order of bucket and place: repeated spans."""
-    def spans(ids: list, start: np.ndarray, many: np.ndarray, shift: np.ndarray, texts: list[bytes]):
+    def spans(held: list[tuple]):
+        if not (parts := parts_to_sort(held, length)):
+            return
+        ids, start, many, anchor, texts = zip(*parts)
+        start, many, anchor = (np.array(x, np.int64) for x in (start, many, anchor))
         place = {i: n for n, i in enumerate(sorted(set(ids)))}
         places = np.fromiter((place[i] for i in ids), np.int64, len(ids)) * (1 << 32) + start
-        flags, at = repeated_starts(texts, places, many, shift, length), 0
+        flags, at = repeated_starts(texts, places, many, anchor % BLOCK, length), 0
         for i, first, n in zip(ids, start.tolist(), many.tolist()):
             for a, b in zip(*runs(flags[at:at + n])):
                 yield i, first + int(a), first + int(b) + length - 1
@@ -170,8 +196,8 @@ def _sort_buckets(length: int):
         for batch in batches:
             out = []
             for row in zip(*(batch.column(n).to_pylist() for n in
-                             ("key", "doc_id", "start", "many", "shift", "text", "single"))):
-                key, doc_id, start, many, shift, text, single = row
+                             ("key", "doc_id", "start", "many", "anchor", "text", "single"))):
+                key, doc_id, start, many, anchor, text, single = row
                 if single:  # buckets of one string, of any size: all but the first place repeat it
                     if alone == (key, text):
                         out.append((doc_id, start, start + length))
@@ -179,23 +205,18 @@ def _sort_buckets(length: int):
                         alone = key, text
                     continue
                 if key != last and size >= SORTED_BYTES:
-                    out += spans(*_columns(held))
+                    out += spans(held)
                     held, size = [], 0
-                held.append((doc_id, start, many, shift, text))
+                held.append((doc_id, start, many, anchor, text))
                 size, last = size + len(text), key
             if out:
                 yield _spans_batch(out, batch.schema.field("doc_id").type)
-        if held and (out := list(spans(*_columns(held)))):
+        if held and (out := list(spans(held))):
             yield _spans_batch(out, batch.schema.field("doc_id").type)
 
     return apply
 
 
-def _columns(rows: list[tuple]):
-    ids, start, many, shift, texts = zip(*rows)
-    return list(ids), *(np.array(x, np.int64) for x in (start, many, shift)), list(texts)
-
-
 def _spans_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     ids, start, end = zip(*rows)
     return pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(start, pa.int32()),
@@ -212,18 +233,18 @@ def _cut_snippets(length: int):
                 for ask in asked:
                     key, start, many = ask["key"], ask["start"], ask["many"]
                     if ask["variants"] <= MOST_SNIPPETS:
-                        out.append((key, doc_id, start, many, ask["shift"],
+                        out.append((key, doc_id, start, many, ask["anchor"],
                                     raw[start:start + many + length - 1], False))
                         continue
                     for at in range(start, start + many):  # too many for a bucket: one per string
                         own = raw[at:at + length]
                         out.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), doc_id, at, 1, 0, own, True))
             if out:
-                key, ids, start, many, shift, text, single = zip(*out)
+                key, ids, start, many, anchor, text, single = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key, pa.int64()), pa.array(ids, part.schema.field("doc_id").type),
-                     *(pa.array(x, pa.int32()) for x in (start, many, shift)), pa.array(text, pa.binary()),
-                     pa.array(single)], ["key", "doc_id", "start", "many", "shift", "text", "single"])
+                     *(pa.array(x, pa.int32()) for x in (start, many, anchor)), pa.array(text, pa.binary()),
+                     pa.array(single)], ["key", "doc_id", "start", "many", "anchor", "text", "single"])
 
     return apply
 
@@ -281,14 +302,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         .withColumn("variants", F.sum(F.col("new").cast("int")).over(by_key))
         .withColumn("repeated", F.col("repeated") | (earlier < F.struct("doc_id", "start")))
         .where("repeated or variants > 1")
-        .select("key", "doc_id", "start", "many", "shift", "repeated", "new", "variants"), "shared-snippets")
+        .select("key", "doc_id", "start", "many", "anchor", "repeated", "new", "variants"), "shared-snippets")
 
     by_id = source.repartition("doc_id")
     asked = (shared.where("not repeated and new and variants > 1").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("key", "start", "many", "shift", "variants")).alias("asked")))
+             .agg(F.collect_list(F.struct("key", "start", "many", "anchor", "variants")).alias("asked")))
     id_type = source.schema["doc_id"].dataType.simpleString()
     sorted_spans = (by_id.join(asked, "doc_id").mapInArrow(
-        _cut_snippets(length), f"key long, doc_id {id_type}, start int, many int, shift int, "
+        _cut_snippets(length), f"key long, doc_id {id_type}, start int, many int, anchor int, "
                                "text binary, single boolean")
         .repartition("key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(_sort_buckets(length), f"doc_id {id_type}, start int, end int"))

@@ -120,6 +120,28 @@ def test_repeats(spark, docs, empty, monkeypatch, largest):
     assert all(bytes(r["kept"]).decode() == (r["carried"]["text"] or "") or r["removed"] for r in whole)
 
 
+def test_only_parts_that_can_repeat_are_sorted():
+    random.seed(5)
+    anchor, one, two, three = (bytes(random.choices(range(256), k=k)) for k in (20, 80, 80, 80))
+    snippet = lambda doc_id, before, behind: (doc_id, 7, 81, 80, before + anchor + behind)
+    assert repeats.parts_to_sort([snippet(1, one, two), snippet(2, two, three)], 100) == []
+    # The 40 bytes before the anchor are the same in both, so are the strings that hold all of them.
+    found = repeats.parts_to_sort([snippet(1, one, two), snippet(2, two[:40] + one[40:], three)], 100)
+    assert found == [(1, 7, 41, 80, one + anchor + two[:40]), (2, 7, 41, 80, two[:40] + one[40:] + anchor + three[:40])]
+    # The same behind the anchor: of strings with less than 40 bytes before it.
+    found = repeats.parts_to_sort([snippet(1, one, three), snippet(2, two, three)], 100)
+    assert found == [(1, 48, 40, 39, one[41:] + anchor + three), (2, 48, 40, 39, two[41:] + anchor + three)]
+
+
+@pytest.mark.parametrize("length", [20, 51])
+def test_repeats_of_other_lengths(spark, length):
+    random.seed(6)
+    parts = ["".join(random.choices("ab", k=random.randint(1, 90))) for _ in range(12)]
+    rows = [(i, "".join(random.choices(parts, k=random.randint(0, 6)))) for i in range(30)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == without_repeats(rows, length)
+
+
 def plain_fingerprint(text):
     import re
     import xxhash
