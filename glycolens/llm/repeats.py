Repeated strings: shuffle the texts once

Symptom: remove_repeats_job reads the texts and shuffles them by id twice, once to cut out snippets and once to remove the repeats.
Evidence: In the plan the first join filters null ids before the shuffle and the second doesn't, so Spark can't reuse it.
Fix: Both joins keep all documents, and those without snippets to cut are passed over in the Arrow function.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1717 -> 992 s, shuffle 3.78 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.37 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 16945 -> 10236 s, shuffle 63.30 -> 54.81 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 14.10 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 626 -> 507 s, shuffle 1.34 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.39 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -226,7 +226,8 @@ def _spans_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
 def _cut_snippets(length: int):
     """Arrow function that takes the asked snippets out of their documents' texts."""
     def apply(batches):
-        for part in byte_slices(batches, "text", 2 << 20):
+        asked_for = (batch.filter(pc.is_valid(batch.column("asked"))) for batch in batches)
+        for part in byte_slices(asked_for, "text", 2 << 20):
             out = []
             for doc_id, text, asked in zip(*(part.column(n).to_pylist() for n in ("doc_id", "text", "asked"))):
                 raw = text.encode()
@@ -308,7 +309,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     asked = (shared.where("not repeated and new and variants > 1").groupBy("doc_id")
              .agg(F.collect_list(F.struct("key", "start", "many", "anchor", "variants")).alias("asked")))
     id_type = source.schema["doc_id"].dataType.simpleString()
-    sorted_spans = (by_id.join(asked, "doc_id").mapInArrow(
+    # A left join, like the last one: Spark would filter the ids for an inner join, and then
+    # read and shuffle the texts once for each of the two.
+    sorted_spans = (by_id.join(asked, "doc_id", "left").mapInArrow(
         _cut_snippets(length), f"key long, doc_id {id_type}, start int, many int, anchor int, "
                                "text binary, single boolean")
         .repartition("key").sortWithinPartitions("key", "doc_id", "start")

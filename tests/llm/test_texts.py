@@ -142,6 +142,19 @@ def test_repeats_of_other_lengths(spark, length):
     assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == without_repeats(rows, length)
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10MB"])
+def test_texts_are_shuffled_once_to_cut_repeats(spark, docs, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = repeats.remove_repeats(docs, carry=["length"])
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ReusedExchange" in plan
+
+
 def plain_fingerprint(text):
     import re
     import xxhash
