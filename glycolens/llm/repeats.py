Repeated strings: keep neighbouring known repeats as one row

Symptom: remove_repeats_job shuffles, stores and reads again a row for every snippet of a text that is already known to be a repeat.
Evidence: A fifth of the 4.7 million snippets of 0.1 GB of texts are such rows, and most follow each other in one document.
Fix: Known repeats that follow each other in a document become one row before the shuffle; they cover the same bytes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1717 -> 992 s, shuffle 3.78 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.37 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 16945 -> 10236 s, shuffle 63.30 -> 54.81 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 14.10 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 626 -> 507 s, shuffle 1.34 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.39 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -73,7 +73,8 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
     """All snippets: anchor, hash of the snippet, document, first start, number of starts.
 
     Of equal snippets within a slice of documents only the earliest stays open;
-    the others are already known to be ``repeated``.
+    the others are already known to be ``repeated``, and a row holds as many of them as
+    follow each other.
     """
     def find(batches):
         digest = xxhash.xxh3_64_intdigest
@@ -94,9 +95,14 @@ def snippets(docs: DataFrame, length: int) -> DataFrame:
             order = np.lexsort((np.arange(len(key)), own, key))
             again = np.zeros(len(key), dtype=bool)
             again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (own[order[1:]] == own[order[:-1]])
-            ids = part.column("doc_id").take(pa.array(row))
             if pc.count_distinct(part.column("doc_id")).as_py() < part.num_rows:
                 again[:] = False  # rows that share an id don't repeat each other
+            # Repeated snippets that follow each other in a document become one.
+            follows = again[1:] & again[:-1] & (row[1:] == row[:-1])
+            first = np.flatnonzero(np.append(True, ~follows))
+            many = np.add.reduceat(many, first)
+            key, own, row, start, anchor, again = (x[first] for x in (key, own, row, start, anchor, again))
+            ids = part.column("doc_id").take(pa.array(row))
             # Spread the repeated ones, which need no bucket.
             key = np.where(again, own ^ (row * 1_000_003 + start), key)
             yield pa.RecordBatch.from_arrays(

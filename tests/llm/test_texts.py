@@ -133,6 +133,15 @@ def test_only_parts_that_can_repeat_are_sorted():
     assert found == [(1, 48, 40, 39, one[41:] + anchor + three), (2, 48, 40, 39, two[41:] + anchor + three)]
 
 
+def test_a_repeated_text_is_one_row(spark):
+    random.seed(7)
+    text, other = ("".join(random.choices("abcdefgh", k=2000)) for _ in range(2))
+    rows = [(1, text), (2, text), (3, other), (4, text[500:1500] + other[:700])]
+    found = repeats.snippets(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 100)
+    known = {(r["doc_id"], r["start"], r["many"]) for r in found.where("repeated").collect()}
+    assert (2, 0, 1901) in known and len(known) == 3
+
+
 @pytest.mark.parametrize("length", [20, 51])
 def test_repeats_of_other_lengths(spark, length):
     random.seed(6)
