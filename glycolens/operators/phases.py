Activity phases: build the minute series once

Symptom: activity_phases shuffles several times the data that it reads.
Evidence: In the plan the search for previous readings takes the minute series in two branches with different columns, so Spark can't reuse its shuffle and builds the series twice.
Fix: The labelled minutes are stored once and both branches read them.
Effect: at 1 GB of input CPU 1140 -> 950 s, shuffle 4.40 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 5534 -> 4170 s, shuffle 30.03 -> 22.43 GB, spill 0.88 -> 0.97 GB, read 4.21 -> 5.35 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 982 -> 982 MB; with hot keys, at 1 GB of input CPU 1027 -> 885 s, shuffle 4.06 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.85 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -86,8 +86,9 @@ def activity_phases(readings: DataFrame) -> DataFrame:
     another mode costs 1 and a change of phase 5. Gaps of over an hour start anew."""
     ms = minute_series(readings, ["activity_intensity", "steps_per_minute"])
     mode = F.array_position(F.array(*map(F.lit, MODES)), F.col("activity_mode")) - 1
-    labelled = (label_activity(ms, deduplicated=True).where("activity_mode is not null")
-                .select("device_id", "minute_no", mode.cast("double").alias("mode")))
+    # Stored, as the search for previous readings takes the minutes in two branches.
+    labelled = materialize(label_activity(ms, deduplicated=True).where("activity_mode is not null")
+                           .select("device_id", "minute_no", mode.cast("double").alias("mode")), "activity-minutes")
     near = F.coalesce(F.col("minute_no") - F.col("before_no") <= APART, F.lit(False))
     linked = (previous_row(labelled, {"before_no": "minute_no"})
               .withColumn("change", F.when(near, CHANGE).otherwise(0.0)))

@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from glycolens.operators import phases
 from glycolens.plans import jobs
+from glycolens.session import materialize
 
 JOBS = sorted((n, f) for n, f in inspect.getmembers(jobs, inspect.isfunction) if n.endswith("_job"))
 GLOBAL_AGGREGATES = {"cohort_summary_job"}
@@ -31,6 +33,18 @@ def test_bodies_are_parsed_once(spark, data_root, job):
     assert plan.count("parseJson") == 1
 
 
+def test_activity_phases_read_the_readings_once(spark, data_root, monkeypatch):
+    plans = []
+
+    def store(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+    monkeypatch.setattr(phases, "materialize", store)
+    found = jobs.activity_phases_job(spark, os.path.join(data_root, "sf0.001"))
+    plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+    assert sum(plan.count("Relation [message_id") for plan in plans) == 1
+
+
 @pytest.mark.parametrize("job", [jobs.explain_low_episodes_job, jobs.meal_response_job, jobs.audit_boluses_job,
                                  jobs.fit_bolus_settings_job, jobs.fit_insulin_curve_job])
 def test_exploded_minutes_do_not_pass_through_the_driver(spark, data_root, job):
